@@ -194,3 +194,84 @@ def audit_clusters(groups: DataFrame, candidates: DataFrame, chunk_size: int | N
         "language", "level1", "chunk", "topic_id", issue.alias("issue"),
         F.coalesce(F.col("occurrences"), F.lit(0)).alias("occurrences"),
     ).where(F.col("issue").isNotNull())
+
+
+def _as_candidates(clusters: DataFrame) -> DataFrame:
+    """Cluster labels as grouping candidates carrying their cluster's count and members."""
+    from calltopics.functions.topics import topic_level
+
+    return clusters.select(
+        F.lit(0).cast("long").alias("topic_id"),
+        "language",
+        "level1",
+        topic_level(F.col("topic"), 2).alias("level2"),
+        topic_level(F.col("topic"), 3).alias("level3"),
+        "topic",
+        "n",
+        "members",
+    )
+
+
+def recluster_until_stable(
+    candidates: DataFrame,
+    group_client: Callable[[], ModelClient],
+    label_client: Callable[[], ModelClient],
+    config: TaxonomyConfig,
+    store: Callable[[DataFrame, str], DataFrame],
+    max_rounds: int = 50,
+) -> DataFrame:
+    """Chunked grouping repeated on cluster labels until a round merges nothing.
+
+    Round 1 groups the candidates in chunks of ``config.chunk_size`` and
+    labels every cluster. Each further round treats every label as a
+    candidate carrying its cluster's count and members, renumbers and chunks
+    them per category, groups again, and labels only clusters that merged.
+    ``store(df, name)`` stores each round's model output before it is used.
+    Columns: language, level1, topic, n, members (sorted), rounds.
+    """
+    chunk = config.chunk_size or 200
+    from dataclasses import replace
+
+    cfg = replace(config, chunk_size=chunk)
+    seed = candidates.select(
+        "topic_id", "language", "level1", "level2", "level3", "topic", "n", F.array("topic").alias("members")
+    )
+    clusters = None
+    rounds = 0
+    while rounds < max_rounds:
+        rounds += 1
+        cands = seed if clusters is None else _as_candidates(clusters)
+        groups = store(group_topics(cands, group_client, cfg).where(F.col("status_code").isNotNull()), f"groups_{rounds}")
+        numbered = chunked_candidates(cands, chunk).select(
+            "language", F.col("level1").alias("source_level1"), "chunk", "topic_id", "topic", "n", "members"
+        )
+        resolved = cluster_members(groups).join(numbered, ["language", "source_level1", "chunk", "topic_id"])
+        merged = resolved.groupBy("language", "source_level1", "chunk", "member_ids").agg(
+            ordered_join(F.col("topic_id"), F.col("topic")).alias("topic_list"),
+            F.sum("n").cast("long").alias("n"),
+            F.array_sort(F.flatten(F.collect_list("members"))).alias("members"),
+            F.count(F.lit(1)).alias("n_parts"),
+            F.min("topic").alias("only_topic"),
+        )
+        merged = store(merged, f"merged_{rounds}")
+        n_merged = merged.where(F.col("n_parts") > 1).count()
+        to_label = merged if clusters is None else merged.where(F.col("n_parts") > 1)
+        labelled = store(
+            label_clusters(to_label.drop("members", "n_parts", "only_topic"), label_client, cfg)
+            .select("language", "source_level1", "chunk", "member_ids", "topic"),
+            f"labels_{rounds}",
+        )
+        named = merged.join(labelled, ["language", "source_level1", "chunk", "member_ids"], "left")
+        clusters = store(
+            named.select(
+                "language",
+                F.col("source_level1").alias("level1"),
+                F.coalesce(F.col("topic"), F.col("only_topic")).alias("topic"),
+                "n",
+                "members",
+            ),
+            f"clusters_{rounds}",
+        )
+        if rounds > 1 and n_merged == 0:
+            break
+    return clusters.withColumn("rounds", F.lit(rounds))

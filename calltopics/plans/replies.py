@@ -70,3 +70,18 @@ def summary_keyword_search(
     spark: SparkSession, source_dir: str, keyword: str = "refund", config: TaxonomyConfig = DEFAULT
 ) -> DataFrame:
     return quality.summary_keyword_search(extracted(spark, source_dir, config), keyword)
+
+
+def write_read_stage(spark: SparkSession, source_dir: str, config: TaxonomyConfig = DEFAULT) -> DataFrame:
+    """Stores the extraction stage over an older stage of another schema and reads it back."""
+    path = fresh_dir(spark, "stage")
+    write_stage(spark.range(3).withColumn("old", F.lit("earlier contents")), path)
+    write_stage(extracted(spark, source_dir, config), path)
+    return read_stage(spark, path)
+
+
+def generate_topics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prepare, profile, sample and extract (replayed from the reply log); stored."""
+    from calltopics.plans.taxonomy import generate_topics as generate
+
+    return generate(spark, source_dir)
