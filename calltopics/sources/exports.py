@@ -11,9 +11,15 @@ REPORT_SCHEMA = T.StructType(
 )
 TAG_SCHEMA = T.StructType([T.StructField("tag", T.StringType()), T.StructField("description", T.StringType())])
 
-# CSV has no NULL; an unquoted empty field means NULL and a quoted empty
-# string means the empty string, in both directions.
-_CSV_OPTIONS = {"header": "true", "nullValue": None, "emptyValue": '""', "quoteAll": "false", "escape": '"'}
+# CSV has no NULL: an unquoted empty field stands for NULL and a quoted empty
+# field for the empty string. White space around values is kept as written.
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_tags(final: DataFrame, path: str) -> None:
@@ -35,23 +41,17 @@ def read_tags(spark: SparkSession, path: str) -> DataFrame:
 
 def export_report(final: DataFrame, path: str) -> None:
     """The seven report columns as CSV with a header line, quoted where needed."""
-    (
-        final.select(*REPORT_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("multiLine", "true")
-        .csv(path)
-    )
+    final.select(*REPORT_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
+    # The reader's NULL marker is a control character no report text holds, so
+    # only unquoted empty fields (which the parser reports as missing) read as
+    # NULL, while a quoted empty field stays the empty string.
     return (
         spark.read.schema(REPORT_SCHEMA)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", "true")
+        .options(**_CSV_OPTIONS)
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
     )
