@@ -64,3 +64,19 @@ def summary_keyword_search(extracted: DataFrame, keyword: str = "refund") -> Dat
         .select("contact_id", "data_date", "short_summary")
         .distinct()
     )
+
+
+def success_counts(stage: DataFrame, name: str, ok) -> DataFrame:
+    """One row (stage, n_rows, n_ok) for a model stage; ``ok`` marks a successful row."""
+    return stage.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(ok).alias("n_ok")).select(
+        F.lit(name).alias("stage"), "n_rows", "n_ok"
+    )
+
+
+def inference_success(extraction: DataFrame, groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """Successful requests against all requests for the three model stages."""
+    return (
+        success_counts(extraction, "extract", F.col("succeeded"))
+        .unionByName(success_counts(groups, "group", F.col("status_code") == "200"))
+        .unionByName(success_counts(labels, "label", F.col("status_code") == "200"))
+    )
