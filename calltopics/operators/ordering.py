@@ -59,11 +59,13 @@ def number_rows(
 ) -> DataFrame:
     """Adds consecutive numbers from 1 in ``order_cols`` order within ``partition_cols``.
 
-    The rows are range-partitioned and sorted, each row takes its position in
-    its sorted partition, and a prefix sum over per-partition counts (one row
-    per partition, so small) turns positions into global numbers. A number
-    within a group is its global number minus the group's first one. No step
-    moves all rows to one task, however large or skewed a group is.
+    The rows are range-partitioned and sorted by (partition_cols, order_cols);
+    each row takes its position in its sorted partition. Per (range partition,
+    group) the row count and first position form a small table (at most one
+    row per group plus one per range partition, since every range partition
+    holds a contiguous key range); a running sum over it gives each group's
+    offset in each range partition. No step moves all rows, or all rows of a
+    group, to one task, however large or skewed a group is.
     ``order_cols`` together with ``partition_cols`` must identify a row.
     """
     keys = [*partition_cols, *order_cols]
@@ -75,22 +77,26 @@ def number_rows(
         .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    groups = [F.col(c) for c in partition_cols]
+    sizes = ranked.groupBy("_part", *groups).agg(
+        F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")
+    )
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_part",
-        (
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
-    ).fillna({"_offset": 0})
-    # One row per range partition: a bounded table, safe to broadcast.
-    numbered = ranked.join(F.broadcast(offsets), "_part").withColumn(
-        "_global", F.col("_offset") + F.col("_pos") + F.lit(1)
+        F.col("_part").alias("_o_part"),
+        *[F.col(c).alias(f"_o_{c}") for c in partition_cols],
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        "_first",
+    )
+    cond = F.col("_part") == F.col("_o_part")
+    for c in partition_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    # Without groups the offsets hold one row per range partition, a proven
+    # bound, so they are broadcast. With groups their size follows the number
+    # of groups; adaptive execution broadcasts them when they turn out small.
+    side = offsets if partition_cols else F.broadcast(offsets)
+    numbered = ranked.join(side, cond).withColumn(
+        name, F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)
     )
-    if partition_cols:
-        starts = numbered.groupBy(*partition_cols).agg(F.min("_global").alias("_start"))
-        numbered = numbered.join(starts, list(partition_cols)).withColumn(
-            name, F.col("_global") - F.col("_start") + F.lit(1)
-        )
-    else:
-        numbered = numbered.withColumn(name, F.col("_global"))
-    return numbered.drop("_mid", "_part", "_pos", "_offset", "_global", "_start")
+    helper = ["_mid", "_part", "_pos", "_offset", "_first", "_o_part", *[f"_o_{c}" for c in partition_cols]]
+    return numbered.drop(*helper)

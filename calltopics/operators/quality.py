@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from calltopics.functions.text import contains_ignore_case, has_email, has_phone, word_count
 from calltopics.functions.topics import topic_level
-from calltopics.operators.replies import extraction_fields
+from calltopics.operators.replies import with_extraction_fields
 
 
 def audit_replies(replies: DataFrame, level1: Sequence[str], max_summary_words: int = 300) -> DataFrame:
     """Calls whose deciding, usable reply breaks a prompt rule, with one flag per rule."""
     names = list(level1)
     last = replies.groupBy("contact_id").agg(F.max_by("body", "attempt").alias("body"))
-    parsed = last.select("contact_id", extraction_fields(F.col("body")).alias("r")).where("r.usable")
-    summary = F.col("r.short_summary")
-    topics = F.col("r.topics")
+    parsed = with_extraction_fields(last).where("usable")
+    summary = F.col("short_summary")
+    topics = F.col("topics")
     long_summary = F.coalesce(word_count(summary) > max_summary_words, F.lit(False))
     off_list = F.coalesce(
         F.exists(topics, lambda t: t.isNotNull() & ~topic_level(t, 1).isin(names)), F.lit(False)

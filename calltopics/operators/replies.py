@@ -17,7 +17,7 @@ from calltopics.functions.replies import (
     EXTRACT_CONTENT_SCHEMA,
     envelope,
     is_json_object,
-    parse_content,
+    parse_json,
     reply_content,
 )
 
@@ -40,28 +40,37 @@ def distinct_attempts(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(["contact_id", "attempt"])
 
 
-def extraction_fields(body: Column) -> Column:
-    """Struct (usable, short_summary, topics) read from a raw extraction reply."""
-    content = parse_content(reply_content(envelope(body)), EXTRACT_CONTENT_SCHEMA)
-    usable = content.isNotNull()
-    return F.struct(
-        usable.alias("usable"),
-        content["short_summary"].alias("short_summary"),
-        content["topics_generated"].alias("topics"),
+def with_extraction_fields(df: DataFrame, body: str = "body") -> DataFrame:
+    """Adds usable, short_summary and topics read from the raw reply in ``body``.
+
+    Each JSON text is parsed once per row, in a projection of its own, so the
+    parsed struct is reused rather than parsed again for every field read.
+    Helper columns ``_env`` (the parsed envelope) and ``_c`` are kept for
+    callers that need them; ``drop_parse_columns`` removes them.
+    """
+    parsed = (
+        df.withColumn("_env", envelope(F.col(body)))
+        .withColumn("_ct", reply_content(F.col("_env")))
+        .withColumn("_craw", parse_json(F.col("_ct"), EXTRACT_CONTENT_SCHEMA))
+    )
+    content = F.when(is_json_object(F.col("_craw")), F.col("_craw"))
+    return (
+        parsed.withColumn("_c", content)
+        .withColumn("usable", F.col("_c").isNotNull())
+        .withColumn("short_summary", F.col("_c.short_summary"))
+        .withColumn("topics", F.col("_c.topics_generated"))
+        .drop("_ct", "_craw")
     )
 
 
+def drop_parse_columns(df: DataFrame) -> DataFrame:
+    return df.drop("_env", "_c")
+
+
 def parse_extract_replies(replies: DataFrame) -> DataFrame:
     """Every distinct logged reply parsed into summary and topics, with a usable flag."""
-    parsed = extraction_fields(F.col("body"))
-    return distinct_attempts(replies).select(
-        "contact_id",
-        "attempt",
-        "http_status",
-        parsed["usable"].alias("usable"),
-        parsed["short_summary"].alias("short_summary"),
-        parsed["topics"].alias("topics"),
-    )
+    parsed = with_extraction_fields(distinct_attempts(replies))
+    return parsed.select("contact_id", "attempt", "http_status", "usable", "short_summary", "topics")
 
 
 def usable_mentions(replies: DataFrame) -> DataFrame:
@@ -80,22 +89,25 @@ def call_outcomes(replies: DataFrame, keys=("contact_id",)) -> DataFrame:
         F.size(F.collect_set("attempt")).alias("attempts"),
         F.max_by(F.struct("http_status", "body"), "attempt").alias("last"),
     )
-    parsed = extraction_fields(F.col("last.body"))
-    status = F.col("last.http_status")
-    usable = parsed["usable"]
+    parsed = with_extraction_fields(
+        per_call.select(*keys, "attempts", F.col("last.http_status").alias("_status"), F.col("last.body").alias("_body")),
+        "_body",
+    )
+    status = F.col("_status")
+    usable = F.col("usable")
     error = (
         F.when(usable, F.lit(None).cast("string"))
-        .when(F.col("last.body").isNull(), F.lit("connection dropped"))
+        .when(F.col("_body").isNull(), F.lit("connection dropped"))
         .otherwise(F.concat(F.lit("reply not usable, http "), F.coalesce(status.cast("string"), F.lit("none"))))
     )
-    return per_call.select(
+    return parsed.select(
         *keys,
         F.col("attempts").cast("int").alias("attempts"),
         status.cast("string").alias("status_code"),
         usable.alias("succeeded"),
         error.alias("error"),
-        F.when(usable, parsed["short_summary"]).alias("short_summary"),
-        F.when(usable, parsed["topics"]).alias("topics"),
+        F.when(usable, F.col("short_summary")).alias("short_summary"),
+        F.when(usable, F.col("topics")).alias("topics"),
     )
 
 
@@ -123,14 +135,14 @@ def extract_from_log(calls: DataFrame, replies: DataFrame) -> DataFrame:
 
 def reply_attempt_summary(replies: DataFrame) -> DataFrame:
     """Per call: attempts, rate limits, refreshes, drops, malformed bodies and outcome."""
-    env = envelope(F.col("body"))
-    malformed = F.col("body").isNotNull() & ~is_json_object(env)
+    checked = replies.withColumn("_env", envelope(F.col("body")))
+    malformed = F.col("body").isNotNull() & ~is_json_object(F.col("_env"))
     status = F.col("http_status")
 
     def attempts_where(cond: Column) -> Column:
         return F.size(F.collect_set(F.when(cond, F.col("attempt")))).cast("int")
 
-    per_call = replies.groupBy("contact_id").agg(
+    per_call = checked.groupBy("contact_id").agg(
         F.size(F.collect_set("attempt")).cast("int").alias("attempts"),
         attempts_where(status == 429).alias("n_rate_limited"),
         attempts_where(status == 401).alias("n_unauthorized"),
@@ -140,14 +152,14 @@ def reply_attempt_summary(replies: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_at"),
         F.max("received_at").alias("last_at"),
     )
-    return per_call.select(
+    return with_extraction_fields(per_call, "last_body").select(
         "contact_id",
         "attempts",
         "n_rate_limited",
         "n_unauthorized",
         "n_dropped",
         "n_malformed",
-        extraction_fields(F.col("last_body"))["usable"].alias("succeeded"),
+        F.col("usable").alias("succeeded"),
         "first_at",
         "last_at",
     )
@@ -184,13 +196,13 @@ def extraction_token_usage(replies: DataFrame) -> DataFrame:
     Each row is reduced to a few numbers before copies are removed, so the
     deduplication shuffles narrow rows rather than bodies.
     """
-    env = envelope(F.col("body"))
+    env = F.col("_env")
     ok = is_json_object(env)
-    narrow = replies.select(
+    narrow = with_extraction_fields(replies).select(
         "contact_id",
         "attempt",
         utc_date(F.col("received_at")).alias("reply_day"),
-        extraction_fields(F.col("body"))["usable"].alias("usable"),
+        "usable",
         F.when(ok, F.coalesce(env["usage"]["prompt_tokens"], F.lit(0))).otherwise(F.lit(0)).alias("pt"),
         F.when(ok, F.coalesce(env["usage"]["completion_tokens"], F.lit(0))).otherwise(F.lit(0)).alias("ct"),
     ).dropDuplicates(["contact_id", "attempt"])

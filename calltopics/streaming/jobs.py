@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from calltopics.config import TaxonomyConfig
 from calltopics.functions.dates import parse_day_key, weekday_name
 from calltopics.operators.calls import filter_calls, in_period
-from calltopics.operators.replies import EXTRACTION_COLUMNS, attach_outcomes, call_outcomes, extraction_fields
+from calltopics.operators.replies import EXTRACTION_COLUMNS, attach_outcomes, call_outcomes, with_extraction_fields
 from calltopics.sources.stages import read_stage, write_stage
 from calltopics.sources.tables import CALL_TEXT_SCHEMA, EXTRACT_REPLIES_SCHEMA
 
@@ -93,8 +93,8 @@ def topic_counts_stream(
     """Running mentions per topic of usable replies, each logged reply counted once."""
     replies = stream_table(spark, replies_source, EXTRACT_REPLIES_SCHEMA, max_files)
     unique = replies.dropDuplicates(["contact_id", "attempt"])
-    parsed = unique.select(extraction_fields(F.col("body")).alias("r")).where("r.usable")
-    topics = parsed.select(F.explode("r.topics").alias("topic")).where(F.col("topic").isNotNull())
+    parsed = with_extraction_fields(unique).where("usable")
+    topics = parsed.select(F.explode("topics").alias("topic")).where(F.col("topic").isNotNull())
     counts = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(out_path))
     return _run(writer, checkpoint, once)
