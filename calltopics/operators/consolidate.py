@@ -226,6 +226,7 @@ def recluster_until_stable(
     labels every cluster. Each further round treats every label as a
     candidate carrying its cluster's count and members, renumbers and chunks
     them per category, groups again, and labels only clusters that merged.
+    The loop stops after the first round that merges nothing.
     ``store(df, name)`` stores each round's model output before it is used.
     Columns: language, level1, topic, n, members (sorted), rounds.
     """
@@ -272,6 +273,6 @@ def recluster_until_stable(
             ),
             f"clusters_{rounds}",
         )
-        if rounds > 1 and n_merged == 0:
+        if n_merged == 0:
             break
     return clusters.withColumn("rounds", F.lit(rounds))

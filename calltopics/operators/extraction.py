@@ -45,11 +45,15 @@ def extract_topics(
     client_factory: Callable[[], ModelClient],
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Sends one request per distinct (call, language, transcript).
 
     Returns ``(stage, log)``: the extraction stage rows for ``calls`` and the
-    reply log of every attempt. Store both before any further action.
+    reply log of every attempt. ``store`` writes the raw replies to durable
+    storage and returns the stored copy; both results derive from it, so no
+    later action, lost executor or task retry sends a request again. Without
+    ``store`` the replies are only cached, which suits small runs and tests.
     """
     keyed = calls.withColumn("request_key", F.md5(F.concat_ws("\u0000", "language", "transcript")))
     requests = build_extract_requests(keyed.dropDuplicates(["contact_id", "request_key"]), config).join(
@@ -66,6 +70,7 @@ def extract_topics(
         required_keys=("short_summary", "topics_generated"),
         **kwargs,
     )
+    sent = store(sent) if store is not None else sent.persist()
     log = attempts_as_log(sent, ["contact_id", "request_key"])
     outcomes = call_outcomes(log, keys=("contact_id", "request_key"))
     joined = keyed.join(outcomes, ["contact_id", "request_key"], "left")

@@ -96,8 +96,9 @@ def generate_topics(
         replies = read_extract_replies(spark, source_dir).join(ids, "contact_id", "left_semi")
         stage = extract_from_log(sampled, replies)
     else:
-        stage, attempts = extract_topics(sampled, extract_client, config)
-        stage = stage.persist()
+        stage, attempts = extract_topics(
+            sampled, extract_client, config, store=lambda sent: store(sent, f"{path}_replies")
+        )
         write_stage(attempts, f"{path}_log")
     return store_counted(stage, path, "extraction")
 

@@ -10,7 +10,7 @@ anti-join shuffles digests instead of transcripts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from calltopics.operators.replies import EXTRACTION_COLUMNS
@@ -37,14 +37,11 @@ def merge_batch(spark: SparkSession, prepared: DataFrame, extract, stage_path: s
         stored = spark.read.parquet(stage_path).select("row_key")
         keyed = keyed.join(stored, "row_key", "left_anti")
     new_rows = extract(keyed.drop("row_key")).withColumn("row_key", row_key())
-    new_rows = new_rows.select(*EXTRACTION_COLUMNS, "row_key").persist()
-    try:
-        added = new_rows.count()
-        if added or not stage_exists(spark, stage_path):
-            new_rows.write.mode("append").parquet(stage_path)
-    finally:
-        new_rows.unpersist()
-    return added
+    obs = Observation("merged")
+    counted = new_rows.select(*EXTRACTION_COLUMNS, "row_key").observe(obs, F.count(F.lit(1)).alias("rows"))
+    # One append per batch; the write commits whole or not at all.
+    counted.write.mode("append").parquet(stage_path)
+    return int(obs.get["rows"])
 
 
 def read_merged(spark: SparkSession, stage_path: str) -> DataFrame:
