@@ -112,3 +112,6 @@ flags AS (
 SELECT * FROM flags WHERE long_summary OR off_list OR level1_reused OR personal_data
 """
 AUDIT_REPLIES_SQL = AUDIT_REPLIES_SQL.replace("{parsed}", PARSED_REPLIES_SQL).replace("{{7,}}", "{7,}")
+
+# The keyed extraction stage after every delivery is merged: one row per key.
+MERGED_EXTRACTION_SQL = f"SELECT DISTINCT * FROM ({EXTRACT_TOPICS_ALL_CALLS_SQL}) x"

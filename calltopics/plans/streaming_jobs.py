@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from calltopics.config import TaxonomyConfig
 from calltopics.operators.calls import prepare_calls
-from calltopics.operators.replies import extract_from_log
+from calltopics.operators.replies import attach_outcomes
 from calltopics.plans.inputs import DEFAULT
 from calltopics.session import fresh_dir
 from calltopics.sources.stages import read_stage
@@ -62,14 +62,16 @@ def delivery_cutoffs(text: DataFrame, n_batches: int = 3) -> list:
 
 def upsert_extractions(spark: SparkSession, source_dir: str, config: TaxonomyConfig = DEFAULT) -> DataFrame:
     """Merges deliveries batch by batch into a keyed extraction stage, then re-runs one batch."""
-    stage = fresh_dir(spark, "upsert") + "/stage"
+    work = fresh_dir(spark, "upsert")
+    stage = f"{work}/stage"
     meta, text = read_call_meta(spark, source_dir), read_call_text(spark, source_dir)
-    replies = read_extract_replies(spark, source_dir)
+    # Outcomes are decided once from the reply log; each batch only joins them.
+    outcomes = jobs.store_outcomes(spark, read_extract_replies(spark, source_dir), f"{work}/outcomes")
     cuts = delivery_cutoffs(text)
     for cut in cuts + cuts[:1]:
         delivered = text.where(F.unix_micros("masked_at") <= F.lit(cut))
         added = upsert.merge_batch(
-            spark, prepare_calls(meta, delivered, config), lambda calls: extract_from_log(calls, replies), stage
+            spark, prepare_calls(meta, delivered, config), lambda calls: attach_outcomes(calls, outcomes), stage
         )
         log.info("deliveries up to %s: %s new rows", cut, added)
     return upsert.read_merged(spark, stage)

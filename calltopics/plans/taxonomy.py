@@ -37,13 +37,16 @@ from calltopics.plans.inputs import DEFAULT, config_for
 from calltopics.plans.replies import store_counted
 from calltopics.session import fresh_dir, run_dir, source_key
 from calltopics.sources import exports
-from calltopics.sources.stages import read_stage, stage_exists, store, write_stage
+from calltopics.sources.stages import read_stage, stage_exists, store, store_counted as store_rows, write_stage
 from calltopics.sources.tables import read_call_meta, read_call_text, read_extract_replies
 
 log = logging.getLogger(__name__)
 
 ClientFactory = Callable[[], ModelClient]
 
+# Row counts of the most recent model-stage writes, for the run's report.
+last_counts: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Stages:
@@ -107,7 +110,10 @@ def generate_topics(
 
 
 def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> DataFrame:
-    """Stores model replies; fails afterwards if any request got no usable reply."""
+    """Stores model replies; fails afterwards if any request got no usable reply.
+
+    Returns the stored copy; its row count is in ``last_counts[name]``.
+    """
     obs = Observation(name)
     counted = df.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status_code").isNull()).alias("failed")
@@ -115,6 +121,7 @@ def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> DataFr
     write_stage(counted, path)
     metrics = obs.get
     log.info("%s: %s of %s requests succeeded", name, metrics["rows"] - metrics["failed"], metrics["rows"])
+    last_counts[name] = int(metrics["rows"])
     if metrics["failed"] and on_error == "raise":
         raise RuntimeError(f"{name}: {metrics['failed']} requests got no usable reply; stored at {path}")
     return read_stage(df.sparkSession, path)
@@ -129,7 +136,7 @@ def consolidate_stage(
     config: TaxonomyConfig,
 ) -> DataFrame:
     """Stages 3 to 5 over a stored extraction stage; stores and returns the consolidated stage."""
-    candidates = store(
+    candidates, n_candidates = store_rows(
         candidate_topics(topic_frequency(explode_topics(extraction)), config.level1, config.min_support),
         stages.candidates,
     )
@@ -146,7 +153,7 @@ def consolidate_stage(
     )
     log.info(
         "candidates: %s, categories: %s, clusters: %s",
-        candidates.count(), groups.count(), stored.count(),
+        n_candidates, last_counts.get("grouping", "reused"), last_counts.get("labelling"),
     )
     return stored
 

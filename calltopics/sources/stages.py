@@ -42,6 +42,16 @@ def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return read_stage(df.sparkSession, path, fmt)
 
 
+def store_counted(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
+    """Like ``store``, also returning the row count, taken during the write."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation("rows")
+    write_stage(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
+    return read_stage(df.sparkSession, path, fmt), int(obs.get["rows"])
+
+
 def stored_or_build(spark: SparkSession, path: str, build, fmt: str = "parquet") -> tuple[DataFrame, bool]:
     """The stored stage at ``path``, or ``build()`` stored there first.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from calltopics.plans import calls, calls_sql, replies, replies_sql, topics, topics_sql
+from calltopics.plans import calls, calls_sql, replies, replies_sql, streaming_jobs, topics, topics_sql
 from tests.compare import assert_same
 
 CASES = {
@@ -34,6 +34,10 @@ CASES = {
     "summary_keyword_search": (replies.summary_keyword_search, replies_sql.SUMMARY_KEYWORD_SEARCH_SQL),
     "generate_topics": (replies.generate_topics, replies_sql.GENERATE_TOPICS_SQL),
     "write_read_stage": (replies.write_read_stage, replies_sql.WRITE_READ_STAGE_SQL),
+    "upsert_extractions": (streaming_jobs.upsert_extractions, replies_sql.MERGED_EXTRACTION_SQL),
+    "streaming_daily_volume": (streaming_jobs.streaming_daily_volume, calls_sql.DAILY_VOLUME_SQL),
+    "streaming_extraction": (streaming_jobs.streaming_extraction, replies_sql.EXTRACT_TOPICS_ALL_CALLS_SQL),
+    "streaming_topic_counts": (streaming_jobs.streaming_topic_counts, topics_sql.USABLE_MENTION_COUNTS_SQL),
     "explode_topics": (topics.explode_topics, topics_sql.EXPLODE_TOPICS_SQL),
     "topic_frequency": (topics.topic_frequency, topics_sql.TOPIC_FREQUENCY_SQL),
     "split_topic_path": (topics.split_topic_path, topics_sql.SPLIT_TOPIC_PATH_SQL),
