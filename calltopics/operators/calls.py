@@ -57,6 +57,14 @@ def filter_calls(calls: DataFrame, languages=("English",)) -> DataFrame:
     return calls.where(keep)
 
 
+def fill_missing_text(calls: DataFrame, value: str = "Null") -> DataFrame:
+    """Replaces a NULL transcript with a placeholder so every request has a user message.
+
+    Prepared calls never have NULL text; this guards requests built from other inputs.
+    """
+    return calls.fillna({"transcript": value})
+
+
 def prepare_calls(meta: DataFrame, text: DataFrame, config: TaxonomyConfig = TaxonomyConfig()) -> DataFrame:
     """Stage 1: period calls in the configured languages that have text.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from calltopics.config import TaxonomyConfig
+from calltopics.operators.calls import fill_missing_text
 from calltopics.operators.inference import ModelClient, attempts_as_log, chat_request, run_requests
 from calltopics.operators.replies import call_outcomes, extract_from_log
 from calltopics.prompts import LANGUAGE_TOKEN, extract_template
@@ -55,7 +56,7 @@ def extract_topics(
     later action, lost executor or task retry sends a request again. Without
     ``store`` the replies are only cached, which suits small runs and tests.
     """
-    keyed = calls.withColumn("request_key", F.md5(F.concat_ws("\u0000", "language", "transcript")))
+    keyed = fill_missing_text(calls).withColumn("request_key", F.md5(F.concat_ws("\u0000", "language", "transcript")))
     requests = build_extract_requests(keyed.dropDuplicates(["contact_id", "request_key"]), config).join(
         keyed.select("contact_id", "request_key", "data_date").dropDuplicates(["contact_id", "request_key"]),
         ["contact_id", "data_date"],
