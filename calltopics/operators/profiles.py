@@ -64,10 +64,26 @@ def unmatched_calls(meta: DataFrame, text: DataFrame) -> DataFrame:
     )
 
 
+def _version_key(df: DataFrame) -> list:
+    """Columns that tell two rows apart: long text is compared by its SHA-256 digest.
+
+    A NULL and an empty text differ through the NULL flag; the digest keeps
+    the shuffle narrow when transcripts are long.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.name == "transcript":
+            cols += [c.isNull().alias("_t_null"), F.sha2(F.coalesce(c, F.lit("")), 256).alias("_t_sha")]
+        else:
+            cols.append(c)
+    return cols
+
+
 def _duplicates(df: DataFrame, source_table: str) -> DataFrame:
-    # Exact copies collapse in the first aggregate before anything is shuffled
-    # by call id alone.
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # Exact copies collapse in the first aggregate (combined map-side) before
+    # anything is shuffled by call id alone.
+    versions = df.groupBy(*_version_key(df)).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("contact_id").agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")
     )
@@ -80,11 +96,6 @@ def _duplicates(df: DataFrame, source_table: str) -> DataFrame:
     )
 
 
-def duplicate_contacts(meta: DataFrame, text: DataFrame) -> DataFrame:
-    """Call ids with two or more rows in a table, exact copies told from conflicts."""
-    return _duplicates(meta, "call_meta").unionByName(_duplicates(text, "call_text"))
-
-
 def latest_transcript_per_call(text: DataFrame) -> DataFrame:
     """The current delivery of each call's transcript.
 
