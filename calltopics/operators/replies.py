@@ -212,3 +212,25 @@ def extraction_token_usage(replies: DataFrame) -> DataFrame:
         F.sum("pt").cast("long").alias("prompt_tokens"),
         F.sum("ct").cast("long").alias("completion_tokens"),
     )
+
+
+def reply_latency_profile(text: DataFrame, replies: DataFrame, backfill_hours: float = 168.0) -> DataFrame:
+    """Hours from a call's first transcript delivery to its deciding reply, per call day.
+
+    The day and delivery time come from the call's earliest delivery; the
+    reply time is that of its highest logged attempt. Columns: data_date,
+    n_calls, avg_hours, max_hours, n_over_day (over 24 hours) and n_backfill
+    (over ``backfill_hours``). Both sides are reduced to one row per call
+    before they meet.
+    """
+    first = text.groupBy("contact_id").agg(F.min(F.struct("masked_at", "data_date")).alias("d"))
+    last = replies.groupBy("contact_id").agg(F.max_by("received_at", "attempt").alias("replied_at"))
+    hours = seconds_between(F.col("replied_at"), F.col("d.masked_at")) / F.lit(3600.0)
+    per_call = first.join(last, "contact_id").select(F.col("d.data_date").alias("data_date"), hours.alias("h"))
+    return per_call.groupBy("data_date").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.avg("h").alias("avg_hours"),
+        F.max("h").alias("max_hours"),
+        F.count_if(F.col("h") > 24).alias("n_over_day"),
+        F.count_if(F.col("h") > backfill_hours).alias("n_backfill"),
+    )

@@ -201,3 +201,22 @@ def approx_topic_heavy_hitters(mentions: DataFrame, support: float = 0.01, error
     est = summaries.groupBy("topic").agg(F.sum("n_est").cast("long").alias("n_est"))
     total = topics.agg(F.count(F.lit(1)).alias("_m"))
     return _scalar_join(est, total).where(F.col("n_est") >= F.lit(support - error) * F.col("_m")).select("topic", "n_est")
+
+
+def topic_share_by_language_weekly(mentions: DataFrame, level1: Sequence[str]) -> DataFrame:
+    """Share of each on-list level-1 name among a language's mentions in a week.
+
+    Columns: week_start, language, level1, n_mentions, share. The share's
+    denominator is a sum over the already aggregated rows of one
+    (week, language), so no window sees raw mentions.
+    """
+    from pyspark.sql.window import Window
+
+    rows = on_list_mentions(mentions, level1).where(is_real_day(F.col("data_date")))
+    counts = (
+        rows.withColumn("week_start", week_start(parse_day_key(F.col("data_date"))))
+        .groupBy("week_start", "language", "level1")
+        .agg(F.count(F.lit(1)).alias("n_mentions"))
+    )
+    total = F.sum("n_mentions").over(Window.partitionBy("week_start", "language"))
+    return counts.withColumn("share", F.col("n_mentions") / total)

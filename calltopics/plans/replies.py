@@ -85,3 +85,10 @@ def generate_topics(spark: SparkSession, source_dir: str) -> DataFrame:
     from calltopics.plans.taxonomy import generate_topics as generate
 
     return generate(spark, source_dir)
+
+
+def reply_latency_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from first delivery to deciding reply, per call day, over every logged call."""
+    from calltopics.sources.tables import read_call_text
+
+    return replies.reply_latency_profile(read_call_text(spark, source_dir), read_extract_replies(spark, source_dir))

@@ -115,3 +115,14 @@ AUDIT_REPLIES_SQL = AUDIT_REPLIES_SQL.replace("{parsed}", PARSED_REPLIES_SQL).re
 
 # The keyed extraction stage after every delivery is merged: one row per key.
 MERGED_EXTRACTION_SQL = f"SELECT DISTINCT * FROM ({EXTRACT_TOPICS_ALL_CALLS_SQL}) x"
+
+REPLY_LATENCY_PROFILE_SQL = """
+WITH first AS (SELECT contact_id, arg_min(data_date, masked_at) AS data_date, min(masked_at) AS delivered_at
+               FROM call_text GROUP BY contact_id),
+last AS (SELECT contact_id, arg_max(received_at, attempt) AS replied_at FROM extract_replies GROUP BY contact_id),
+c AS (SELECT f.data_date, (epoch_us(l.replied_at) - epoch_us(f.delivered_at)) / 3600e6 AS h
+      FROM first f JOIN last l ON f.contact_id = l.contact_id)
+SELECT data_date, count(*) AS n_calls, avg(h) AS avg_hours, max(h) AS max_hours,
+       count(*) FILTER (WHERE h > 24) AS n_over_day, count(*) FILTER (WHERE h > 168) AS n_backfill
+FROM c GROUP BY data_date
+"""

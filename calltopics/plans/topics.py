@@ -111,3 +111,13 @@ def topic_trend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_topic_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Heavy-hitter topics over every usable logged reply."""
     return reports.approx_topic_heavy_hitters(usable_mentions(read_extract_replies(spark, source_dir)))
+
+
+def topic_share_by_language_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly level-1 shares per call language, over calls of every language."""
+    config = config_for(spark, source_dir)
+    meta = scan_call_meta(read_call_meta(spark, source_dir), config)
+    text = scan_call_text(read_call_text(spark, source_dir), config)
+    calls = filter_calls(join_calls(text, meta), languages=None)
+    stage = extract_from_log(calls, read_extract_replies(spark, source_dir))
+    return reports.topic_share_by_language_weekly(ops.explode_topics(stage), config.level1)

@@ -171,3 +171,14 @@ SELECT topic, count(*) AS n FROM (
   SELECT unnest(topics) AS topic FROM ({PARSED_REPLIES_SQL}) p WHERE usable) x
 WHERE topic IS NOT NULL GROUP BY topic
 """
+
+TOPIC_SHARE_BY_LANGUAGE_WEEKLY_SQL = f"""
+WITH m AS (SELECT language, {level('topic', 1)} AS level1, {real_day('data_date')} AS day
+           FROM ({mentions_of(extraction_of(PREPARED_CALLS_SQL.replace("AND m.language = 'English'", "AND m.language IS NOT NULL")))}) x
+           WHERE topic IS NOT NULL AND {level('topic', 1)} IN (SELECT level1 FROM topic_vocabulary)),
+c AS (SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, language, level1, count(*) AS n_mentions
+      FROM m WHERE day IS NOT NULL GROUP BY 1, 2, 3)
+SELECT week_start, language, level1, n_mentions,
+       n_mentions / sum(n_mentions) OVER (PARTITION BY week_start, language) AS share
+FROM c
+"""
