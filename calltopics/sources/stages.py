@@ -17,9 +17,14 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def stage_exists(spark: SparkSession, path: str) -> bool:
-    """True when a stage was stored whole at ``path``."""
-    fs, hpath = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+def stage_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a stage was stored whole at ``path``.
+
+    File formats mark a committed write with ``_SUCCESS``; a Delta table
+    commits through its transaction log.
+    """
+    marker = "_delta_log" if fmt == "delta" else "_SUCCESS"
+    fs, hpath = _fs_path(spark, path.rstrip("/") + "/" + marker)
     return bool(fs.exists(hpath))
 
 
@@ -57,6 +62,6 @@ def stored_or_build(spark: SparkSession, path: str, build, fmt: str = "parquet")
 
     Returns ``(stage, reused)``.
     """
-    if stage_exists(spark, path):
+    if stage_exists(spark, path, fmt):
         return read_stage(spark, path, fmt), True
     return store(build(), path, fmt), False
