@@ -38,7 +38,10 @@ def candidate_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def index_topics_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.index_topics_by_category(candidates(spark, source_dir))
+    """Per-category ids need no global numbering, so they start from the unnumbered candidates."""
+    config = config_for(spark, source_dir)
+    freq = ops.topic_frequency(mentions(spark, source_dir, config))
+    return ops.index_topics_by_category(ops.filter_candidates(freq, config.level1, config.min_support))
 
 
 def pack_topic_lists(spark: SparkSession, source_dir: str) -> DataFrame:
