@@ -74,18 +74,24 @@ def prepare_calls(meta: DataFrame, text: DataFrame, config: TaxonomyConfig = Tax
     return filter_calls(calls, config.languages)
 
 
-def sample_calls(calls: DataFrame, n: int = 10_000, method: str = "head", seed: int = 1234) -> DataFrame:
+def sample_calls(
+    calls: DataFrame, n: int = 10_000, method: str = "head", seed: int = 1234, keys: DataFrame | None = None
+) -> DataFrame:
     """Caps the calls sent to the model at ``n``.
 
     ``head`` keeps the earliest calls by (day, id). ``hash`` orders by the MD5
     of '<seed>:<id>' first, which spreads the sample evenly over the period
-    and does not depend on row order or partitioning.
+    and does not depend on row order or partitioning. ``keys`` may hold a
+    stored copy of the calls' (data_date, contact_id) to find the cut from.
     """
     if method == "head":
-        return first_rows(calls, ["data_date", "contact_id"], n)
+        return first_rows(calls, ["data_date", "contact_id"], n, keys)
     if method == "hash":
-        keyed = calls.withColumn("_sample_key", md5_key(seed, F.col("contact_id")))
-        return first_rows(keyed, ["_sample_key", "data_date", "contact_id"], n).drop("_sample_key")
+        def hashed(df):
+            return None if df is None else df.withColumn("_sample_key", md5_key(seed, F.col("contact_id")))
+
+        cols = ["_sample_key", "data_date", "contact_id"]
+        return first_rows(hashed(calls), cols, n, hashed(keys)).drop("_sample_key")
     raise ValueError(f"unknown sample method {method!r}")
 
 

@@ -22,17 +22,22 @@ def _key_struct(order_cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_cols])
 
 
-def first_rows(df: DataFrame, order_cols: Sequence[str], n: int) -> DataFrame:
+def first_rows(df: DataFrame, order_cols: Sequence[str], n: int, keys: DataFrame | None = None) -> DataFrame:
     """The first ``n`` rows of ``df`` in ascending ``order_cols`` order.
 
-    Only the narrow sort key goes through the top-n; the wide rows are then
-    selected by a filter on the cut key, which reaches the scans. Rows tied
-    with the last kept key are cut to the exact count, so the result always
-    holds ``min(n, rows)`` rows. Sort keys must not be NULL.
+    Only the narrow sort key goes through the top-n: each task keeps at most
+    ``n`` keys. The wide rows are then selected by a filter on the cut key,
+    which reaches the scans. ``keys``, if given, is a stored copy of the key
+    columns of ``df`` (one row per row of ``df``); the cut is then found
+    without reading ``df`` again. Rows tied with the last kept key are cut to
+    the exact count, so the result always holds ``min(n, rows)`` rows; when
+    no tie group is cut, the result is a single filter over ``df``. Sort keys
+    must not be NULL.
     """
     key = _key_struct(order_cols)
+    source = keys if keys is not None else df
     cut = (
-        df.select(key.alias("k"))
+        source.select(key.alias("k"))
         .orderBy("k")
         .limit(n)
         .groupBy("k")
@@ -45,6 +50,9 @@ def first_rows(df: DataFrame, order_cols: Sequence[str], n: int) -> DataFrame:
         return df.limit(0)
     last, at_last = cut[0]["k"], cut[0]["count"]
     last_key = F.struct(*[F.lit(last[c]).cast(df.schema[c].dataType) for c in order_cols])
+    tied_total = source.where(key == last_key).count()
+    if tied_total == at_last:
+        return df.where(key <= last_key)
     before = df.where(key < last_key)
     tied = df.where(key == last_key).limit(int(at_last))
     return before.unionByName(tied)

@@ -68,12 +68,20 @@ def default_stages(spark: SparkSession, source_dir: str, config: TaxonomyConfig,
 # Stage 1 and 2 -------------------------------------------------------------
 
 
-def report_calls(calls: DataFrame, sampled: DataFrame) -> None:
-    """Logs daily volumes before sampling and the sample's coverage."""
-    for row in profiles.daily_volume(calls).orderBy("data_date").collect():
+def report_calls(keys: DataFrame, sample_size: int) -> None:
+    """Logs daily volumes before sampling and the sample's coverage.
+
+    ``keys`` holds one (data_date, contact_id) row per prepared call. The
+    sample always holds min(sample_size, calls) rows, so its coverage follows
+    from the total.
+    """
+    total = 0
+    for row in profiles.daily_volume(keys).orderBy("data_date").collect():
+        total += row["n_calls"]
         log.info("calls on %s (%s): %s", row["data_date"], row["weekday"], row["n_calls"])
-    cov = profiles.sample_coverage(sampled, calls).first()
-    log.info("sampled %s of %s prepared calls (%s%%)", cov["n_sampled"], cov["n_total"], cov["pct"])
+    sampled = min(sample_size, total)
+    pct = round(100.0 * sampled / total, 2) if total else None
+    log.info("sampled %s of %s prepared calls (%s%%)", sampled, total, pct)
 
 
 def generate_topics(
@@ -90,9 +98,12 @@ def generate_topics(
     the model once and the attempts are stored next to the stage.
     """
     calls = call_ops.prepare_calls(read_call_meta(spark, source_dir), read_call_text(spark, source_dir), config)
-    sampled = call_ops.sample_calls(calls, config.sample_size, config.sample_method, config.sample_seed)
-    report_calls(calls, sampled)
     path = stage_path or fresh_dir(spark, "extraction")
+    # The narrow keys are stored once; the report and the sample cut read them
+    # instead of the transcripts.
+    keys = store(calls.select("data_date", "contact_id"), f"{path}_keys")
+    report_calls(keys, config.sample_size)
+    sampled = call_ops.sample_calls(calls, config.sample_size, config.sample_method, config.sample_seed, keys)
     if extract_client is None:
         # The sample is at most sample_size rows, so its ids are safe to broadcast.
         ids = F.broadcast(sampled.select("contact_id").distinct())

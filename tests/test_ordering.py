@@ -39,3 +39,12 @@ def test_first_rows_count_and_cut(spark, rows, n):
     kept = sorted((r["d"], r["c"]) for r in got)
     all_keys = sorted((d, c) for d, c in rows)
     assert kept == all_keys[: len(kept)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(1, 3)), max_size=30), st.integers(1, 35))
+def test_first_rows_with_stored_keys(spark, rows, n):
+    df = spark.createDataFrame([(d, c, i) for i, (d, c) in enumerate(rows)], "d int, c int, i int")
+    got = first_rows(df, ["d", "c"], n, keys=df.select("d", "c")).collect()
+    assert len(got) == min(n, len(rows))
+    assert sorted((r["d"], r["c"]) for r in got) == sorted(rows)[: len(got)]
