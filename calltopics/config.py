@@ -91,6 +91,12 @@ class TaxonomyConfig:
     extract_model: ModelSettings = field(default_factory=lambda: ModelSettings(max_tokens=1000))
     group_model: ModelSettings = field(default_factory=lambda: ModelSettings(max_tokens=16384))
     label_model: ModelSettings = field(default_factory=lambda: ModelSettings(max_tokens=16384))
+    # Prompt templates; None uses the defaults in calltopics.prompts. Example
+    # topic paths, if any, are listed in the extraction prompt.
+    extract_template: str | None = None
+    group_template: str | None = None
+    label_template: str | None = None
+    extract_examples: tuple[str, ...] = ()
     extract_policy: RetryPolicy = EXTRACT_POLICY
     group_policy: RetryPolicy = GROUP_POLICY
     label_policy: RetryPolicy = LABEL_POLICY

@@ -88,7 +88,7 @@ def group_topics(
         "level1",
         "chunk",
         chat_request(
-            F.lit(GROUP_TEMPLATE), F.col("topic_list"), settings.model, settings.temperature,
+            F.lit(config.group_template or GROUP_TEMPLATE), F.col("topic_list"), settings.model, settings.temperature,
             settings.max_tokens, config.group_policy.first_seed,
         ).alias("request_json"),
     )
@@ -142,7 +142,7 @@ def label_clusters(
 ) -> DataFrame:
     """One topic path and description per cluster, in the cluster's language."""
     settings = config.label_model
-    system = F.replace(F.lit(LABEL_TEMPLATE), F.lit(LANGUAGE_TOKEN), F.col("language"))
+    system = F.replace(F.lit(config.label_template or LABEL_TEMPLATE), F.lit(LANGUAGE_TOKEN), F.col("language"))
     keys = ["language", "source_level1", "chunk", "member_ids"]
     requests = clusters.select(
         *keys,

@@ -25,7 +25,8 @@ __all__ = ["build_extract_requests", "extract_topics", "extract_from_log"]
 def build_extract_requests(calls: DataFrame, config: TaxonomyConfig = TaxonomyConfig()) -> DataFrame:
     """The chat request of each prepared call: instructions in its language, transcript as user message."""
     settings = config.extract_model
-    system = F.replace(F.lit(extract_template(config.level1)), F.lit(LANGUAGE_TOKEN), F.col("language"))
+    template = extract_template(config.level1, config.extract_template, config.extract_examples)
+    system = F.replace(F.lit(template), F.lit(LANGUAGE_TOKEN), F.col("language"))
     user = F.col("transcript")
     return calls.select(
         "contact_id",

@@ -45,7 +45,11 @@ Reply with one JSON object and nothing else:
 {"topic_consolidated": "Level-1 | Level-2 | Level-3", "topic_description": "..."}"""
 
 
-def extract_template(level1: Sequence[str]) -> str:
-    """The extraction instructions with the closed level-1 list written in."""
+def extract_template(level1: Sequence[str], template: str | None = None, examples: Sequence[str] = ()) -> str:
+    """The extraction instructions with the closed level-1 list (and any examples) written in."""
     listing = "\n".join(f"- {name}" for name in level1)
-    return EXTRACT_TEMPLATE.replace("{level1_list}", listing).replace("{{", "{").replace("}}", "}")
+    if examples:
+        listing += "\n\nExamples of topic paths (they may stop at level 2; always go to level 3):\n"
+        listing += "\n".join(f"- {e}" for e in examples)
+    text = template or EXTRACT_TEMPLATE
+    return text.replace("{level1_list}", listing).replace("{{", "{").replace("}}", "}")

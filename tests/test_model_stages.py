@@ -94,3 +94,17 @@ def test_failed_grouping_fails_the_stage(spark, tmp_path):
     with pytest.raises(RuntimeError):
         _store_checked(groups, str(tmp_path / "groups"), "grouping", "raise")
     assert spark.read.parquet(str(tmp_path / "groups")).where(F.col("status_code").isNull()).count() == 1
+
+
+def test_requests_carry_language_vocabulary_and_examples(spark):
+    from calltopics.operators.extraction import build_extract_requests
+
+    calls = spark.createDataFrame([(20251001, 9, "Malay", "CUSTOMER: hai")], CALL_SCHEMA)
+    config = TaxonomyConfig(level1=("Claim", "Premium"), extract_examples=("Claim | Documentation Requirement",))
+    row = build_extract_requests(calls, config).first()
+    request = json.loads(row["request_json"])
+    assert [m["role"] for m in request["messages"]] == ["system", "user"]
+    system = request["messages"][0]["content"]
+    assert "Malay" in system and "- Claim\n- Premium" in system and "Claim | Documentation Requirement" in system
+    assert request["messages"][1]["content"] == "CUSTOMER: hai"
+    assert (request["temperature"], request["seed"], request["max_tokens"]) == (0.0, 42, 1000)
