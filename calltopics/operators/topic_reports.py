@@ -220,3 +220,29 @@ def topic_share_by_language_weekly(mentions: DataFrame, level1: Sequence[str]) -
     )
     total = F.sum("n_mentions").over(Window.partitionBy("week_start", "language"))
     return counts.withColumn("share", F.col("n_mentions") / total)
+
+
+def candidate_coverage_by_day(extracted: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per call day: extracted calls, calls that mention a candidate, and their share.
+
+    A call counts as covered when one of its mentions, with its language and
+    exact topic string, is a candidate. Mentions are reduced to distinct
+    (day, call) pairs before anything meets the call counts.
+    """
+    ok = extracted.where("succeeded")
+    calls = ok.groupBy("data_date").agg(F.count_distinct("contact_id").alias("n_calls"))
+    mentions = ok.select("contact_id", "data_date", "language", F.explode("topics").alias("topic"))
+    covered = (
+        mentions.join(candidates.select("language", "topic"), ["language", "topic"], "left_semi")
+        .groupBy("data_date")
+        .agg(F.count_distinct("contact_id").alias("n_covered"))
+    )
+    return (
+        calls.join(covered, "data_date", "left")
+        .select(
+            "data_date",
+            "n_calls",
+            F.coalesce(F.col("n_covered"), F.lit(0)).alias("n_covered"),
+        )
+        .withColumn("share", F.col("n_covered") / F.col("n_calls"))
+    )

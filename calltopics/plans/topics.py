@@ -124,3 +124,11 @@ def topic_share_by_language_weekly(spark: SparkSession, source_dir: str) -> Data
     calls = filter_calls(join_calls(text, meta), languages=None)
     stage = extract_from_log(calls, read_extract_replies(spark, source_dir))
     return reports.topic_share_by_language_weekly(ops.explode_topics(stage), config.level1)
+
+
+def candidate_coverage_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each day's extracted calls that mention at least one candidate topic."""
+    from calltopics.plans.inputs import extracted
+
+    config = config_for(spark, source_dir)
+    return reports.candidate_coverage_by_day(extracted(spark, source_dir, config), candidates(spark, source_dir, config))

@@ -182,3 +182,14 @@ SELECT week_start, language, level1, n_mentions,
        n_mentions / sum(n_mentions) OVER (PARTITION BY week_start, language) AS share
 FROM c
 """
+
+CANDIDATE_COVERAGE_BY_DAY_SQL = f"""
+WITH e AS (SELECT * FROM ({EXTRACT_TOPICS_ALL_CALLS_SQL}) x WHERE succeeded),
+c AS (SELECT data_date, count(DISTINCT contact_id) AS n_calls FROM e GROUP BY data_date),
+m AS (SELECT contact_id, data_date, language, unnest(topics) AS topic FROM e),
+k AS (SELECT m.data_date, count(DISTINCT m.contact_id) AS n_covered
+      FROM m JOIN ({CANDIDATE_TOPICS_SQL}) cand ON cand.language = m.language AND cand.topic = m.topic
+      GROUP BY m.data_date)
+SELECT c.data_date, c.n_calls, coalesce(k.n_covered, 0) AS n_covered, coalesce(k.n_covered, 0) / c.n_calls AS share
+FROM c LEFT JOIN k ON c.data_date = k.data_date
+"""
