@@ -87,7 +87,8 @@ class TaxonomyConfig:
     max_threshold: int = 100
     chunk_size: int | None = None  # candidates per grouping prompt; None = whole category
     distinct_merge: str = "keep"  # "keep": highest count wins; "sum": counts add up
-    request_parallelism: int = 8  # model requests in flight, per stage
+    request_parallelism: int = 8  # partitions sending model requests, per stage
+    requests_per_partition: int = 1  # requests in flight per partition; total = product
     extract_model: ModelSettings = field(default_factory=lambda: ModelSettings(max_tokens=1000))
     group_model: ModelSettings = field(default_factory=lambda: ModelSettings(max_tokens=16384))
     label_model: ModelSettings = field(default_factory=lambda: ModelSettings(max_tokens=16384))

@@ -95,7 +95,8 @@ def group_topics(
     kwargs = {} if sleep is None else {"sleep": sleep}
     sent = run_requests(
         requests, ["language", "level1", "chunk"], client_factory, config.group_policy,
-        config.request_parallelism, required_keys=("index_consolidated",), **kwargs,
+        config.request_parallelism, required_keys=("index_consolidated",),
+        per_partition=config.requests_per_partition, **kwargs,
     )
     content = parse_content(reply_content(envelope(F.col("last_body"))), GROUP_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content))
@@ -154,7 +155,7 @@ def label_clusters(
     kwargs = {} if sleep is None else {"sleep": sleep}
     sent = run_requests(
         requests, keys, client_factory, config.label_policy, config.request_parallelism,
-        required_keys=("topic_consolidated",), **kwargs,
+        required_keys=("topic_consolidated",), per_partition=config.requests_per_partition, **kwargs,
     )
     content = parse_content(reply_content(envelope(F.col("last_body"))), LABEL_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content)).select(

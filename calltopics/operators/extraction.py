@@ -70,6 +70,7 @@ def extract_topics(
         config.extract_policy,
         config.request_parallelism,
         required_keys=("short_summary", "topics_generated"),
+        per_partition=config.requests_per_partition,
         **kwargs,
     )
     sent = store(sent) if store is not None else sent.persist()

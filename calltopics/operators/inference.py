@@ -117,11 +117,15 @@ def run_requests(
     parallelism: int = 8,
     required_keys: Sequence[str] = (),
     sleep: Callable[[float], None] = time.sleep,
+    per_partition: int = 1,
 ) -> DataFrame:
     """Sends the ``request_json`` of every row; returns key columns and the attempts.
 
-    Output columns: the key columns, ``attempts`` (array of attempt structs
-    with status, body and arrival time) and ``last_body`` / ``last_status``.
+    At most ``parallelism * per_partition`` requests are in flight: each of
+    the ``parallelism`` partitions sends ``per_partition`` at a time, one
+    client per sending thread. Output columns: the key columns, ``attempts``
+    (array of attempt structs with status, body and arrival time) and
+    ``last_body`` / ``last_status``.
     """
     from calltopics.shipping import ship_by_value, ship_package
 
@@ -135,17 +139,24 @@ def run_requests(
     )
 
     def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for pdf in batches:
-            logs, counts = [], []
-            for req_text in pdf["request_json"]:
-                log = request_with_retries(client, json.loads(req_text), policy, required_keys, sleep=sleep)
-                logs.append(json.dumps(log, ensure_ascii=False))
-                counts.append(len(log))
-            out = pdf[keys].copy()
-            out["attempt_log"] = logs
-            out["n_attempts"] = counts
-            yield out
+        import threading
+        from concurrent.futures import ThreadPoolExecutor
+
+        local = threading.local()
+
+        def send(req_text: str) -> tuple[str, int]:
+            if not hasattr(local, "client"):
+                local.client = client_factory()
+            log = request_with_retries(local.client, json.loads(req_text), policy, required_keys, sleep=sleep)
+            return json.dumps(log, ensure_ascii=False), len(log)
+
+        with ThreadPoolExecutor(max_workers=max(1, per_partition)) as pool:
+            for pdf in batches:
+                results = list(pool.map(send, pdf["request_json"]))
+                out = pdf[keys].copy()
+                out["attempt_log"] = [r[0] for r in results]
+                out["n_attempts"] = [r[1] for r in results]
+                yield out
 
     sent = narrow.mapInPandas(send_partition, out_schema)
     attempts = F.from_json("attempt_log", ATTEMPT_SCHEMA)

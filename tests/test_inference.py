@@ -95,3 +95,10 @@ def test_runner_sends_one_request_per_row(spark):
     rows = sent.collect()
     assert len(rows) == 40 and all(len(r["attempts"]) == 1 for r in rows)
     assert sorted(r["k"] for r in rows) == list(range(40))
+
+
+def test_runner_with_several_requests_per_partition(spark):
+    requests = spark.range(30).select(F.col("id").alias("k"), F.lit('{"model": "m"}').alias("request_json"))
+    sent = run_requests(requests, ["k"], _always_valid, RetryPolicy(), parallelism=2, per_partition=4)
+    rows = sent.collect()
+    assert sorted(r["k"] for r in rows) == list(range(30)) and all(len(r["attempts"]) == 1 for r in rows)
