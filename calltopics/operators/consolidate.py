@@ -25,6 +25,7 @@ from calltopics.functions.replies import (
 )
 from calltopics.functions.topics import format_indexed_topic, ordered_join
 from calltopics.operators.inference import ModelClient, chat_request, run_requests
+from calltopics.operators.ordering import number_rows
 from calltopics.operators.topics import index_topics_by_category
 from calltopics.prompts import GROUP_TEMPLATE, LABEL_TEMPLATE, LANGUAGE_TOKEN
 
@@ -40,26 +41,38 @@ LABEL_COLUMNS = [
 ]
 
 
-def chunked_candidates(candidates: DataFrame, chunk_size: int | None) -> DataFrame:
+def chunked_candidates(
+    candidates: DataFrame, chunk_size: int | None, order_col: str = "topic", shift: int = 0
+) -> DataFrame:
     """Candidates with the id and chunk their grouping prompt uses.
 
     Without chunking, ids are the candidates' own topic_id and every category
-    is one chunk (0). With chunking, ids are renumbered within the category
-    and chunk = (id - 1) div chunk_size.
+    is one chunk (0). With chunking, ids are renumbered within the category in
+    ``order_col`` order (then topic) and chunk = (id - 1 + shift) div chunk_size.
     """
     if chunk_size is None:
         return candidates.withColumn("chunk", F.lit(0))
-    local = index_topics_by_category(candidates)
+    if order_col == "topic":
+        local = index_topics_by_category(candidates)
+    else:
+        local = number_rows(
+            candidates.select("language", "level1", "topic", order_col),
+            [order_col, "topic"],
+            partition_cols=["language", "level1"],
+            name="topic_id",
+        ).drop(order_col)
     return (
         candidates.drop("topic_id")
         .join(local, ["language", "level1", "topic"])
-        .withColumn("chunk", F.floor((F.col("topic_id") - 1) / F.lit(chunk_size)).cast("int"))
+        .withColumn("chunk", F.floor((F.col("topic_id") - 1 + F.lit(shift)) / F.lit(chunk_size)).cast("int"))
     )
 
 
-def pack_topic_lists(candidates: DataFrame, chunk_size: int | None = None) -> DataFrame:
+def pack_topic_lists(
+    candidates: DataFrame, chunk_size: int | None = None, order_col: str = "topic", shift: int = 0
+) -> DataFrame:
     """One numbered topic list per (language, level1, chunk), lines in id order."""
-    rows = chunked_candidates(candidates, chunk_size)
+    rows = chunked_candidates(candidates, chunk_size, order_col, shift)
     return rows.groupBy("language", "level1", "chunk").agg(
         ordered_join(F.col("topic_id"), format_indexed_topic(F.col("topic_id"), F.col("topic"))).alias("topic_list"),
         F.count(F.lit(1)).alias("n_topics"),
@@ -75,6 +88,8 @@ def group_topics(
     client_factory: Callable[[], ModelClient],
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
+    order_col: str = "topic",
+    shift: int = 0,
 ) -> DataFrame:
     """Clusters of like candidates, one model request per category chunk.
 
@@ -82,7 +97,7 @@ def group_topics(
     status_code ('200' on success, else NULL), error, n_attempts.
     """
     settings = config.group_model
-    lists = pack_topic_lists(candidates, config.chunk_size)
+    lists = pack_topic_lists(candidates, config.chunk_size, order_col, shift)
     requests = lists.select(
         "language",
         "level1",
@@ -197,6 +212,16 @@ def audit_clusters(groups: DataFrame, candidates: DataFrame, chunk_size: int | N
     ).where(F.col("issue").isNotNull())
 
 
+def _label_order(topic):
+    """Sort key that puts labels with the same levels 2 and 3 side by side, whatever their spacing or case."""
+    from calltopics.functions.topics import ANY_SPACE, topic_level
+
+    def norm(c):
+        return F.regexp_replace(F.lower(c), ANY_SPACE + "+", " ")
+
+    return F.concat_ws("\u0000", norm(topic_level(topic, 2)), norm(topic_level(topic, 3)), topic)
+
+
 def _as_candidates(clusters: DataFrame) -> DataFrame:
     """Cluster labels as grouping candidates carrying their cluster's count and members."""
     from calltopics.functions.topics import topic_level
@@ -210,6 +235,7 @@ def _as_candidates(clusters: DataFrame) -> DataFrame:
         "topic",
         "n",
         "members",
+        _label_order(F.col("topic")).alias("_order"),
     )
 
 
@@ -221,13 +247,17 @@ def recluster_until_stable(
     store: Callable[[DataFrame, str], DataFrame],
     max_rounds: int = 50,
 ) -> DataFrame:
-    """Chunked grouping repeated on cluster labels until a round merges nothing.
-
-    Round 1 groups the candidates in chunks of ``config.chunk_size`` and
-    labels every cluster. Each further round treats every label as a
-    candidate carrying its cluster's count and members, renumbers and chunks
-    them per category, groups again, and labels only clusters that merged.
-    The loop stops after the first round that merges nothing.
+    """Chunked grouping repeated on cluster labels until no more clusters merge.
+
+    Round 1 groups the candidates in chunks of ``config.chunk_size`` (in
+    topic order) and labels every cluster. Each further round treats every
+    label as a candidate carrying its cluster's count and members, renumbers
+    the labels per category with variants of the same levels side by side,
+    chunks them (every other round shifted by half a chunk, so a pair split
+    by a chunk boundary meets in the next round), groups again, and labels
+    only clusters that merged. The loop stops after a round that merges
+    nothing when every category fits in one chunk, else after two such
+    rounds in a row (one with each chunk offset).
     ``store(df, name)`` stores each round's model output before it is used.
     Columns: language, level1, topic, n, members (sorted), rounds.
     """
@@ -236,15 +266,23 @@ def recluster_until_stable(
 
     cfg = replace(config, chunk_size=chunk)
     seed = candidates.select(
-        "topic_id", "language", "level1", "level2", "level3", "topic", "n", F.array("topic").alias("members")
+        "topic_id", "language", "level1", "level2", "level3", "topic", "n", F.array("topic").alias("members"),
+        F.col("topic").alias("_order"),
     )
     clusters = None
     rounds = 0
+    quiet_rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        cands = seed if clusters is None else _as_candidates(clusters)
-        groups = store(group_topics(cands, group_client, cfg).where(F.col("status_code").isNotNull()), f"groups_{rounds}")
-        numbered = chunked_candidates(cands, chunk).select(
+        first = clusters is None
+        cands = seed if first else _as_candidates(clusters)
+        order_col, shift = ("topic", 0) if first else ("_order", 0 if rounds % 2 == 0 else chunk // 2)
+        groups = store(
+            group_topics(cands.drop("_order") if first else cands, group_client, cfg, order_col=order_col, shift=shift)
+            .where(F.col("status_code").isNotNull()),
+            f"groups_{rounds}",
+        )
+        numbered = chunked_candidates(cands, chunk, order_col, shift).select(
             "language", F.col("level1").alias("source_level1"), "chunk", "topic_id", "topic", "n", "members"
         )
         resolved = cluster_members(groups).join(numbered, ["language", "source_level1", "chunk", "topic_id"])
@@ -257,7 +295,8 @@ def recluster_until_stable(
         )
         merged = store(merged, f"merged_{rounds}")
         n_merged = merged.where(F.col("n_parts") > 1).count()
-        to_label = merged if clusters is None else merged.where(F.col("n_parts") > 1)
+        largest = cands.groupBy("language", "level1").count().agg(F.max("count")).first()[0] or 0
+        to_label = merged if first else merged.where(F.col("n_parts") > 1)
         labelled = store(
             label_clusters(to_label.drop("members", "n_parts", "only_topic"), label_client, cfg)
             .select("language", "source_level1", "chunk", "member_ids", "topic"),
@@ -274,6 +313,7 @@ def recluster_until_stable(
             ),
             f"clusters_{rounds}",
         )
-        if n_merged == 0:
+        quiet_rounds = quiet_rounds + 1 if n_merged == 0 else 0
+        if quiet_rounds and (largest <= chunk or quiet_rounds >= 2):
             break
     return clusters.withColumn("rounds", F.lit(rounds))
