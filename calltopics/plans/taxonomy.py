@@ -187,10 +187,11 @@ def consolidate_topics(
 
 def finalize_stage(consolidated: DataFrame, stages: Stages, config: TaxonomyConfig) -> DataFrame:
     """Distinct names, threshold, store, then publish the tag list and the report."""
-    final = store(
+    final, n_final = store_rows(
         fin.finalize_topics(consolidated, config.max_topics, config.max_threshold, config.distinct_merge),
         stages.finalized,
     )
+    log.info("final topics: %s", n_final)
     publish(final, stages)
     return final
 
