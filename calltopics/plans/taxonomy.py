@@ -76,7 +76,8 @@ def report_calls(keys: DataFrame, sample_size: int) -> None:
     from the total.
     """
     total = 0
-    for row in profiles.daily_volume(keys).orderBy("data_date").collect():
+    # At most one row per day reaches the driver; it is sorted there.
+    for row in sorted(profiles.daily_volume(keys).collect(), key=lambda r: r["data_date"]):
         total += row["n_calls"]
         log.info("calls on %s (%s): %s", row["data_date"], row["weekday"], row["n_calls"])
     sampled = min(sample_size, total)
@@ -187,21 +188,25 @@ def consolidate_topics(
 
 def finalize_stage(consolidated: DataFrame, stages: Stages, config: TaxonomyConfig) -> DataFrame:
     """Distinct names, threshold, store, then publish the tag list and the report."""
-    final, n_final = store_rows(
-        fin.finalize_topics(consolidated, config.max_topics, config.max_threshold, config.distinct_merge),
+    obs = Observation("final")
+    capped = fin.finalize_topics(consolidated, config.max_topics, config.max_threshold, config.distinct_merge)
+    write_stage(
+        capped.observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.min("threshold").alias("threshold"), F.min("cap_met").alias("cap_met")
+        ),
         stages.finalized,
     )
-    log.info("final topics: %s", n_final)
+    metrics = obs.get
+    log.info("final topics: %s, threshold %s, cap met: %s", metrics["rows"], metrics["threshold"], metrics["cap_met"])
+    final = read_stage(consolidated.sparkSession, stages.finalized)
     publish(final, stages)
     return final
 
 
 def publish(final: DataFrame, stages: Stages) -> None:
+    """Writes the tag list and the spreadsheet report of the final topics."""
     exports.export_tags(final, stages.tags)
     exports.export_report(final, stages.report)
-    first = final.select("threshold", "cap_met").first()
-    if first is not None:
-        log.info("threshold %s, cap met: %s", first["threshold"], first["cap_met"])
 
 
 # The whole job -------------------------------------------------------------
