@@ -1,6 +1,8 @@
 """Resolving and auditing grouping replies over ids 1, 2, 3 with counts 5, 3, 2."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from calltopics.operators.consolidate import audit_clusters, rollup_clusters
 
@@ -39,3 +41,19 @@ def test_ids_resolve_only_in_their_category(spark):
         "language string, level1 string, chunk int, clusters array<array<bigint>>, status_code string",
     )
     assert [r["n"] for r in rollup_clusters(groups, cands).collect()] == [5]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(0, 3), min_size=3, max_size=3))
+def test_any_partition_of_ids_keeps_total_count(spark, labels):
+    cands = spark.createDataFrame(CANDIDATES, SCHEMA)
+    clusters = {}
+    for topic_id, label in zip([1, 2, 3], labels):
+        clusters.setdefault(label, []).append(topic_id)
+    groups = spark.createDataFrame(
+        [("English", "Claim", 0, list(clusters.values()), "200")],
+        "language string, level1 string, chunk int, clusters array<array<bigint>>, status_code string",
+    )
+    rolled = rollup_clusters(groups, cands).collect()
+    assert sum(r["n"] for r in rolled) == 10 and len(rolled) == len(clusters)
+    assert audit_clusters(groups, cands).count() == 0

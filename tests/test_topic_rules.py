@@ -30,3 +30,15 @@ def test_candidates_and_rejections_cover_everything(spark):
         "Claim | Status": ["shallow"],
         "Claim\u00a0| Status | Delay": ["off_list"],
     }
+
+
+def test_numbering_does_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up topic counts across two languages.
+    rows = [(lang, f"Claim | S{i % 7} | L{i}", 2 + i % 3) for i in range(60) for lang in ("English", "Malay")]
+    freq = spark.createDataFrame(rows, "language string, topic string, n bigint")
+    a = {(r["language"], r["topic"]): r["topic_id"] for r in candidate_topics(freq, ["Claim"]).collect()}
+    shuffled = freq.repartition(5).orderBy(F.rand(7)).repartition(3)
+    b = {(r["language"], r["topic"]): r["topic_id"] for r in candidate_topics(shuffled, ["Claim"]).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, 121))
