@@ -48,6 +48,7 @@ def extract_topics(
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
     store: Callable[[DataFrame], DataFrame] | None = None,
+    context: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Sends one request per distinct (call, language, transcript).
 
@@ -56,6 +57,8 @@ def extract_topics(
     storage and returns the stored copy; both results derive from it, so no
     later action, lost executor or task retry sends a request again. Without
     ``store`` the replies are only cached, which suits small runs and tests.
+    ``context`` (contact_id, context JSON text) reaches the client with each
+    request of that call, as the request's ``_context`` entry.
     """
     keyed = fill_missing_text(calls).withColumn("request_key", F.md5(F.concat_ws("\u0000", "language", "transcript")))
     requests = build_extract_requests(keyed.dropDuplicates(["contact_id", "request_key"]), config).join(
@@ -63,6 +66,9 @@ def extract_topics(
         ["contact_id", "data_date"],
     )
     kwargs = {} if sleep is None else {"sleep": sleep}
+    if context is not None:
+        requests = requests.join(context.withColumnRenamed(context.columns[1], "_context"), "contact_id", "left")
+        kwargs["context_col"] = "_context"
     sent = run_requests(
         requests,
         ["contact_id", "request_key"],

@@ -30,7 +30,8 @@ class HttpChatClient:
         self._open = opener
 
     def send(self, request: dict) -> tuple[int | None, str | None]:
-        data = json.dumps(request, ensure_ascii=False).encode("utf-8")
+        body = {k: v for k, v in request.items() if not k.startswith("_")}
+        data = json.dumps(body, ensure_ascii=False).encode("utf-8")
         headers = {"Content-Type": "application/json", **self._headers}
         req = urllib.request.Request(self.url, data=data, headers=headers, method="POST")
         try:

@@ -118,6 +118,7 @@ def run_requests(
     required_keys: Sequence[str] = (),
     sleep: Callable[[float], None] = time.sleep,
     per_partition: int = 1,
+    context_col: str | None = None,
 ) -> DataFrame:
     """Sends the ``request_json`` of every row; returns key columns and the attempts.
 
@@ -125,14 +126,18 @@ def run_requests(
     the ``parallelism`` partitions sends ``per_partition`` at a time, one
     client per sending thread. Output columns: the key columns, ``attempts``
     (array of attempt structs with status, body and arrival time) and
-    ``last_body`` / ``last_status``.
+    ``last_body`` / ``last_status``. ``context_col``, if given, names a JSON
+    text column whose parsed value reaches the client as the request's
+    ``_context`` entry (for per-row routing or credentials); keys starting
+    with an underscore are never sent to an endpoint.
     """
     from calltopics.shipping import ship_by_value, ship_package
 
     ship_package()
     ship_by_value(getattr(client_factory, "__module__", "") or "")
     keys = list(key_cols)
-    narrow = requests.select(*keys, "request_json").repartition(parallelism, *keys)
+    extra = [context_col] if context_col else []
+    narrow = requests.select(*keys, "request_json", *extra).repartition(parallelism, *keys)
     key_fields = [narrow.schema[k] for k in keys]
     out_schema = T.StructType(
         [*key_fields, T.StructField("attempt_log", T.StringType()), T.StructField("n_attempts", T.IntegerType())]
@@ -144,15 +149,20 @@ def run_requests(
 
         local = threading.local()
 
-        def send(req_text: str) -> tuple[str, int]:
+        def send(item: tuple[str, str | None]) -> tuple[str, int]:
+            req_text, context = item
             if not hasattr(local, "client"):
                 local.client = client_factory()
-            log = request_with_retries(local.client, json.loads(req_text), policy, required_keys, sleep=sleep)
+            request = json.loads(req_text)
+            if context is not None:
+                request["_context"] = json.loads(context)
+            log = request_with_retries(local.client, request, policy, required_keys, sleep=sleep)
             return json.dumps(log, ensure_ascii=False), len(log)
 
         with ThreadPoolExecutor(max_workers=max(1, per_partition)) as pool:
             for pdf in batches:
-                results = list(pool.map(send, pdf["request_json"]))
+                contexts = pdf[context_col] if context_col else [None] * len(pdf)
+                results = list(pool.map(send, zip(pdf["request_json"], contexts)))
                 out = pdf[keys].copy()
                 out["attempt_log"] = [r[0] for r in results]
                 out["n_attempts"] = [r[1] for r in results]

@@ -28,7 +28,8 @@ def test_posts_json_and_refreshes_headers():
 
     # Made-up token values for the test.
     client = HttpChatClient("http://model.invalid/chat", lambda: {"Authorization": next(tokens)}, opener=opener)
-    assert client.send({"seed": 42}) == (401, '{"error": "expired"}')
+    assert client.send({"seed": 42, "_context": {"private": 1}}) == (401, '{"error": "expired"}')
     client.refresh()
     assert client.send({"seed": 43}) == (200, '{"ok": true}')
     assert [s[0] for s in sent] == ["t1", "t2"] and sent[1][1] == {"seed": 43}
+    assert sent[0][1] == {"seed": 42}

@@ -102,3 +102,18 @@ def test_runner_with_several_requests_per_partition(spark):
     sent = run_requests(requests, ["k"], _always_valid, RetryPolicy(), parallelism=2, per_partition=4)
     rows = sent.collect()
     assert sorted(r["k"] for r in rows) == list(range(30)) and all(len(r["attempts"]) == 1 for r in rows)
+
+
+def _echo_context():
+    return FunctionClient(lambda request: (200, reply({"short_summary": str(request["_context"]["x"]), "topics_generated": []})))
+
+
+def test_runner_passes_row_context_to_the_client(spark):
+    requests = spark.range(6).select(
+        F.col("id").alias("k"),
+        F.lit('{"model": "m"}').alias("request_json"),
+        F.to_json(F.struct((F.col("id") * 10).alias("x"))).alias("ctx"),
+    )
+    sent = run_requests(requests, ["k"], _echo_context, RetryPolicy(), parallelism=2, required_keys=KEYS, context_col="ctx")
+    bodies = {r["k"]: json.loads(json.loads(r["last_body"])["choices"][0]["message"]["content"]) for r in sent.collect()}
+    assert {k: v["short_summary"] for k, v in bodies.items()} == {k: str(k * 10) for k in range(6)}
