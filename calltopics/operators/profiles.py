@@ -201,3 +201,15 @@ def unmasked_pii_in_transcripts(text: DataFrame) -> DataFrame:
     return flagged.dropDuplicates(["contact_id", "transcript", "data_date", "masked_at"]).select(
         "contact_id", "data_date", "masked_at", "has_email", "has_phone"
     )
+
+
+def language_variants(meta: DataFrame) -> DataFrame:
+    """Every raw language value of the metadata with its rows, distinct calls and normal form.
+
+    The normal form is trimmed and lower-cased, so variant spellings of one
+    language share it and can be mapped upstream; NULL stays NULL.
+    """
+    return meta.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("contact_id").alias("n_calls"),
+    ).select("language", F.lower(F.trim(F.col("language"))).alias("normal_form"), "n_rows", "n_calls")

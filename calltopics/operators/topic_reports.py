@@ -246,3 +246,22 @@ def candidate_coverage_by_day(extracted: DataFrame, candidates: DataFrame) -> Da
         )
         .withColumn("share", F.col("n_covered") / F.col("n_calls"))
     )
+
+
+def topic_depth_profile(mentions: DataFrame) -> DataFrame:
+    """Named mentions per language by path depth (levels split on '|'), with their share.
+
+    Depth 4 stands for four or more levels. Watches how well the model keeps
+    to three-level paths.
+    """
+    from pyspark.sql.window import Window
+
+    from calltopics.functions.topics import topic_parts
+
+    depth = F.least(F.size(topic_parts(F.col("topic"))), F.lit(4)).cast("int")
+    counts = (
+        mentions.where(F.col("topic").isNotNull())
+        .groupBy("language", depth.alias("depth"))
+        .agg(F.count(F.lit(1)).alias("n_mentions"))
+    )
+    return counts.withColumn("share", F.col("n_mentions") / F.sum("n_mentions").over(Window.partitionBy("language")))

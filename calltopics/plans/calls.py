@@ -108,3 +108,7 @@ def turn_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmasked_pii_in_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.unmasked_pii_in_transcripts(read_call_text(spark, source_dir))
+
+
+def language_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.language_variants(read_call_meta(spark, source_dir))

@@ -150,3 +150,8 @@ SELECT contact_id, data_date, masked_at, has_email, has_phone FROM (
   FROM call_text WHERE transcript IS NOT NULL) x
 WHERE has_email OR has_phone
 """
+
+LANGUAGE_VARIANTS_SQL = """
+SELECT language, lower(trim(language, ' ')) AS normal_form, count(*) AS n_rows, count(DISTINCT contact_id) AS n_calls
+FROM call_meta GROUP BY language
+"""

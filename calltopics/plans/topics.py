@@ -132,3 +132,8 @@ def candidate_coverage_by_day(spark: SparkSession, source_dir: str) -> DataFrame
 
     config = config_for(spark, source_dir)
     return reports.candidate_coverage_by_day(extracted(spark, source_dir, config), candidates(spark, source_dir, config))
+
+
+def topic_depth_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mentions by path depth per language, over the prepared calls' extraction."""
+    return reports.topic_depth_profile(mentions(spark, source_dir))

@@ -193,3 +193,9 @@ k AS (SELECT m.data_date, count(DISTINCT m.contact_id) AS n_covered
 SELECT c.data_date, c.n_calls, coalesce(k.n_covered, 0) AS n_covered, coalesce(k.n_covered, 0) / c.n_calls AS share
 FROM c LEFT JOIN k ON c.data_date = k.data_date
 """
+
+TOPIC_DEPTH_PROFILE_SQL = f"""
+WITH c AS (SELECT language, CAST(least(len(string_split(topic, '|')), 4) AS INT) AS depth, count(*) AS n_mentions
+           FROM ({MENTIONS_SQL}) m WHERE topic IS NOT NULL GROUP BY 1, 2)
+SELECT language, depth, n_mentions, n_mentions / sum(n_mentions) OVER (PARTITION BY language) AS share FROM c
+"""

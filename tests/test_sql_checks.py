@@ -37,6 +37,8 @@ CASES = {
     "upsert_extractions": (streaming_jobs.upsert_extractions, replies_sql.MERGED_EXTRACTION_SQL),
     "reply_latency_profile": (replies.reply_latency_profile, replies_sql.REPLY_LATENCY_PROFILE_SQL),
     "candidate_coverage_by_day": (topics.candidate_coverage_by_day, topics_sql.CANDIDATE_COVERAGE_BY_DAY_SQL),
+    "topic_depth_profile": (topics.topic_depth_profile, topics_sql.TOPIC_DEPTH_PROFILE_SQL),
+    "language_variants": (calls.language_variants, calls_sql.LANGUAGE_VARIANTS_SQL),
     "topic_share_by_language_weekly": (topics.topic_share_by_language_weekly, topics_sql.TOPIC_SHARE_BY_LANGUAGE_WEEKLY_SQL),
     "streaming_daily_volume": (streaming_jobs.streaming_daily_volume, calls_sql.DAILY_VOLUME_SQL),
     "streaming_extraction": (streaming_jobs.streaming_extraction, replies_sql.EXTRACT_TOPICS_ALL_CALLS_SQL),
