@@ -68,9 +68,15 @@ def drop_parse_columns(df: DataFrame) -> DataFrame:
 
 
 def parse_extract_replies(replies: DataFrame) -> DataFrame:
-    """Every distinct logged reply parsed into summary and topics, with a usable flag."""
-    parsed = with_extraction_fields(distinct_attempts(replies))
-    return parsed.select("contact_id", "attempt", "http_status", "usable", "short_summary", "topics")
+    """Every distinct logged reply parsed into summary and topics, with a usable flag.
+
+    Bodies are parsed before logged copies are removed, so the deduplication
+    shuffles the parsed fields rather than raw bodies.
+    """
+    parsed = with_extraction_fields(replies).select(
+        "contact_id", "attempt", "http_status", "usable", "short_summary", "topics"
+    )
+    return distinct_attempts(parsed)
 
 
 def usable_mentions(replies: DataFrame) -> DataFrame:
