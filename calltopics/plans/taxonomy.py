@@ -50,14 +50,45 @@ last_counts: dict[str, int] = {}
 
 @dataclass(frozen=True)
 class Stages:
-    """Locations of one run's stored stages and exports."""
+    """Locations of one run's stored stages and exports, below one root folder."""
 
     root: str
 
-    def __getattr__(self, name: str) -> str:
-        if name in {"extraction", "extract_log", "candidates", "groups", "consolidated", "finalized", "tags", "report"}:
-            return f"{self.root}/{name}"
-        raise AttributeError(name)
+    def _at(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    @property
+    def extraction(self) -> str:
+        return self._at("extraction")
+
+    @property
+    def call_keys(self) -> str:
+        """(data_date, contact_id) of every prepared call, stored with the extraction."""
+        return self._at("extraction_keys")
+
+    @property
+    def candidates(self) -> str:
+        return self._at("candidates")
+
+    @property
+    def groups(self) -> str:
+        return self._at("groups")
+
+    @property
+    def consolidated(self) -> str:
+        return self._at("consolidated")
+
+    @property
+    def finalized(self) -> str:
+        return self._at("finalized")
+
+    @property
+    def tags(self) -> str:
+        return self._at("tags")
+
+    @property
+    def report(self) -> str:
+        return self._at("report")
 
 
 def default_stages(spark: SparkSession, source_dir: str, config: TaxonomyConfig, job: str) -> Stages:
@@ -263,12 +294,10 @@ def stage_counts(
     config = config or config_for(spark, source_dir)
     stages = stages or Stages(fresh_dir(spark, "counts"))
     final = build_taxonomy(spark, source_dir, group_client, label_client, config, stages)
-    calls = call_ops.prepare_calls(read_call_meta(spark, source_dir), read_call_text(spark, source_dir), config)
-    sampled = call_ops.sample_calls(calls, config.sample_size, config.sample_method, config.sample_seed)
     extraction = read_stage(spark, stages.extraction)
     parts = [
-        ("calls", calls),
-        ("sampled", sampled),
+        ("calls", read_stage(spark, stages.call_keys)),
+        ("sampled", extraction),
         ("extracted", extraction.where("succeeded")),
         ("mentions", explode_topics(extraction).where(F.col("topic").isNotNull())),
         ("candidates", read_stage(spark, stages.candidates)),
