@@ -44,9 +44,6 @@ log = logging.getLogger(__name__)
 
 ClientFactory = Callable[[], ModelClient]
 
-# Row counts of the most recent model-stage writes, for the run's report.
-last_counts: dict[str, int] = {}
-
 
 @dataclass(frozen=True)
 class Stages:
@@ -152,10 +149,10 @@ def generate_topics(
 # Stages 3 to 5 -------------------------------------------------------------
 
 
-def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> DataFrame:
-    """Stores model replies; fails afterwards if any request got no usable reply.
+def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> tuple[DataFrame, int]:
+    """Stores model replies, then fails if any request got no usable reply and ``on_error`` is 'raise'.
 
-    Returns the stored copy; its row count is in ``last_counts[name]``.
+    Returns the stored copy and its row count, taken during the write.
     """
     obs = Observation(name)
     counted = df.observe(
@@ -164,10 +161,9 @@ def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> DataFr
     write_stage(counted, path)
     metrics = obs.get
     log.info("%s: %s of %s requests succeeded", name, metrics["rows"] - metrics["failed"], metrics["rows"])
-    last_counts[name] = int(metrics["rows"])
     if metrics["failed"] and on_error == "raise":
         raise RuntimeError(f"{name}: {metrics['failed']} requests got no usable reply; stored at {path}")
-    return read_stage(df.sparkSession, path)
+    return read_stage(df.sparkSession, path), int(metrics["rows"])
 
 
 def consolidate_stage(
@@ -184,20 +180,17 @@ def consolidate_stage(
         stages.candidates,
     )
     if stage_exists(spark, stages.groups):
-        groups = read_stage(spark, stages.groups)
+        groups, n_groups = read_stage(spark, stages.groups), "reused"
     else:
-        groups = _store_checked(
+        groups, n_groups = _store_checked(
             cons.group_topics(candidates, group_client, config), stages.groups, "grouping", config.group_policy.on_error
         )
     clusters = cons.rollup_clusters(groups.where(F.col("status_code").isNotNull()), candidates, config.chunk_size)
     labelled = cons.label_clusters(clusters, label_client, config)
-    stored = _store_checked(
+    stored, n_clusters = _store_checked(
         labelled.drop("chunk", "error", "n_attempts"), stages.consolidated, "labelling", config.label_policy.on_error
     )
-    log.info(
-        "candidates: %s, categories: %s, clusters: %s",
-        n_candidates, last_counts.get("grouping", "reused"), last_counts.get("labelling"),
-    )
+    log.info("candidates: %s, categories: %s, clusters: %s", n_candidates, n_groups, n_clusters)
     return stored
 
 

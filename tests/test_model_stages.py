@@ -93,6 +93,8 @@ def test_failed_grouping_fails_the_stage(spark, tmp_path):
     groups = group_topics(cands, failing, TaxonomyConfig(request_parallelism=1), sleep=lambda s: None)
     with pytest.raises(RuntimeError):
         _store_checked(groups, str(tmp_path / "groups"), "grouping", "raise")
+    kept, rows = _store_checked(groups, str(tmp_path / "kept"), "grouping", "keep")
+    assert rows == 1 and kept.count() == 1
     assert spark.read.parquet(str(tmp_path / "groups")).where(F.col("status_code").isNull()).count() == 1
 
 
