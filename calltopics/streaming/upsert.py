@@ -29,18 +29,22 @@ def row_key():
 def merge_batch(spark: SparkSession, prepared: DataFrame, extract, stage_path: str) -> int:
     """Extracts and appends the prepared calls whose key the stage lacks.
 
+    The stage is stored partitioned by call day. Only the days present in the
+    batch (one entry per day, so a short list) are read back for the
+    anti-join, so its cost follows the batch, not the whole history.
     ``extract(calls)`` returns extraction rows for ``calls``. Returns the
     number of rows appended.
     """
     keyed = prepared.withColumn("row_key", row_key()).dropDuplicates(["row_key"])
     if stage_exists(spark, stage_path):
-        stored = spark.read.parquet(stage_path).select("row_key")
-        keyed = keyed.join(stored, "row_key", "left_anti")
+        days = [r["data_date"] for r in keyed.select("data_date").distinct().collect()]
+        stored = spark.read.parquet(stage_path).where(F.col("data_date").isin(days)).select("data_date", "row_key")
+        keyed = keyed.join(stored, ["data_date", "row_key"], "left_anti")
     new_rows = extract(keyed.drop("row_key")).withColumn("row_key", row_key())
     obs = Observation("merged")
     counted = new_rows.select(*EXTRACTION_COLUMNS, "row_key").observe(obs, F.count(F.lit(1)).alias("rows"))
     # One append per batch; the write commits whole or not at all.
-    counted.write.mode("append").parquet(stage_path)
+    counted.write.mode("append").partitionBy("data_date").parquet(stage_path)
     return int(obs.get["rows"])
 
 
