@@ -26,32 +26,35 @@ def first_rows(df: DataFrame, order_cols: Sequence[str], n: int, keys: DataFrame
     """The first ``n`` rows of ``df`` in ascending ``order_cols`` order.
 
     Only the narrow sort key goes through the top-n: each task keeps at most
-    ``n`` keys. The wide rows are then selected by a filter on the cut key,
-    which reaches the scans. ``keys``, if given, is a stored copy of the key
-    columns of ``df`` (one row per row of ``df``); the cut is then found
-    without reading ``df`` again. Rows tied with the last kept key are cut to
-    the exact count, so the result always holds ``min(n, rows)`` rows; when
-    no tie group is cut, the result is a single filter over ``df``. Sort keys
-    must not be NULL.
+    ``n + 1`` keys, and one aggregate row holding them (so bounded by ``n``)
+    yields the cut. The wide rows are then selected by a filter on the cut
+    key, which reaches the scans. ``keys``, if given, is a stored copy of the
+    key columns of ``df`` (one row per row of ``df``), so the cut is found
+    without reading ``df`` again. With at most ``n`` rows the input is
+    returned whole; when the cut falls between two different keys it is a
+    single filter; only a tie group straddling the cut is cut to the exact
+    count, so the result always holds ``min(n, rows)`` rows. Sort keys must
+    not be NULL.
     """
     key = _key_struct(order_cols)
     source = keys if keys is not None else df
+    top = source.select(key.alias("k")).orderBy("k").limit(n + 1)
+    ks = F.array_sort(F.collect_list("k"))
     cut = (
-        source.select(key.alias("k"))
-        .orderBy("k")
-        .limit(n)
-        .groupBy("k")
-        .count()
-        .orderBy(F.col("k").desc())
-        .limit(1)
-        .collect()
+        top.agg(ks.alias("ks"))
+        .select(
+            F.size("ks").alias("rows"),
+            F.get("ks", n - 1).alias("last"),
+            F.get("ks", n).alias("next"),
+            F.size(F.filter(F.slice("ks", 1, n), lambda x: x == F.get("ks", n - 1))).alias("at_last"),
+        )
+        .first()
     )
-    if not cut:
-        return df.limit(0)
-    last, at_last = cut[0]["k"], cut[0]["count"]
+    if cut is None or cut["rows"] <= n:
+        return df
+    last, at_last = cut["last"], cut["at_last"]
     last_key = F.struct(*[F.lit(last[c]).cast(df.schema[c].dataType) for c in order_cols])
-    tied_total = source.where(key == last_key).count()
-    if tied_total == at_last:
+    if cut["next"] != last:
         return df.where(key <= last_key)
     before = df.where(key < last_key)
     tied = df.where(key == last_key).limit(int(at_last))
