@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from calltopics.functions.dates import month_key
 from calltopics.operators.replies import EXTRACTION_COLUMNS
 from calltopics.sources.stages import stage_exists
 
@@ -29,22 +30,28 @@ def row_key():
 def merge_batch(spark: SparkSession, prepared: DataFrame, extract, stage_path: str) -> int:
     """Extracts and appends the prepared calls whose key the stage lacks.
 
-    The stage is stored partitioned by call day. Only the days present in the
-    batch (one entry per day, so a short list) are read back for the
-    anti-join, so its cost follows the batch, not the whole history.
+    The stage is stored partitioned by call month (yyyyMM). Only the months
+    present in the batch (a short list) are read back for the anti-join, so
+    its cost follows the batch, not the whole history.
     ``extract(calls)`` returns extraction rows for ``calls``. Returns the
     number of rows appended.
     """
-    keyed = prepared.withColumn("row_key", row_key()).dropDuplicates(["row_key"])
+    keyed = (
+        prepared.withColumn("row_key", row_key())
+        .dropDuplicates(["row_key"])
+        .withColumn("data_month", month_key(F.col("data_date")))
+    )
     if stage_exists(spark, stage_path):
-        days = [r["data_date"] for r in keyed.select("data_date").distinct().collect()]
-        stored = spark.read.parquet(stage_path).where(F.col("data_date").isin(days)).select("data_date", "row_key")
-        keyed = keyed.join(stored, ["data_date", "row_key"], "left_anti")
-    new_rows = extract(keyed.drop("row_key")).withColumn("row_key", row_key())
+        months = [r["data_month"] for r in keyed.select("data_month").distinct().collect()]
+        stored = spark.read.parquet(stage_path).where(F.col("data_month").isin(months))
+        keyed = keyed.join(stored.select("data_month", "row_key"), ["data_month", "row_key"], "left_anti")
+    new_rows = extract(keyed.drop("row_key", "data_month")).withColumn("row_key", row_key())
     obs = Observation("merged")
-    counted = new_rows.select(*EXTRACTION_COLUMNS, "row_key").observe(obs, F.count(F.lit(1)).alias("rows"))
+    counted = new_rows.select(
+        *EXTRACTION_COLUMNS, "row_key", month_key(F.col("data_date")).alias("data_month")
+    ).observe(obs, F.count(F.lit(1)).alias("rows"))
     # One append per batch; the write commits whole or not at all.
-    counted.write.mode("append").partitionBy("data_date").parquet(stage_path)
+    counted.write.mode("append").partitionBy("data_month").parquet(stage_path)
     return int(obs.get["rows"])
 
 
