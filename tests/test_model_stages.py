@@ -110,3 +110,18 @@ def test_requests_carry_language_vocabulary_and_examples(spark):
     assert "Malay" in system and "- Claim\n- Premium" in system and "Claim | Documentation Requirement" in system
     assert request["messages"][1]["content"] == "CUSTOMER: hai"
     assert (request["temperature"], request["seed"], request["max_tokens"]) == (0.0, 42, 1000)
+
+
+def test_generate_topics_with_a_client_stores_replies_and_log(spark, sf001, tmp_path):
+    from calltopics.plans.inputs import config_for
+    from calltopics.plans.taxonomy import generate_topics
+    from calltopics.sources.stages import stage_exists
+
+    config = TaxonomyConfig(sample_size=25, request_parallelism=3).with_level1(config_for(spark, sf001).level1)
+    path = str(tmp_path / "extraction")
+    stage = generate_topics(spark, sf001, config, path, extract_client=extractor)
+    rows = stage.collect()
+    assert len(rows) == 25 and all(r["succeeded"] for r in rows)
+    for suffix in ("", "_replies", "_log", "_keys"):
+        assert stage_exists(spark, path + suffix)
+    assert spark.read.parquet(path + "_log").count() == stage.select("contact_id", "transcript").distinct().count()
