@@ -28,10 +28,10 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; name a folder every executor can reach"
         )
-    value = tempfile.mkdtemp(prefix="calltopics-")
-    spark.conf.set(CHECKPOINT_KEY, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    # The setting itself cannot change in a running session; the context's
+    # checkpoint folder can, and it is read back above on later calls.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="calltopics-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, *parts: str) -> str:
