@@ -125,3 +125,23 @@ def test_generate_topics_with_a_client_stores_replies_and_log(spark, sf001, tmp_
     for suffix in ("", "_replies", "_log", "_keys"):
         assert stage_exists(spark, path + suffix)
     assert spark.read.parquet(path + "_log").count() == stage.select("contact_id", "transcript").distinct().count()
+
+
+def test_every_prepared_call_gets_a_request_that_parses_back(spark, sf001):
+    from calltopics.plans import calls, replies
+    from calltopics.sources.tables import load_level1
+
+    level1 = load_level1(spark, sf001)
+    requests = replies.build_extract_requests(spark, sf001).collect()
+    prepared = calls.prepare_calls(spark, sf001).collect()
+    assert len(requests) == len(prepared)
+    languages = {r["contact_id"]: r["language"] for r in prepared}
+    for r in requests:
+        request = json.loads(r["request_json"])
+        system, user = request["messages"][0]["content"], request["messages"][1]["content"]
+        assert [m["role"] for m in request["messages"]] == ["system", "user"]
+        assert system == r["system_prompt"] and user == r["user_content"]
+        assert languages[r["contact_id"]] in system and all(name in system for name in level1)
+        assert "short_summary" in system and "topics_generated" in system
+        assert (request["temperature"], request["seed"], request["max_tokens"]) == (0.0, 42, 1000)
+    assert sorted(r["user_content"] for r in requests) == sorted(r["transcript"] for r in prepared)
