@@ -139,9 +139,16 @@ def generate_topics(
         replies = read_extract_replies(spark, source_dir).join(ids, "contact_id", "left_semi")
         stage = extract_from_log(sampled, replies)
     else:
-        stage, attempts = extract_topics(
-            sampled, extract_client, config, store=lambda sent: store(sent, f"{path}_replies")
-        )
+        replies_path = f"{path}_replies"
+
+        def keep_replies(sent: DataFrame) -> DataFrame:
+            # Replies stored whole by an earlier, interrupted run are reused, not requested again.
+            if stage_exists(spark, replies_path):
+                log.info("model replies reused from %s", replies_path)
+                return read_stage(spark, replies_path)
+            return store(sent, replies_path)
+
+        stage, attempts = extract_topics(sampled, extract_client, config, store=keep_replies)
         write_stage(attempts, f"{path}_log")
     return store_counted(stage, path, "extraction")
 

@@ -145,3 +145,15 @@ def test_every_prepared_call_gets_a_request_that_parses_back(spark, sf001):
         assert "short_summary" in system and "topics_generated" in system
         assert (request["temperature"], request["seed"], request["max_tokens"]) == (0.0, 42, 1000)
     assert sorted(r["user_content"] for r in requests) == sorted(r["transcript"] for r in prepared)
+
+
+def test_restart_reuses_stored_replies(spark, sf001, tmp_path):
+    from calltopics.plans.inputs import config_for
+    from calltopics.plans.taxonomy import generate_topics
+
+    config = TaxonomyConfig(sample_size=10, request_parallelism=2).with_level1(config_for(spark, sf001).level1)
+    path = str(tmp_path / "extraction")
+    first = sorted(map(repr, generate_topics(spark, sf001, config, path, extract_client=extractor).collect()))
+    # A client that fails every request: a restart must not need it.
+    second = sorted(map(repr, generate_topics(spark, sf001, config, path, extract_client=failing).collect()))
+    assert first == second
