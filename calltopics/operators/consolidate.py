@@ -90,11 +90,13 @@ def group_topics(
     sleep=None,
     order_col: str = "topic",
     shift: int = 0,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Clusters of like candidates, one model request per category chunk.
 
     Columns: language, level1, chunk, clusters (id lists as replied),
     status_code ('200' on success, else NULL), error, n_attempts.
+    ``store``, if given, stores the raw replies before they are parsed.
     """
     settings = config.group_model
     lists = pack_topic_lists(candidates, config.chunk_size, order_col, shift)
@@ -113,6 +115,8 @@ def group_topics(
         config.request_parallelism, required_keys=("index_consolidated",),
         per_partition=config.requests_per_partition, **kwargs,
     )
+    if store is not None:
+        sent = store(sent)
     content = parse_content(reply_content(envelope(F.col("last_body"))), GROUP_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content))
     return parsed.select(
@@ -155,8 +159,13 @@ def label_clusters(
     client_factory: Callable[[], ModelClient],
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """One topic path and description per cluster, in the cluster's language."""
+    """One topic path and description per cluster, in the cluster's language.
+
+    ``store``, if given, stores the raw replies before they are parsed, so a
+    restart can reuse them instead of asking again.
+    """
     settings = config.label_model
     system = F.replace(F.lit(config.label_template or LABEL_TEMPLATE), F.lit(LANGUAGE_TOKEN), F.col("language"))
     keys = ["language", "source_level1", "chunk", "member_ids"]
@@ -172,6 +181,8 @@ def label_clusters(
         requests, keys, client_factory, config.label_policy, config.request_parallelism,
         required_keys=("topic_consolidated",), per_partition=config.requests_per_partition, **kwargs,
     )
+    if store is not None:
+        sent = store(sent)
     content = parse_content(reply_content(envelope(F.col("last_body"))), LABEL_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content)).select(
         *keys,

@@ -71,6 +71,16 @@ class Stages:
     def groups(self) -> str:
         return self._at("groups")
 
+    @property
+    def group_replies(self) -> str:
+        """Raw grouping replies, stored before they are parsed."""
+        return self._at("group_replies")
+
+    @property
+    def label_replies(self) -> str:
+        """Raw labelling replies, stored before they are parsed."""
+        return self._at("label_replies")
+
     @property
     def consolidated(self) -> str:
         return self._at("consolidated")
@@ -93,6 +103,23 @@ def default_stages(spark: SparkSession, source_dir: str, config: TaxonomyConfig,
     return Stages(run_dir(spark, "taxonomy", job, source_key(source_dir), config.fingerprint()))
 
 
+def reuse_or_store(spark: SparkSession, path: str, unless: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A store for raw model replies that reuses replies an earlier run stored whole.
+
+    Replies are not reused when ``unless`` names a stored result, which marks
+    a run whose replies failed; the requests are then sent again.
+    """
+
+    def keep(sent: DataFrame) -> DataFrame:
+        failed_before = unless is not None and stage_exists(spark, unless)
+        if stage_exists(spark, path) and not failed_before:
+            log.info("model replies reused from %s", path)
+            return read_stage(spark, path)
+        return store(sent, path)
+
+    return keep
+
+
 # Stage 1 and 2 -------------------------------------------------------------
 
 
@@ -139,16 +166,9 @@ def generate_topics(
         replies = read_extract_replies(spark, source_dir).join(ids, "contact_id", "left_semi")
         stage = extract_from_log(sampled, replies)
     else:
-        replies_path = f"{path}_replies"
-
-        def keep_replies(sent: DataFrame) -> DataFrame:
-            # Replies stored whole by an earlier, interrupted run are reused, not requested again.
-            if stage_exists(spark, replies_path):
-                log.info("model replies reused from %s", replies_path)
-                return read_stage(spark, replies_path)
-            return store(sent, replies_path)
-
-        stage, attempts = extract_topics(sampled, extract_client, config, store=keep_replies)
+        stage, attempts = extract_topics(
+            sampled, extract_client, config, store=reuse_or_store(spark, f"{path}_replies")
+        )
         write_stage(attempts, f"{path}_log")
     return store_counted(stage, path, "extraction")
 
@@ -157,20 +177,22 @@ def generate_topics(
 
 
 def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> tuple[DataFrame, int]:
-    """Stores model replies, then fails if any request got no usable reply and ``on_error`` is 'raise'.
+    """Stores a model stage derived from stored replies, failing if a request got no usable reply.
 
-    Returns the stored copy and its row count, taken during the write.
+    Failures are counted before the write (``df`` reads stored replies, so
+    this sends nothing). With ``on_error='raise'`` a failing stage is written
+    to ``path + '_failed'`` for inspection, never to ``path``, so a restart
+    does not take it for a finished stage. Returns the stored copy and its
+    row count.
     """
-    obs = Observation(name)
-    counted = df.observe(
-        obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status_code").isNull()).alias("failed")
-    )
-    write_stage(counted, path)
-    metrics = obs.get
-    log.info("%s: %s of %s requests succeeded", name, metrics["rows"] - metrics["failed"], metrics["rows"])
-    if metrics["failed"] and on_error == "raise":
-        raise RuntimeError(f"{name}: {metrics['failed']} requests got no usable reply; stored at {path}")
-    return read_stage(df.sparkSession, path), int(metrics["rows"])
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status_code").isNull()).alias("failed")).first()
+    rows, failed = int(counts["rows"]), int(counts["failed"])
+    log.info("%s: %s of %s requests succeeded", name, rows - failed, rows)
+    if failed and on_error == "raise":
+        write_stage(df, f"{path}_failed")
+        raise RuntimeError(f"{name}: {failed} requests got no usable reply; stored at {path}_failed")
+    write_stage(df, path)
+    return read_stage(df.sparkSession, path), rows
 
 
 def consolidate_stage(
@@ -189,11 +211,16 @@ def consolidate_stage(
     if stage_exists(spark, stages.groups):
         groups, n_groups = read_stage(spark, stages.groups), "reused"
     else:
+        replies = reuse_or_store(spark, stages.group_replies, unless=f"{stages.groups}_failed")
         groups, n_groups = _store_checked(
-            cons.group_topics(candidates, group_client, config), stages.groups, "grouping", config.group_policy.on_error
+            cons.group_topics(candidates, group_client, config, store=replies),
+            stages.groups,
+            "grouping",
+            config.group_policy.on_error,
         )
     clusters = cons.rollup_clusters(groups.where(F.col("status_code").isNotNull()), candidates, config.chunk_size)
-    labelled = cons.label_clusters(clusters, label_client, config)
+    replies = reuse_or_store(spark, stages.label_replies, unless=f"{stages.consolidated}_failed")
+    labelled = cons.label_clusters(clusters, label_client, config, store=replies)
     stored, n_clusters = _store_checked(
         labelled.drop("chunk", "error", "n_attempts"), stages.consolidated, "labelling", config.label_policy.on_error
     )
