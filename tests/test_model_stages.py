@@ -164,3 +164,17 @@ def test_restart_reuses_stored_replies(spark, sf001, tmp_path):
     # A client that fails every request: a restart must not need it.
     second = sorted(map(repr, generate_topics(spark, sf001, config, path, extract_client=failing).collect()))
     assert first == second
+
+
+def test_replies_are_reused_unless_the_run_failed(spark, tmp_path):
+    from calltopics.plans.taxonomy import reuse_or_store
+    from calltopics.sources.stages import write_stage
+
+    path, failed = str(tmp_path / "replies"), str(tmp_path / "stage_failed")
+    first = reuse_or_store(spark, path, unless=failed)(spark.range(3))
+    assert first.count() == 3
+    # Stored replies are reused: the new frame is not even read.
+    assert reuse_or_store(spark, path, unless=failed)(spark.range(7)).count() == 3
+    write_stage(spark.range(1), failed)
+    # After a failed run the replies are stored afresh.
+    assert reuse_or_store(spark, path, unless=failed)(spark.range(7)).count() == 7
