@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-import sys
-import types
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from calltopics.llm.worker import kept_in_worker
+
 # Tokenizers with these rules drop white space and never join words across it,
 # so the ids of a text are those of its words, one after the other.
 _WORDWISE_NORMALIZERS = [
@@ -85,12 +85,5 @@ class TextEncoder:
 
 
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this Python process, shared by the tasks that run in it.
-
-    Functions reach the workers by value, so their module's variables start
-    anew in each task; a module object of its own outlives them.
-    """
-    kept = sys.modules.setdefault("_text_encoders", types.ModuleType("_text_encoders")).__dict__
-    if path not in kept:
-        kept[path] = TextEncoder(path)
-    return kept[path]
+    """The encoder of this Python process, shared by the tasks that run in it."""
+    return kept_in_worker(("text_encoder", path), lambda: TextEncoder(path))
