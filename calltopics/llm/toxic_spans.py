@@ -175,15 +175,14 @@ class _Evidence(dict):
         return value
 
 
-def sample_labelled(docs: DataFrame, most: int = 6_000, text_col: str = "text", label_col: str = "toxic") -> tuple[list, list]:
-    """At most ``most`` labelled texts, chosen by a hash of the text."""
-    rows = docs.where(F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    keyed = rows.select(F.xxhash64("text").alias("key"), "text", "toxic")
-    total = keyed.count()
-    # A cut on the hash keeps the texts out of a sort; the limit makes it exact.
-    part = min(1.0, 1.2 * most / max(1, total))
-    found = keyed.where(F.pmod("key", F.lit(1_000_000)) < int(part * 1_000_000) + 1).limit(most).collect()
-    found.sort(key=lambda r: (r["key"], r["toxic"]))
+def sample_labelled(
+    docs: DataFrame, labels: DataFrame, most: int = 6_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> tuple[list, list]:
+    """Texts and labels of at most ``most`` labelled documents, chosen by a hash of the id."""
+    known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+    chosen = known.distinct().orderBy(F.xxhash64("id"), "id", "toxic").limit(most)
+    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("id")).select("id", F.col(text_col).alias("text"), "toxic")
+    found = sorted(rows.collect(), key=lambda r: (r["id"], r["toxic"], r["text"] or ""))
     return [r["text"] for r in found], [r["toxic"] for r in found]
 
 
