@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from calltopics.llm.selection import texts_of
 from calltopics.llm.storage import stored
 from calltopics.llm.words import sequence_hashes, word_hashes
 from calltopics.shipping import ship_package
@@ -199,8 +200,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             words = [word_hashes(t.as_py()).astype(np.uint32).tobytes() for t in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id"), pa.array(words, pa.binary())], names=["id", "words"])
 
-    needed = chained.select(F.explode(F.array("doc", "first_doc")).alias("doc_id")).distinct()
-    words = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(hashed, f"id {id_type}, words binary"), "words")
+    needed = chained.select(F.explode(F.array("doc", "first_doc")).alias("doc_id"))
+    words = stored(texts_of(texts, needed).mapInArrow(hashed, f"id {id_type}, words binary"), "words")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

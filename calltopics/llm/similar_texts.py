@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from calltopics.llm.components import connected_components
+from calltopics.llm.selection import texts_of
 from calltopics.llm.storage import stored
 from calltopics.llm.words import shingle_set
 from calltopics.shipping import ship_package
@@ -64,14 +65,14 @@ def _shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each text the size and digest of its shingle set, and its prefix."""
+    """For each text the size, digest and cell counts of its shingle set, and its prefix."""
     spark: SparkSession = texts.sparkSession
     frequency = spark.sparkContext.broadcast(_shingle_frequencies(texts, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, cells = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
                 n = len(shingles)
@@ -79,18 +80,22 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 order = np.lexsort((shingles, often[_slots(shingles)]))
                 prefixes.append(shingles[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64) if n else [])
+                cells.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=_CELLS).astype(np.int32))
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int64())),
+                    pa.array(cells, pa.list_(pa.int32())),
                 ],
-                names=["doc_id", "n_shingles", "digest", "prefix"],
+                names=["doc_id", "n_shingles", "digest", "prefix", "cells"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"doc_id {id_type}, n_shingles bigint, digest binary, prefix array<bigint>")
+    return texts.mapInArrow(
+        describe, f"doc_id {id_type}, n_shingles bigint, digest binary, prefix array<bigint>, cells array<int>"
+    )
 
 
 def _may_overlap(percent: int, n: Column, at: Column, other_n: Column, other_at: Column) -> Column:
@@ -106,57 +111,40 @@ def _may_overlap(percent: int, n: Column, at: Column, other_n: Column, other_at:
     )
 
 
-def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The whole shingle sets of the given texts, with their counts by cell."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-            cells = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=_CELLS) for s in found]
-            yield pa.record_batch(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in found], pa.int64()),
-                    pa.array(cells, pa.list_(pa.int64())),
-                    pa.array([s.tobytes() for s in found], pa.binary()),
-                ],
-                names=["doc_id", "n", "cells", "shingles"],
-            )
-
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    wanted = texts.join(ids, "doc_id", "left_semi")
-    return wanted.mapInArrow(build, f"doc_id {id_type}, n bigint, cells array<bigint>, shingles binary")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs that really overlap enough; each pair is compared once."""
 
-    def side(name: str, *cols: str) -> DataFrame:
-        return sets.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in cols])
+    def side(table: DataFrame, name: str, *cols: str) -> DataFrame:
+        return table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in cols])
 
     # Suffix filter: in each cell of the hash range the sets share at most the
-    # smaller count. It reads counts only, before whole sets are fetched.
-    shared = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"), lambda s, x: s + x)
+    # smaller count. It reads counts only, before any text is fetched.
+    shared = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    cells = ("n_shingles", "cells")
     close = (
-        pairs.join(side("a", "n", "cells"), "a")
-        .join(side("b", "n", "cells"), "b")
-        .where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
+        pairs.join(side(rows, "a", *cells), "a")
+        .join(side(rows, "b", *cells), "b")
+        .where((100 + percent) * shared >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
         .select("a", "b")
         .distinct()
     )
+    close = stored(close, "close-pairs")
+    found = stored(texts_of(texts, close.select(F.explode(F.array("a", "b")).alias("doc_id"))), "close-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            keep, last, x = [], None, None
+            for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
+                if a != last:
+                    last, x = a, shingle_set(a, words)
+                y = shingle_set(b, words)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    id_type = sets.schema["doc_id"].dataType.simpleString()
-    full = close.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-    return full.select("a", "b", "shingles_a", "shingles_b").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    full = close.join(side(found, "b", "text"), "b").join(side(found, "a", "text"), "a")
+    return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,20 +161,22 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
       an id are one node of the link graph.
     * Other columns of ``docs`` are ignored.
 
-    First every text is compared with the first text of each shared prefix
-    shingle, which joins large groups at the cost of one comparison a text.
+    First every text is compared with the first text that shares a shingle of
+    its prefix, which joins large groups at the cost of one comparison a text.
     Then all remaining pairs between different groups are compared, so no link
     is lost and no group is expanded into all its pairs.
     """
     ship_package()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     rows = stored(_prefixes(texts, words, percent), "shingles")
-    classes = (
-        rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"))
+    known = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "equal-sets")
+    # Copies leave here. An id that also stands for a text of its own stays.
+    copies = known.select("doc_id", "digest").join(classes, "digest").where("doc_id != first_id").select("doc_id").distinct()
+    copies = stored(copies.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti"), "copies")
+    entries = known.join(copies, "doc_id", "left_anti").select(
+        F.col("doc_id").alias("first_id"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle")
     )
-    entries = classes.select("first_id", "n", F.posexplode("prefix").alias("at", "shingle"))
     in_order = Window.partitionBy("shingle").orderBy("first_id")
     first = F.first(F.struct("first_id", "n", "at")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     shared = stored(
@@ -195,11 +185,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .drop("next_id"),
         "shared-shingles",
     )
-    sets = stored(_sets(texts, shared.select(F.col("first_id").alias("doc_id")).distinct(), words), "shingle-sets")
 
     near_head = _may_overlap(percent, F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"))
     heads = shared.where(F.col("head.first_id") != F.col("first_id")).where(near_head)
-    links = stored(_verified(heads.select(F.col("head.first_id").alias("a"), F.col("first_id").alias("b")).distinct(), sets, percent), "links")
+    heads = heads.select(F.col("head.first_id").alias("a"), F.col("first_id").alias("b")).distinct()
+    links = stored(_verified(heads, rows, texts, words, percent), "links")
 
     groups = stored(connected_components(links, "a", "b"), "groups")
     rest = shared.drop("head").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
@@ -221,7 +211,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .select(F.least("x.first_id", "y.first_id").alias("a"), F.greatest("x.first_id", "y.first_id").alias("b"))
         .distinct()
     )
-    links = links.union(_verified(across, sets, percent))
+    links = links.union(_verified(across, rows, texts, words, percent))
 
     found = connected_components(links, "a", "b").withColumnRenamed("node", "first_id")
     labelled = classes.select("digest", "first_id").join(found, "first_id", "left")
