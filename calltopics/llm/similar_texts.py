@@ -187,9 +187,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
     near_head = _may_overlap(percent, F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"))
-    heads = shared.where(F.col("head.first_id") != F.col("first_id")).where(near_head)
-    heads = heads.select(F.col("head.first_id").alias("a"), F.col("first_id").alias("b")).distinct()
-    links = stored(_verified(heads, rows, texts, words, percent), "links")
+    heads = (
+        shared.where(F.col("head.first_id") != F.col("first_id"))
+        .where(near_head)
+        .groupBy(F.col("first_id").alias("b"))
+        .agg(F.min("head.first_id").alias("a"))
+    )
+    links = stored(_verified(heads.select("a", "b"), rows, texts, words, percent), "links")
 
     groups = stored(connected_components(links, "a", "b"), "groups")
     rest = shared.drop("head").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
