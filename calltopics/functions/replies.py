@@ -2,8 +2,8 @@
 
 A body is usable when, after code fences are deleted, it is a JSON object
 whose ``choices[0].message.content`` is text that is itself a JSON object.
-Parsing uses ``from_json`` with a corrupt-record field, so a truncated or
-otherwise broken body is rejected as a whole, not read up to the break.
+Text that is truncated, not strict JSON, or followed by anything else is
+rejected as a whole, not read up to the break.
 """
 
 from __future__ import annotations
@@ -30,9 +30,23 @@ def strip_code_fences(body: Column) -> Column:
     return F.replace(F.replace(body, F.lit("```json"), F.lit("")), F.lit("```"), F.lit(""))
 
 
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one whole JSON value; never NULL.
+
+    The variant parser stops after the first value. In brackets, anything
+    behind that value breaks the list.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(text).isNotNull() & listed.isNotNull()
+
+
 def parse_json(text: Column, schema: str) -> Column:
-    """Struct parsed from JSON text; its ``_bad`` field is set when the text is broken."""
-    return F.from_json(text, schema, _OPTIONS)
+    """Struct parsed from JSON text; its ``_bad`` field is set unless the text is one JSON object.
+
+    A field whose value has another type than ``schema`` says is NULL.
+    """
+    is_object = is_json(text) & F.startswith(F.ltrim(text), F.lit("{"))
+    return F.from_json(text, schema, _OPTIONS).withField(BAD, F.when(~is_object, text))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -41,13 +55,16 @@ def is_json_object(parsed: Column) -> Column:
 
 
 def envelope(body: Column) -> Column:
-    """The parsed reply envelope of a raw body."""
-    return parse_json(strip_code_fences(body), ENVELOPE_SCHEMA)
+    """The parsed reply envelope of a raw body, with the first choice's ``content`` if that is text."""
+    text = strip_code_fences(body)
+    content = F.try_variant_get(F.try_parse_json(text), "$.choices[0].message.content", "variant")
+    is_text = F.schema_of_variant(content) == "STRING"
+    return parse_json(text, ENVELOPE_SCHEMA).withField("content", F.when(is_text, F.try_variant_get(content, "$", "string")))
 
 
 def reply_content(env: Column) -> Column:
     """Message content of the first choice; NULL when the envelope is broken."""
-    return F.when(is_json_object(env), F.get(env["choices"], 0)["message"]["content"])
+    return F.when(is_json_object(env), env["content"])
 
 
 def parse_content(content: Column, schema: str) -> Column:

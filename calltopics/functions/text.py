@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # An e-mail address: non-space text, '@', then non-space text holding a dot.
 EMAIL_PATTERN = r"(?U)\S@\S*\."
 # A phone number: an optional '+', then at least eight digits, single spaces
-# allowed between the digits.
-PHONE_PATTERN = r"\+?[0-9](?: ?[0-9]){7,}"
+# allowed between the digits. Eight are enough to know; matching all of a very
+# long run would exhaust the pattern engine's stack.
+PHONE_PATTERN = r"\+?[0-9](?: ?[0-9]){7}"
 
 
 def has_email(text: Column) -> Column:

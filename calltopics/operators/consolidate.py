@@ -256,7 +256,6 @@ def recluster_until_stable(
     label_client: Callable[[], ModelClient],
     config: TaxonomyConfig,
     store: Callable[[DataFrame, str], DataFrame],
-    max_rounds: int = 50,
 ) -> DataFrame:
     """Chunked grouping repeated on cluster labels until no more clusters merge.
 
@@ -283,16 +282,19 @@ def recluster_until_stable(
     clusters = None
     rounds = 0
     quiet_rounds = 0
-    while rounds < max_rounds:
+    while True:  # every round but the last ones merges clusters, so it ends
         rounds += 1
         first = clusters is None
         cands = seed if first else _as_candidates(clusters)
         order_col, shift = ("topic", 0) if first else ("_order", 0 if rounds % 2 == 0 else chunk // 2)
         groups = store(
-            group_topics(cands.drop("_order") if first else cands, group_client, cfg, order_col=order_col, shift=shift)
-            .where(F.col("status_code").isNotNull()),
+            group_topics(cands.drop("_order") if first else cands, group_client, cfg, order_col=order_col, shift=shift),
             f"groups_{rounds}",
         )
+        failed = groups.where(F.col("status_code").isNull()).count()
+        if failed:
+            # Without its clusters a category would vanish from the result.
+            raise RuntimeError(f"grouping round {rounds}: {failed} requests got no usable reply")
         numbered = chunked_candidates(cands, chunk, order_col, shift).select(
             "language", F.col("level1").alias("source_level1"), "chunk", "topic_id", "topic", "n", "members"
         )

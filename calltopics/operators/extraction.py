@@ -8,7 +8,7 @@ sending anything. Both decide a call's outcome by its highest attempt.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,13 @@ from calltopics.prompts import LANGUAGE_TOKEN, extract_template
 __all__ = ["build_extract_requests", "extract_topics", "extract_from_log"]
 
 
-def build_extract_requests(calls: DataFrame, config: TaxonomyConfig = TaxonomyConfig()) -> DataFrame:
-    """The chat request of each prepared call: instructions in its language, transcript as user message."""
+def build_extract_requests(
+    calls: DataFrame, config: TaxonomyConfig = TaxonomyConfig(), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The chat request of each prepared call: instructions in its language, transcript as user message.
+
+    ``keep`` names further columns of ``calls`` to carry along.
+    """
     settings = config.extract_model
     template = extract_template(config.level1, config.extract_template, config.extract_examples)
     system = F.replace(F.lit(template), F.lit(LANGUAGE_TOKEN), F.col("language"))
@@ -31,6 +36,7 @@ def build_extract_requests(calls: DataFrame, config: TaxonomyConfig = TaxonomyCo
     return calls.select(
         "contact_id",
         "data_date",
+        *keep,
         system.alias("system_prompt"),
         user.alias("user_content"),
         F.lit(float(settings.temperature)).alias("temperature"),
@@ -61,10 +67,7 @@ def extract_topics(
     request of that call, as the request's ``_context`` entry.
     """
     keyed = fill_missing_text(calls).withColumn("request_key", F.md5(F.concat_ws("\u0000", "language", "transcript")))
-    requests = build_extract_requests(keyed.dropDuplicates(["contact_id", "request_key"]), config).join(
-        keyed.select("contact_id", "request_key", "data_date").dropDuplicates(["contact_id", "request_key"]),
-        ["contact_id", "data_date"],
-    )
+    requests = build_extract_requests(keyed.dropDuplicates(["contact_id", "request_key"]), config, ("request_key",))
     kwargs = {} if sleep is None else {"sleep": sleep}
     if context is not None:
         requests = requests.join(context.withColumnRenamed(context.columns[1], "_context"), "contact_id", "left")

@@ -53,14 +53,19 @@ def strip_fences(body: str) -> str:
     return body.replace("```json", "").replace("```", "")
 
 
+def _no_constant(name: str) -> None:
+    """NaN and Infinity are not JSON, though Python reads them."""
+    raise ValueError(name)
+
+
 def reply_is_usable(body: str | None, required_keys: Sequence[str] = ()) -> bool:
     """Same test the JVM applies when the stage is read, plus required content keys."""
     if body is None:
         return False
     try:
-        env = json.loads(strip_fences(body))
+        env = json.loads(strip_fences(body), parse_constant=_no_constant)
         content = env["choices"][0]["message"]["content"]
-        parsed = json.loads(content)
+        parsed = json.loads(content, parse_constant=_no_constant)
     except (ValueError, KeyError, IndexError, TypeError):
         return False
     if not isinstance(env, dict) or not isinstance(parsed, dict):

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from calltopics.session import fresh_dir
+from calltopics.sources.stages import store
+
 # Bits of monotonically_increasing_id() that hold the row position within a
 # partition; the partition index sits above them.
 _POSITION_BITS = 33
@@ -80,7 +83,8 @@ def number_rows(
     ``order_cols`` together with ``partition_cols`` must identify a row.
     """
     keys = [*partition_cols, *order_cols]
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n_parts = partitions or spark.sparkContext.defaultParallelism
     ranked = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
@@ -88,6 +92,9 @@ def number_rows(
         .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
     )
+    # Spark samples the range boundaries each time it partitions the rows, so the
+    # rows and their partitions' sizes must come from one stored copy.
+    ranked = store(ranked, fresh_dir(spark, "numbered"))
     groups = [F.col(c) for c in partition_cols]
     sizes = ranked.groupBy("_part", *groups).agg(
         F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first")

@@ -16,9 +16,11 @@ from calltopics.functions.dates import seconds_between, utc_date
 from calltopics.functions.replies import (
     EXTRACT_CONTENT_SCHEMA,
     envelope,
+    is_json,
     is_json_object,
     parse_json,
     reply_content,
+    strip_code_fences,
 )
 
 EXTRACTION_COLUMNS = [
@@ -141,8 +143,8 @@ def extract_from_log(calls: DataFrame, replies: DataFrame) -> DataFrame:
 
 def reply_attempt_summary(replies: DataFrame) -> DataFrame:
     """Per call: attempts, rate limits, refreshes, drops, malformed bodies and outcome."""
-    checked = replies.withColumn("_env", envelope(F.col("body")))
-    malformed = F.col("body").isNotNull() & ~is_json_object(F.col("_env"))
+    checked = replies.withColumn("_json", is_json(strip_code_fences(F.col("body"))))
+    malformed = F.col("body").isNotNull() & ~F.col("_json")
     status = F.col("http_status")
 
     def attempts_where(cond: Column) -> Column:
@@ -179,7 +181,7 @@ def retry_delay_profile(replies: DataFrame) -> DataFrame:
     pairs = per_call.select(
         F.explode(
             F.filter(
-                F.arrays_zip(F.col("a").alias("prev"), F.slice("a", 2, 1_000_000).alias("next")),
+                F.arrays_zip(F.col("a").alias("prev"), F.slice("a", F.lit(2), F.size("a")).alias("next")),
                 lambda p: p["next"]["attempt"] == p["prev"]["attempt"] + 1,
             )
         ).alias("p")

@@ -43,6 +43,17 @@ def test_extraction_sends_each_distinct_call_once(spark):
     assert {r["contact_id"]: r["topics"][0] for r in rows}[1] == "Claim | Status | Delay"
 
 
+def test_each_version_of_a_call_gets_its_own_answer(spark):
+    calls = spark.createDataFrame([*CALLS, (20251001, 1, "English", "CUSTOMER: about my premium")], CALL_SCHEMA)
+    stage, log = extract_topics(calls, extractor, TaxonomyConfig(request_parallelism=2))
+    assert log.count() == 4
+    topics = {r["transcript"]: r["topics"][0] for r in stage.where("contact_id = 1").collect()}
+    assert topics == {
+        CALLS[0][3]: "Claim | Status | Delay",
+        "CUSTOMER: about my premium": "Premium | Payment | Due Date Inquiry",
+    }
+
+
 def failing():
     return FunctionClient(lambda request: (500, '{"error": "down"}'))
 

@@ -29,6 +29,19 @@ def test_global_numbering(spark, rows):
     assert got == {r: i + 1 for i, r in enumerate(ordered)}
 
 
+def test_numbers_of_many_candidates(spark, tmp_path):
+    # Enough rows that Spark samples the range boundaries. The names are made up.
+    from pyspark.sql import functions as F
+
+    from calltopics.operators.topics import candidate_topics
+
+    names = F.concat(F.lit("Claim | Status | "), F.md5(F.col("id").cast("string")))
+    mentions = spark.range(25_000).select(F.lit("English").alias("language"), names.alias("topic"), F.lit(2).cast("bigint").alias("n"))
+    candidate_topics(mentions, ("Claim",), 2).write.parquet(str(tmp_path / "c"))
+    rows = spark.read.parquet(str(tmp_path / "c")).select("topic", "topic_id").collect()
+    assert [r["topic_id"] for r in sorted(rows)] == list(range(1, 25_001))
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 5), st.integers(1, 3)), max_size=40), st.integers(1, 45))
 def test_first_rows_count_and_cut(spark, rows, n):
