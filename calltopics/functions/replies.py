@@ -45,7 +45,7 @@ def parse_json(text: Column, schema: str) -> Column:
 
     A field whose value has another type than ``schema`` says is NULL.
     """
-    is_object = is_json(text) & F.startswith(F.ltrim(text), F.lit("{"))
+    is_object = is_json(text) & text.rlike(r"\A[ \t\r\n]*\{")
     return F.from_json(text, schema, _OPTIONS).withField(BAD, F.when(~is_object, text))
 
 

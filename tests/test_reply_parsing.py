@@ -18,7 +18,7 @@ def chat(content) -> str:
 
 REPLIES = {
     "plain": (chat(CONTENT), True),
-    "fenced": (f"```json{chat(CONTENT)}```", True),
+    "fenced": (f"```json\n{chat(CONTENT)}\n```", True),
     "fields of another type": (chat('{"short_summary": "s", "topics_generated": "A"}'), True),
     "empty content": (chat("{}"), True),
     "text behind the body": (chat(CONTENT) + " done", False),
