@@ -12,7 +12,6 @@ import math
 import re
 import uuid
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +25,8 @@ from calltopics.shipping import ship_package
 
 _BITS = 18
 _BEGINNINGS = (3, 4, 5, 6)
+# The slot, always of weight 0, for features that a short word does not have.
+_NONE = 1 << _BITS
 _WORD = re.compile(r"\S+")
 _MARKS = " .,;:!?\"'()[]{}*#$%&|<>-_/\\…«»“”„‘’¿¡"
 _MOST_WORDS = 1_500_000
@@ -80,56 +81,56 @@ def _clipped_odds(evidence: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(evidence, -30, 30))
 
 
-def _token_labels(texts: Sequence[Sequence[str]], toxic: Sequence[int], features: dict[str, list[int]]) -> set[str]:
-    """The words that mark toxic texts.
+def _marking_words(texts: Sequence[np.ndarray], toxic: Sequence[int], features: np.ndarray) -> np.ndarray:
+    """For each word, whether it marks toxic texts.
 
-    A feature marks them if its texts are toxic so much more often than others
-    that chance does not explain it, with as many features as there are.
+    It does if one of its features is found in toxic texts so much more often
+    than in others that chance does not explain it, with as many features as
+    there are.
     """
-    inside, outside = Counter(), Counter()
+    counts = np.zeros((2, (1 << _BITS) + 1))
     for words, label in zip(texts, toxic):
-        found = {f for w in set(words) for f in features[w][1:]}
-        (inside if label else outside).update(found)
-    share = sum(toxic) / max(1, len(toxic))
-    needed = math.log(len(inside) + len(outside) + 1) + 1
-    marks = set()
-    for f, n in inside.items():
-        m = outside[f]
-        rate = n / (n + m)
-        if rate > max(0.8, share):
-            gain = n * math.log(rate / share) + (m * math.log((1 - rate) / (1 - share)) if m else 0)
-            if gain > needed:
-                marks.add(f)
-    return {w for w, fs in features.items() if marks.intersection(fs)}
+        counts[int(label), np.unique(features[np.unique(words)])] += 1
+    outside, inside = counts
+    share, found = sum(toxic) / max(1, len(toxic)), inside + outside
+    rate = np.clip(inside / np.maximum(found, 1), 1e-12, 1 - 1e-12)
+    gain = inside * np.log(rate / share) + outside * np.log((1 - rate) / (1 - share))
+    marks = (rate > max(0.8, share)) & (gain > math.log(np.count_nonzero(found) + 1) + 1)
+    marks[[0, _NONE]] = False
+    return marks[features].any(axis=1)
 
 
 def _document_evidence(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Log odds that at least one word of each text is toxic."""
-    clean = np.log1p(-np.minimum(p, 1 - 1e-9))
-    sums = np.concatenate([[0.0], np.cumsum(clean)])
-    ends = np.cumsum(lengths)
-    none = np.minimum(sums[ends] - sums[ends - lengths], -1e-12)
-    return np.log(-np.expm1(none)) - none
+    """Log odds of each text's most toxic word; many doubtful words don't add up."""
+    best = np.full(len(lengths), 1e-9)
+    filled = np.flatnonzero(lengths)
+    if len(filled):
+        best[filled] = np.maximum.reduceat(p, (np.cumsum(lengths) - lengths)[filled])
+    best = np.clip(best, 1e-9, 1 - 1e-9)
+    return np.log(best / (1 - best))
 
 
 def fit_spans(texts: Sequence[str | None], toxic: Sequence[int], rounds: int = 40, decay: float = 1e-5) -> SpanModel:
     """Learn from labelled texts: first which of their words are toxic, then the field."""
-    cut = [(t or "").split() for t in texts]
-    features = {w: word_features(w) for w in {w for words in cut for w in words}}
-    weights, steps = np.zeros(1 << _BITS), np.array([[0.0, -3.0], [-1.0, 0.0]])
+    # Texts are kept as numbers of words, which take little of the driver's memory.
+    place: dict[str, int] = {}
+    cut = [np.array([place.setdefault(w, len(place)) for w in (t or "").split()], np.int64) for t in texts]
+    features = np.full((len(place), len(_BEGINNINGS) + 2), _NONE, np.int32)
+    for i, word in enumerate(place):
+        slots = word_features(word)
+        features[i, : len(slots)] = slots
+    weights, steps = np.zeros((1 << _BITS) + 1), np.array([[0.0, -3.0], [-1.0, 0.0]])
     weights[0] = -6.0
-    marked = _token_labels(cut, toxic, features) if 0 < sum(toxic) < len(toxic) else set()
-    if not marked:
+    one_kind = not 0 < sum(toxic) < len(toxic)
+    marked = np.zeros(len(place), bool) if one_kind else _marking_words(cut, toxic, features)
+    if not marked.any():
         return SpanModel(weights, steps, (-2.0, 0.0))
     # All toxic texts teach the field, and as many clean ones again.
     clean = [i for i, label in enumerate(toxic) if not label]
     chosen = [i for i, label in enumerate(toxic) if label] + clean[: max(20, sum(toxic))]
-    place = {w: i for i, w in enumerate(features)}
-    words = np.array([place[w] for i in chosen for w in cut[i]], np.int64)
+    words = np.concatenate([cut[i] for i in chosen])
     lengths = np.array([len(cut[i]) for i in chosen])
-    y = np.array([w in marked for i in chosen if toxic[i] for w in cut[i]] + [False] * int(lengths[sum(toxic) :].sum()), float)
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features.values()])
-    slots = np.array([f for fs in features.values() for f in fs], np.int64)
+    y = (marked[words] & np.repeat([bool(toxic[i]) for i in chosen], lengths)).astype(float)
     last = np.zeros(len(words), bool)
     last[np.cumsum(lengths[lengths > 0]) - 1] = True
     pairs = np.flatnonzero(~last)
@@ -137,11 +138,12 @@ def fit_spans(texts: Sequence[str | None], toxic: Sequence[int], rounds: int = 4
     seen_steps = np.array([[((1 - y[pairs]) * (1 - y[pairs + 1])).sum(), ((1 - y[pairs]) * y[pairs + 1]).sum()], [(y[pairs] * (1 - y[pairs + 1])).sum(), (y[pairs] * y[pairs + 1]).sum()]])
     moved = [np.full_like(weights, 1e-8), np.full_like(steps, 1e-8)]
     for _ in range(rounds):
-        evidence = np.bincount(owner, weights[slots], len(features))[words]
-        odds = _clipped_odds(evidence)
+        odds = _clipped_odds(weights[features].sum(axis=1)[words])
         forward, backward = _passes(odds, lengths, steps)
         p = forward * backward / (1 + forward * backward)
-        slope = np.bincount(slots, np.bincount(words, y - p, len(features))[owner], len(weights)) - decay * len(words) * weights
+        missing = np.repeat(np.bincount(words, y - p, len(features)), features.shape[1])
+        slope = np.bincount(features.reshape(-1), missing, len(weights)) - decay * len(words) * weights
+        slope[_NONE] = 0
         r, b = forward[pairs], odds[pairs + 1] * backward[pairs + 1]
         joint = np.array([np.ones_like(r), b, r, r * b]) * np.exp(steps).reshape(-1, 1)
         step_slope = seen_steps - (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
@@ -150,9 +152,8 @@ def fit_spans(texts: Sequence[str | None], toxic: Sequence[int], rounds: int = 4
             value += 0.5 * s / np.sqrt(total)
     model = SpanModel(weights, steps, (0.0, 1.0))
     # Scale the evidence of a text to its label, over all given texts.
-    words = np.array([place[w] for c in cut for w in c], np.int64)
-    lengths = np.array([len(c) for c in cut])
-    forward, backward = _passes(_clipped_odds(np.bincount(owner, weights[slots], len(features))[words]), lengths, steps)
+    words, lengths = np.concatenate(cut), np.array([len(c) for c in cut])
+    forward, backward = _passes(_clipped_odds(weights[features].sum(axis=1)[words]), lengths, steps)
     x = np.clip(_document_evidence(forward * backward / (1 + forward * backward), lengths), -20, 20)
     level, label = np.array([0.0, 0.5]), np.array(toxic, float)
     design = np.stack([np.ones_like(x), x], axis=1)
