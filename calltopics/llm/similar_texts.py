@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,21 @@ from calltopics.shipping import ship_package
 # slot share a frequency; this changes their order, never the result.
 _SLOTS = 1 << 20
 _SLOT_BLOCK = 1 << 14
-# Cells of the hash range whose counts bound the overlap of two sets.
-_CELLS = 64
+# A sketch holds one bit for each of 1,024 cells of the hash range.
+_SKETCH_BITS = 10
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(_SLOTS - 1)).astype(np.int64)
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each cell of the hash range, whether it holds an odd number of shingles."""
+    cells = (shingles >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(cells, minlength=1 << _SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
     """In how many texts the shingles of each slot occur, over all texts."""
 
@@ -50,7 +59,7 @@ def _shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
             names=["block", "counts"],
         )
 
-    def add(key: tuple, table: pa.Table) -> pa.Table:
+    def total_of(key: tuple, table: pa.Table) -> pa.Table:
         total = np.zeros(_SLOT_BLOCK, np.int64)
         for counts in table.column("counts"):
             total += np.frombuffer(counts.as_py(), np.int64)
@@ -58,21 +67,21 @@ def _shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
     schema = "block bigint, counts binary"
     out = np.zeros((_SLOTS // _SLOT_BLOCK, _SLOT_BLOCK), np.int64)
-    parts = texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema)
+    parts = texts.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(total_of, schema)
     for row in parts.collect():  # at most _SLOTS counts in all
         out[row["block"]] = np.frombuffer(row["counts"], np.int64)
     return np.minimum(out.reshape(-1), np.iinfo(np.int32).max).astype(np.int32)
 
 
 def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each text the size, digest and cell counts of its shingle set, and its prefix."""
+    """For each text the size, digest and sketch of its shingle set, and its prefix."""
     spark: SparkSession = texts.sparkSession
     frequency = spark.sparkContext.broadcast(_shingle_frequencies(texts, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
         for batch in batches:
-            sizes, digests, prefixes, cells = [], [], [], []
+            sizes, digests, prefixes, sketches = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
                 n = len(shingles)
@@ -80,21 +89,21 @@ def _prefixes(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 order = np.lexsort((shingles, often[_slots(shingles)]))
                 prefixes.append(shingles[order[: n - (percent * n + 99) // 100 + 1]].view(np.int64) if n else [])
-                cells.append(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=_CELLS).astype(np.int32))
+                sketches.append(_sketch(shingles))
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int64())),
-                    pa.array(cells, pa.list_(pa.int32())),
+                    pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "digest", "prefix", "cells"],
+                names=["doc_id", "n_shingles", "digest", "prefix", "sketch"],
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
-        describe, f"doc_id {id_type}, n_shingles bigint, digest binary, prefix array<bigint>, cells array<int>"
+        describe, f"doc_id {id_type}, n_shingles bigint, digest binary, prefix array<bigint>, sketch array<bigint>"
     )
 
 
@@ -111,24 +120,20 @@ def _may_overlap(percent: int, n: Column, at: Column, other_n: Column, other_at:
     )
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that really overlap enough; each pair is compared once."""
+def _may_agree(percent: int, n: Column, sketch: Column, other_n: Column, other_sketch: Column) -> Column:
+    """Suffix filter: each bit in which two sketches differ is a shingle that only one set has."""
+    words = range((1 << _SKETCH_BITS) // 64)
+    apart = reduce(add, [F.bit_count(sketch[i].bitwiseXOR(other_sketch[i])) for i in words])
+    return (100 + percent) * apart <= (100 - percent) * (n + other_n)
 
-    def side(table: DataFrame, name: str, *cols: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in cols])
 
-    # Suffix filter: in each cell of the hash range the sets share at most the
-    # smaller count. It reads counts only, before any text is fetched.
-    shared = F.aggregate(F.zip_with("cells_a", "cells_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    cells = ("n_shingles", "cells")
-    close = (
-        pairs.join(side(rows, "a", *cells), "a")
-        .join(side(rows, "b", *cells), "b")
-        .where((100 + percent) * shared >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b")))
-        .select("a", "b")
-        .distinct()
-    )
-    close = stored(close, "close-pairs")
+def _verified(close: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that really overlap enough; each pair is compared once."""
+
+    def side(name: str) -> DataFrame:
+        return found.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+
+    close = stored(close.distinct(), "close-pairs")
     found = stored(texts_of(texts, close.select(F.explode(F.array("a", "b")).alias("doc_id"))), "close-texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +148,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, texts: DataFrame, words: int, p
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    full = close.join(side(found, "b", "text"), "b").join(side(found, "a", "text"), "a")
+    full = close.join(side("b"), "b").join(side("a"), "a")
     return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
@@ -193,7 +198,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .groupBy(F.col("first_id").alias("b"))
         .agg(F.min("head.first_id").alias("a"))
     )
-    links = stored(_verified(heads.select("a", "b"), rows, texts, words, percent), "links")
+    sketches = known.select("doc_id", "n_shingles", "sketch").distinct()
+    heads = (
+        heads.join(sketches.toDF("a", "n_a", "sketch_a"), "a")
+        .join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+        .where(_may_agree(percent, F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")))
+    )
+    links = stored(_verified(heads.select("a", "b"), texts, words, percent), "links")
 
     groups = stored(connected_components(links, "a", "b"), "groups")
     rest = shared.drop("head").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
@@ -206,16 +217,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where("groups > 1")
         .select("shingle", "main")
     )
-    rest = stored(rest.join(main, "shingle"), "mixed-shingles")
+    # The sketches travel with the shingles, so that pairs too far apart never leave the join.
+    own = sketches.toDF("first_id", "n", "sketch")
+    rest = stored(rest.join(main, "shingle").join(own, ["first_id", "n"]), "mixed-shingles")
     x, y = rest.where("component != main").alias("x"), rest.alias("y")
     across = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .where("x.component != y.component AND (y.component = y.main OR x.first_id < y.first_id)")
         .where(_may_overlap(percent, F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at")))
+        .where(_may_agree(percent, F.col("x.n"), F.col("x.sketch"), F.col("y.n"), F.col("y.sketch")))
         .select(F.least("x.first_id", "y.first_id").alias("a"), F.greatest("x.first_id", "y.first_id").alias("b"))
-        .distinct()
     )
-    links = links.union(_verified(across, rows, texts, words, percent))
+    links = links.union(_verified(across, texts, words, percent))
 
     found = connected_components(links, "a", "b").withColumnRenamed("node", "first_id")
     labelled = classes.select("digest", "first_id").join(found, "first_id", "left")
