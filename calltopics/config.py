@@ -79,7 +79,7 @@ class TaxonomyConfig:
     end_day: int = 20251231
     languages: tuple[str, ...] = ("English",)
     level1: tuple[str, ...] = DEFAULT_LEVEL1
-    sample_size: int = 10_000
+    sample_size: int | None = None  # calls sent to the model; None = all
     sample_method: str = "head"  # "head": earliest calls; "hash": even spread
     sample_seed: int = 1234
     min_support: int = 2

@@ -90,13 +90,13 @@ def group_topics(
     sleep=None,
     order_col: str = "topic",
     shift: int = 0,
-    store: Callable[[DataFrame], DataFrame] | None = None,
+    replies_at: str | None = None,
 ) -> DataFrame:
     """Clusters of like candidates, one model request per category chunk.
 
     Columns: language, level1, chunk, clusters (id lists as replied),
     status_code ('200' on success, else NULL), error, n_attempts.
-    ``store``, if given, stores the raw replies before they are parsed.
+    ``replies_at``, if given, names the folder that keeps the raw replies.
     """
     settings = config.group_model
     lists = pack_topic_lists(candidates, config.chunk_size, order_col, shift)
@@ -113,10 +113,8 @@ def group_topics(
     sent = run_requests(
         requests, ["language", "level1", "chunk"], client_factory, config.group_policy,
         config.request_parallelism, required_keys=("index_consolidated",),
-        per_partition=config.requests_per_partition, **kwargs,
+        per_partition=config.requests_per_partition, replies_at=replies_at, **kwargs,
     )
-    if store is not None:
-        sent = store(sent)
     content = parse_content(reply_content(envelope(F.col("last_body"))), GROUP_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content))
     return parsed.select(
@@ -159,11 +157,11 @@ def label_clusters(
     client_factory: Callable[[], ModelClient],
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
-    store: Callable[[DataFrame], DataFrame] | None = None,
+    replies_at: str | None = None,
 ) -> DataFrame:
     """One topic path and description per cluster, in the cluster's language.
 
-    ``store``, if given, stores the raw replies before they are parsed, so a
+    ``replies_at``, if given, names the folder that keeps the raw replies, so a
     restart can reuse them instead of asking again.
     """
     settings = config.label_model
@@ -179,10 +177,8 @@ def label_clusters(
     kwargs = {} if sleep is None else {"sleep": sleep}
     sent = run_requests(
         requests, keys, client_factory, config.label_policy, config.request_parallelism,
-        required_keys=("topic_consolidated",), per_partition=config.requests_per_partition, **kwargs,
+        required_keys=("topic_consolidated",), per_partition=config.requests_per_partition, replies_at=replies_at, **kwargs,
     )
-    if store is not None:
-        sent = store(sent)
     content = parse_content(reply_content(envelope(F.col("last_body"))), LABEL_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content)).select(
         *keys,

@@ -53,16 +53,16 @@ def extract_topics(
     client_factory: Callable[[], ModelClient],
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
-    store: Callable[[DataFrame], DataFrame] | None = None,
+    replies_at: str | None = None,
     context: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Sends one request per distinct (call, language, transcript).
 
     Returns ``(stage, log)``: the extraction stage rows for ``calls`` and the
-    reply log of every attempt. ``store`` writes the raw replies to durable
-    storage and returns the stored copy; both results derive from it, so no
-    later action, lost executor or task retry sends a request again. Without
-    ``store`` the replies are only cached, which suits small runs and tests.
+    reply log of every attempt. ``replies_at`` names the folder that keeps the
+    raw replies; both results derive from them, so no later action, lost
+    executor or restart sends an answered request again. Without it the replies
+    are only cached, which suits small runs and tests.
     ``context`` (contact_id, context JSON text) reaches the client with each
     request of that call, as the request's ``_context`` entry.
     """
@@ -80,9 +80,11 @@ def extract_topics(
         config.request_parallelism,
         required_keys=("short_summary", "topics_generated"),
         per_partition=config.requests_per_partition,
+        replies_at=replies_at,
         **kwargs,
     )
-    sent = store(sent) if store is not None else sent.persist()
+    if replies_at is None:
+        sent = sent.persist()
     log = attempts_as_log(sent, ["contact_id", "request_key"])
     outcomes = call_outcomes(log, keys=("contact_id", "request_key"))
     joined = keyed.join(outcomes, ["contact_id", "request_key"], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from calltopics.config import TaxonomyConfig
 from calltopics.operators import calls as ops
 from calltopics.operators import profiles
-from calltopics.plans.inputs import DEFAULT, prepared
+from calltopics.plans.inputs import DEFAULT, SAMPLED, prepared
 from calltopics.session import fresh_dir
 from calltopics.sources.stages import store, write_stage
 from calltopics.sources.tables import read_call_meta, read_call_text
@@ -39,15 +39,15 @@ def daily_volume(spark: SparkSession, source_dir: str, config: TaxonomyConfig =
     return profiles.daily_volume(prepared(spark, source_dir, config))
 
 
-def sample_calls(spark: SparkSession, source_dir: str, config: TaxonomyConfig = DEFAULT) -> DataFrame:
+def sample_calls(spark: SparkSession, source_dir: str, config: TaxonomyConfig = SAMPLED) -> DataFrame:
     return ops.sample_calls(prepared(spark, source_dir, config), config.sample_size, "head")
 
 
-def sample_calls_hash(spark: SparkSession, source_dir: str, config: TaxonomyConfig = DEFAULT) -> DataFrame:
+def sample_calls_hash(spark: SparkSession, source_dir: str, config: TaxonomyConfig = SAMPLED) -> DataFrame:
     return ops.sample_calls(prepared(spark, source_dir, config), config.sample_size, "hash", config.sample_seed)
 
 
-def sample_coverage(spark: SparkSession, source_dir: str, config: TaxonomyConfig = DEFAULT) -> DataFrame:
+def sample_coverage(spark: SparkSession, source_dir: str, config: TaxonomyConfig = SAMPLED) -> DataFrame:
     calls = prepared(spark, source_dir, config)
     return profiles.sample_coverage(ops.sample_calls(calls, config.sample_size, config.sample_method), calls)
 

@@ -6,6 +6,8 @@ below are lazy; each job composes them and Spark plans the whole query.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from calltopics.config import TaxonomyConfig
@@ -20,6 +22,8 @@ from calltopics.sources.tables import (
 )
 
 DEFAULT = TaxonomyConfig()
+# For jobs over a sample of the calls.
+SAMPLED = replace(DEFAULT, sample_size=10_000)
 
 
 def config_for(spark: SparkSession, source_dir: str, config: TaxonomyConfig = DEFAULT) -> TaxonomyConfig:

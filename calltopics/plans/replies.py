@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from calltopics.config import TaxonomyConfig
 from calltopics.operators import quality, replies
 from calltopics.operators.extraction import build_extract_requests as build_requests
-from calltopics.plans.inputs import DEFAULT, config_for, extracted, prepared
+from calltopics.plans.inputs import DEFAULT, SAMPLED, config_for, extracted, prepared
 from calltopics.session import fresh_dir
 from calltopics.sources.stages import read_stage, write_stage
 from calltopics.sources.tables import read_extract_replies
@@ -81,10 +81,10 @@ def write_read_stage(spark: SparkSession, source_dir: str, config: TaxonomyConfi
 
 
 def generate_topics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Prepare, profile, sample and extract (replayed from the reply log); stored."""
+    """Prepare, profile, sample 10,000 calls and extract (replayed from the reply log); stored."""
     from calltopics.plans.taxonomy import generate_topics as generate
 
-    return generate(spark, source_dir)
+    return generate(spark, source_dir, SAMPLED)
 
 
 def reply_latency_profile(spark: SparkSession, source_dir: str) -> DataFrame:

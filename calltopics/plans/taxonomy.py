@@ -38,7 +38,7 @@ from calltopics.plans.replies import store_counted
 from calltopics.session import fresh_dir, run_dir, source_key
 from calltopics.sources import exports
 from calltopics.sources.stages import read_stage, stage_exists, store, store_counted as store_rows, write_stage
-from calltopics.sources.tables import read_call_meta, read_call_text, read_extract_replies
+from calltopics.sources.tables import files_key, read_call_meta, read_call_text, read_extract_replies
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ class Stages:
     """Locations of one run's stored stages and exports, below one root folder."""
 
     root: str
+    # Where model replies are kept; runs over other data can share the folder.
+    replies: str | None = None
 
     def _at(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -71,15 +73,9 @@ class Stages:
     def groups(self) -> str:
         return self._at("groups")
 
-    @property
-    def group_replies(self) -> str:
-        """Raw grouping replies, stored before they are parsed."""
-        return self._at("group_replies")
-
-    @property
-    def label_replies(self) -> str:
-        """Raw labelling replies, stored before they are parsed."""
-        return self._at("label_replies")
+    def replies_of(self, step: str) -> str:
+        """Raw replies of one model step, stored before they are parsed."""
+        return f"{self.replies or self.root}/{step}_replies"
 
     @property
     def consolidated(self) -> str:
@@ -99,31 +95,18 @@ class Stages:
 
 
 def default_stages(spark: SparkSession, source_dir: str, config: TaxonomyConfig, job: str) -> Stages:
-    """Stage folder below the shared folder, keyed by input folder and settings."""
-    return Stages(run_dir(spark, "taxonomy", job, source_key(source_dir), config.fingerprint()))
-
-
-def reuse_or_store(spark: SparkSession, path: str, unless: str | None = None) -> Callable[[DataFrame], DataFrame]:
-    """A store for raw model replies that reuses replies an earlier run stored whole.
+    """Stage folder below the shared folder, keyed by input folder, settings and input files.
 
-    Replies are not reused when ``unless`` names a stored result, which marks
-    a run whose replies failed; the requests are then sent again.
+    Changed input gets new stages, which still share the model replies.
     """
-
-    def keep(sent: DataFrame) -> DataFrame:
-        failed_before = unless is not None and stage_exists(spark, unless)
-        if stage_exists(spark, path) and not failed_before:
-            log.info("model replies reused from %s", path)
-            return read_stage(spark, path)
-        return store(sent, path)
-
-    return keep
+    root = run_dir(spark, "taxonomy", job, source_key(source_dir), config.fingerprint())
+    return Stages(f"{root}/{files_key(spark, source_dir)}", root)
 
 
 # Stage 1 and 2 -------------------------------------------------------------
 
 
-def report_calls(keys: DataFrame, sample_size: int) -> None:
+def report_calls(keys: DataFrame, sample_size: int | None) -> None:
     """Logs daily volumes before sampling and the sample's coverage.
 
     ``keys`` holds one (data_date, contact_id) row per prepared call. The
@@ -135,7 +118,7 @@ def report_calls(keys: DataFrame, sample_size: int) -> None:
     for row in sorted(profiles.daily_volume(keys).collect(), key=lambda r: r["data_date"]):
         total += row["n_calls"]
         log.info("calls on %s (%s): %s", row["data_date"], row["weekday"], row["n_calls"])
-    sampled = min(sample_size, total)
+    sampled = total if sample_size is None else min(sample_size, total)
     pct = round(100.0 * sampled / total, 2) if total else None
     log.info("sampled %s of %s prepared calls (%s%%)", sampled, total, pct)
 
@@ -146,12 +129,14 @@ def generate_topics(
     config: TaxonomyConfig = DEFAULT,
     stage_path: str | None = None,
     extract_client: ClientFactory | None = None,
+    replies_at: str | None = None,
 ) -> DataFrame:
     """Stages 1 and 2: prepare, profile, sample, extract, store.
 
     Without ``extract_client`` the replies come from the input's reply log,
     restricted to the sampled calls; with one, each sampled call is sent to
-    the model once and the attempts are stored next to the stage.
+    the model once and the attempts are stored next to the stage. Replies are
+    kept under ``replies_at`` (default: next to the stage) and used again.
     """
     calls = call_ops.prepare_calls(read_call_meta(spark, source_dir), read_call_text(spark, source_dir), config)
     path = stage_path or fresh_dir(spark, "extraction")
@@ -159,16 +144,18 @@ def generate_topics(
     # instead of the transcripts.
     keys = store(calls.select("data_date", "contact_id"), f"{path}_keys")
     report_calls(keys, config.sample_size)
-    sampled = call_ops.sample_calls(calls, config.sample_size, config.sample_method, config.sample_seed, keys)
+    sampled = calls
+    if config.sample_size is not None:
+        sampled = call_ops.sample_calls(calls, config.sample_size, config.sample_method, config.sample_seed, keys)
     if extract_client is None:
-        # The sample is at most sample_size rows, so its ids are safe to broadcast.
-        ids = F.broadcast(sampled.select("contact_id").distinct())
-        replies = read_extract_replies(spark, source_dir).join(ids, "contact_id", "left_semi")
+        replies = read_extract_replies(spark, source_dir)
+        if config.sample_size is not None:
+            # The sample is at most sample_size rows, so its ids are safe to broadcast.
+            ids = F.broadcast(sampled.select("contact_id").distinct())
+            replies = replies.join(ids, "contact_id", "left_semi")
         stage = extract_from_log(sampled, replies)
     else:
-        stage, attempts = extract_topics(
-            sampled, extract_client, config, store=reuse_or_store(spark, f"{path}_replies")
-        )
+        stage, attempts = extract_topics(sampled, extract_client, config, replies_at=replies_at or f"{path}_replies")
         write_stage(attempts, f"{path}_log")
     return store_counted(stage, path, "extraction")
 
@@ -211,16 +198,14 @@ def consolidate_stage(
     if stage_exists(spark, stages.groups):
         groups, n_groups = read_stage(spark, stages.groups), "reused"
     else:
-        replies = reuse_or_store(spark, stages.group_replies, unless=f"{stages.groups}_failed")
         groups, n_groups = _store_checked(
-            cons.group_topics(candidates, group_client, config, store=replies),
+            cons.group_topics(candidates, group_client, config, replies_at=stages.replies_of("group")),
             stages.groups,
             "grouping",
             config.group_policy.on_error,
         )
     clusters = cons.rollup_clusters(groups.where(F.col("status_code").isNotNull()), candidates, config.chunk_size)
-    replies = reuse_or_store(spark, stages.label_replies, unless=f"{stages.consolidated}_failed")
-    labelled = cons.label_clusters(clusters, label_client, config, store=replies)
+    labelled = cons.label_clusters(clusters, label_client, config, replies_at=stages.replies_of("label"))
     stored, n_clusters = _store_checked(
         labelled.drop("chunk", "error", "n_attempts"), stages.consolidated, "labelling", config.label_policy.on_error
     )
@@ -291,7 +276,9 @@ def build_taxonomy(
         extraction = read_stage(spark, stages.extraction)
         log.info("extraction stage reused from %s", stages.extraction)
     else:
-        extraction = generate_topics(spark, source_dir, config, stages.extraction, extract_client)
+        extraction = generate_topics(
+            spark, source_dir, config, stages.extraction, extract_client, stages.replies_of("extraction")
+        )
     if stop_after == "extraction":
         return extraction
     if stage_exists(spark, stages.consolidated):

@@ -7,6 +7,7 @@ DataFrame; filters and projections applied later reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CALL_META_SCHEMA = T.StructType(
@@ -65,6 +66,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def files_key(spark: SparkSession, source_dir: str) -> str:
+    """Short digest of the input files' names, sizes and times; their contents are not read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load([table_path(source_dir, name) for name in SCHEMAS])
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+    )
+    row = files.agg(F.count("file").alias("n"), F.sum("file").alias("total")).first()
+    return f"{row['n']}-{int(row['total'] or 0) % (1 << 64):016x}"
+
+
 def read_call_meta(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "call_meta")
 

@@ -100,13 +100,11 @@ def test_failed_label_is_kept_with_error(spark):
 def test_failed_grouping_fails_the_stage(spark, tmp_path):
     from calltopics.plans.taxonomy import _store_checked
 
-    from calltopics.sources.stages import stage_exists, store
+    from calltopics.sources.stages import stage_exists
 
     cands = spark.createDataFrame(CANDIDATES, CAND_SCHEMA)
     config = TaxonomyConfig(request_parallelism=1)
-    groups = group_topics(
-        cands, failing, config, sleep=lambda s: None, store=lambda sent: store(sent, str(tmp_path / "replies"))
-    )
+    groups = group_topics(cands, failing, config, sleep=lambda s: None, replies_at=str(tmp_path / "replies"))
     with pytest.raises(RuntimeError):
         _store_checked(groups, str(tmp_path / "groups"), "grouping", "raise")
     # A failing stage is kept for inspection beside the stage, never as the stage itself.
@@ -177,15 +175,47 @@ def test_restart_reuses_stored_replies(spark, sf001, tmp_path):
     assert first == second
 
 
-def test_replies_are_reused_unless_the_run_failed(spark, tmp_path):
-    from calltopics.plans.taxonomy import reuse_or_store
-    from calltopics.sources.stages import write_stage
-
-    path, failed = str(tmp_path / "replies"), str(tmp_path / "stage_failed")
-    first = reuse_or_store(spark, path, unless=failed)(spark.range(3))
-    assert first.count() == 3
-    # Stored replies are reused: the new frame is not even read.
-    assert reuse_or_store(spark, path, unless=failed)(spark.range(7)).count() == 3
-    write_stage(spark.range(1), failed)
-    # After a failed run the replies are stored afresh.
-    assert reuse_or_store(spark, path, unless=failed)(spark.range(7)).count() == 7
+def test_only_requests_without_a_usable_reply_are_sent(spark, tmp_path):
+    from calltopics.config import RetryPolicy
+    from calltopics.operators.inference import run_requests
+
+    sent = str(tmp_path / "sent")
+
+    def recorder(status, body):
+        def client():
+            def reply(request):
+                with open(sent, "a") as f:
+                    f.write(request["ask"] + "\n")
+                return status, body
+            return FunctionClient(reply)
+        return client
+
+    def run(asks, status=200, body=chat({})):
+        open(sent, "w").close()
+        requests = spark.createDataFrame([(k, json.dumps({"ask": a})) for k, a in asks], "k int, request_json string")
+        rows = run_requests(
+            requests, ["k"], recorder(status, body), RetryPolicy(max_attempts=1), 2, sleep=lambda s: None,
+            replies_at=str(tmp_path / "replies"), batch_size=2,
+        ).collect()
+        return sorted(open(sent).read().split()), {r["k"]: r["usable"] for r in rows}
+
+    assert run([(1, "a"), (2, "b"), (3, "c")]) == (["a", "b", "c"], {1: True, 2: True, 3: True})
+    # A new text under a known key and a new key are sent; an answered one is not.
+    assert run([(1, "a"), (2, "x"), (4, "d")], 500, "down") == (["d", "x"], {1: True, 2: False, 4: False})
+    assert run([(1, "a"), (2, "x"), (4, "d")]) == (["d", "x"], {1: True, 2: True, 4: True})
+    assert run([]) == ([], {})
+
+
+def test_default_stages_follow_the_input_files(spark, tmp_path):
+    from calltopics.plans.taxonomy import default_stages
+    from calltopics.sources.tables import SCHEMAS
+
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = default_stages(spark, str(tmp_path), TaxonomyConfig(), "test")
+    assert default_stages(spark, str(tmp_path), TaxonomyConfig(), "test") == before
+    spark.createDataFrame([(1, "English", 20251001)], SCHEMAS["call_meta"]).write.mode("append").parquet(
+        f"{tmp_path}/call_meta.parquet"
+    )
+    after = default_stages(spark, str(tmp_path), TaxonomyConfig(), "test")
+    assert after.root != before.root and after.replies == before.replies
