@@ -2,8 +2,9 @@
 
 Sampled runs of words (seeds) that occur in an earlier document anchor a
 comparison. Anchors that follow each other in both documents are chained, with
-a cost for the gaps between them. Each chain is then aligned word by word and
-extended at both ends, which gives the whole passage.
+a cost for the gaps between them. A chain that runs over unrelated words is cut
+there. Each part is then aligned word by word and extended at both ends, which
+gives the whole passage.
 """
 
 from __future__ import annotations
@@ -100,6 +101,44 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
     return best[1:]
 
 
+def _equal_between(a: np.ndarray, b: np.ndarray, at: tuple[int, int], to: tuple[int, int]) -> int:
+    """Equal words from one anchor to the next.
+
+    Where words were added or lost, this keeps the first offset, then takes the
+    next one, with the change where most words agree.
+    """
+    (x, y), (nx, ny) = at, to
+    n = min(nx - x, ny - y)
+    here = a[x : x + n] == b[y : y + n]
+    if nx - x == ny - y:
+        return int(np.count_nonzero(here))
+    there = (a[nx - n : nx] == b[ny - n : ny])[::-1]
+    return int((np.concatenate([[0], np.cumsum(here)]) + np.concatenate([[0], np.cumsum(there)])[::-1]).max())
+
+
+def parts(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], likeness: float) -> list[list[tuple[int, int]]]:
+    """``chain`` cut where it runs over unrelated words.
+
+    Two neighbours stay together if they are alike as a whole, and each has at
+    least as many equal words as there are different ones between them.
+    """
+    done: list[tuple[list[tuple[int, int]], int]] = []  # anchors, and equal words before the last one
+    for anchor in chain:
+        part, equal = [anchor], 0
+        while done:
+            before, before_equal = done[-1]
+            between = _equal_between(a, b, before[-1], part[0])
+            apart = max(part[0][0] - before[-1][0], part[0][1] - before[-1][1]) - between
+            both = before_equal + between + equal
+            span = max(part[-1][0] - before[0][0], part[-1][1] - before[0][1])
+            if apart > min(before_equal + between, equal + _SEED_WORDS) or both + _SEED_WORDS < likeness * (span + _SEED_WORDS):
+                break
+            done.pop()
+            part, equal = before + part, both
+        done.append((part, equal))
+    return [part for part, _ in done]
+
+
 def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
     """From and to in ``a``, from and to in ``b``, and the number of equal words."""
     (x, y), equal = chain[0], 0
@@ -107,12 +146,7 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[i
     at, other = x, y
     for nx, ny in chain[1:]:
         if nx - at != ny - other:
-            # Words were added or lost: keep this offset, then take the next one,
-            # with the change where most words agree.
-            n = min(nx - at, ny - other)
-            here = np.concatenate([[0], np.cumsum(a[at : at + n] == b[other : other + n])])
-            there = np.concatenate([[0], np.cumsum((a[nx - n : nx] == b[ny - n : ny])[::-1])])[::-1]
-            equal += int((here + there).max())
+            equal += _equal_between(a, b, (at, other), (nx, ny))
             at, other = nx, ny
     end = chain[-1][0] + _SEED_WORDS
     equal += int((a[at:end] == b[other : other + end - at]).sum())
@@ -214,12 +248,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     # A text under a repeated id may be shorter than the one with the seeds.
                     if steps[-1][0] + _SEED_WORDS > len(a) or steps[-1][1] + _SEED_WORDS > len(b):
                         continue
-                    if any(s <= steps[0][0] and steps[-1][0] < e for s, e in done):
-                        continue
-                    start, end, first, stop, equal = align(a, b, steps)
-                    if end - start >= min_words and equal >= likeness * max(end - start, stop - first):
-                        done.append((start, end))
-                        out.append((r["doc"], start, end, r["first_doc"], first, equal))
+                    for part in parts(a, b, steps, likeness):
+                        if any(s <= part[0][0] and part[-1][0] < e for s, e in done):
+                            continue
+                        start, end, first, stop, equal = align(a, b, part)
+                        if end - start >= min_words and equal >= likeness * max(end - start, stop - first):
+                            done.append((start, end))
+                            out.append((r["doc"], start, end, r["first_doc"], first, equal))
             types = [batch.schema.field("doc").type, pa.int64(), pa.int64(), batch.schema.field("doc").type, pa.int64(), pa.int64()]
             names = ["doc_id", "start", "end", "first_doc_id", "first_start", "equal_words"]
             columns = list(zip(*out)) or [()] * len(names)

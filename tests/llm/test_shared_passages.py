@@ -73,3 +73,17 @@ def test_finds_planted_passages_only(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert shared_passages(docs).collect() == [] and remove_shared_passages(docs).collect() == []
+
+
+def test_passages_apart_from_each_other(spark):
+    rng, rows, expected = random.Random(4), [], set()
+    for i, apart in enumerate([30, 50, 100, 200] * 5):
+        one, two, line = words(rng, 60), words(rng, 60), words(rng, 20)
+        for doc_id in (4 * i, 4 * i + 1):
+            rows.append((doc_id, " ".join(words(rng, 30) + one + words(rng, apart) + two + words(rng, 30)), 1, "s"))
+        for doc_id in (4 * i + 2, 4 * i + 3):
+            rows.append((doc_id, " ".join(words(rng, 30) + line + words(rng, apart + 10) + one[::-1] + words(rng, 30)), 1, "s"))
+        expected |= {(4 * i + 1, 30, 90), (4 * i + 1, 90 + apart, 150 + apart), (4 * i + 3, 60 + apart, 120 + apart)}
+    found = {(r["doc_id"], r["start"], r["end"]) for r in shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    joined = {(4 * i + 1, 30, 180) for i in range(0, 20, 4)}  # 30 words between two passages leave 80 % equal
+    assert found - joined == {e for e in expected if (e[0], 30, 180) not in found}
