@@ -33,14 +33,13 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the lowest-hashed run in each stretch of runs."""
+    """Hashes and places of the lowest-hashed run in each stretch of runs, in order."""
     if len(words) < _SEED_WORDS:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     runs = sequence_hashes(words, _SEED_WORDS)
     stretches = np.lib.stride_tricks.sliding_window_view(runs, min(_STRETCH, len(runs)))
     places = np.unique(np.arange(len(stretches)) + stretches.argmin(axis=1))
-    found, first = np.unique(runs[places], return_index=True)
-    return found, places[first]
+    return runs[places], places
 
 
 def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -167,7 +166,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     * NULL, empty and short texts, and rows without an id, give no row.
     * Rows that repeat an id and a text are one document. Other columns are ignored.
 
-    A seed links each document with the first one that has it, so a passage in
+    Each place of a seed links a document with the first one that has it, so a passage in
     thousands of documents costs one comparison for each.
     """
     ship_package()
@@ -204,7 +203,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
     )
     entries = classes.select("doc", F.inline(F.arrays_zip("seeds", "places"))).toDF("doc", "seed", "at")
-    in_order = Window.partitionBy("seed").orderBy("doc").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("seed").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, 0)
     anchors = (
         entries.withColumns({"first_doc": F.first("doc").over(in_order), "first_at": F.first("at").over(in_order)})
         .where("doc != first_doc")

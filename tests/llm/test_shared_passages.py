@@ -87,3 +87,12 @@ def test_passages_apart_from_each_other(spark):
     found = {(r["doc_id"], r["start"], r["end"]) for r in shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
     joined = {(4 * i + 1, 30, 180) for i in range(0, 20, 4)}  # 30 words between two passages leave 80 % equal
     assert found - joined == {e for e in expected if (e[0], 30, 180) not in found}
+
+
+def test_passage_that_a_document_holds_twice(spark):
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    rows = [(1, " ".join(words(rng, 40) + passage), 1, "s"), (2, " ".join(passage + words(rng, 100) + passage + words(rng, 9)), 1, "s")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {(r["start"], r["end"]) for r in shared_passages(docs).collect()} == {(0, 60), (160, 220)}
+    assert len(remove_shared_passages(docs).where("doc_id = 2").first()["text"].split()) == 109
