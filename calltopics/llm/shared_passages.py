@@ -25,9 +25,13 @@ from calltopics.llm.storage import stored
 from calltopics.llm.words import sequence_hashes, word_hashes
 from calltopics.shipping import ship_package
 
-_SEED_WORDS = 8
+# Short and dense seeds, so that a passage with every fifth word changed keeps one.
+_SEED_WORDS = 6
 # Every stretch of this many runs of words holds at least one seed.
-_STRETCH = 16
+_STRETCH = 4
+# Anchors in step with each other are thinned to about one in so many words.
+_ANCHOR_STEP = 16
+_ANCHOR_SCORE = 8
 _GAP_COST = 0.05
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -42,6 +46,23 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[places], places
 
 
+def thinned(anchors: np.ndarray) -> np.ndarray:
+    """``anchors`` (two columns) without most of those that only continue another."""
+    anchors = np.unique(anchors, axis=0)
+    offset = anchors[:, 0] - anchors[:, 1]
+    anchors = anchors[np.lexsort((anchors[:, 0], offset))]
+    offset = anchors[:, 0] - anchors[:, 1]
+    new = np.ones(len(anchors), bool)
+    new[1:] = (np.diff(offset) != 0) | (np.diff(anchors[:, 0]) > _SEED_WORDS)
+    begin = anchors[np.maximum.accumulate(np.where(new, np.arange(len(anchors)), 0)), 0]
+    step = (anchors[:, 0] - begin) // _ANCHOR_STEP
+    keep = new.copy()
+    keep[1:] |= np.diff(step) != 0
+    keep[:-1] |= new[1:]
+    keep[-1:] = True
+    return anchors[keep]
+
+
 def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Best chains of anchors that rise in both documents; each anchor is in one.
 
@@ -60,7 +81,7 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
             r &= r - 1
         own = _GAP_COST * (x + y)
         gain = best[0] - own if best[1] >= 0 else 0.0
-        scores.append(_SEED_WORDS + max(0.0, gain))
+        scores.append(_ANCHOR_SCORE + max(0.0, gain))
         before.append(best[1] if gain > 0 else -1)
         entry, r = (scores[i] + own, i), ranks[y]
         while r <= len(ranks):
@@ -78,8 +99,11 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Words of ``a`` and ``b`` that still belong together, and how many are equal."""
+def _extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int, int]:
+    """Words of ``a`` and ``b`` that still belong together, and how many are equal.
+
+    A changed word costs as much as ``cost`` equal ones gain.
+    """
     i = j = equal = score = 0
     best = (0, 0, 0, 0)
     while i < len(a) and j < len(b) and score > best[0] - 10:
@@ -88,7 +112,7 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
             if score > best[0]:
                 best = (score, i, j, equal)
             continue
-        score -= 2
+        score -= cost
         # One changed, added or missing word: go on where the next two agree.
         for di, dj in ((1, 1), (1, 0), (0, 1)):
             x, y = a[i + di : i + di + 2], b[j + dj : j + dj + 2]
@@ -138,10 +162,10 @@ def parts(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], likeness:
     return [part for part, _ in done]
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
+def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], cost: int = 2) -> tuple[int, int, int, int, int]:
     """From and to in ``a``, from and to in ``b``, and the number of equal words."""
     (x, y), equal = chain[0], 0
-    left = _extend(a[:x][::-1], b[:y][::-1])
+    left = _extend(a[:x][::-1], b[:y][::-1], cost)
     at, other = x, y
     for nx, ny in chain[1:]:
         if nx - at != ny - other:
@@ -150,7 +174,7 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[i
     end = chain[-1][0] + _SEED_WORDS
     equal += int((a[at:end] == b[other : other + end - at]).sum())
     stop = other + end - at
-    right = _extend(a[end:], b[stop:])
+    right = _extend(a[end:], b[stop:], cost)
     return x - left[0], end + right[0], y - left[1], stop + right[1], equal + left[2] + right[2]
 
 
@@ -208,15 +232,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         entries.withColumns({"first_doc": F.first("doc").over(in_order), "first_at": F.first("at").over(in_order)})
         .where("doc != first_doc")
         .groupBy("doc", "first_doc")
-        .agg(F.collect_list(F.struct("at", "first_at")).alias("anchors"))
-        .where("size(anchors) > 1")  # a passage of that length has two seeds or more
+        .agg(F.collect_list("at").alias("at"), F.collect_list("first_at").alias("first_at"))
     )
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for pair in batch.column("anchors").to_pylist():
-                good = [c for c in chains([(p["at"], p["first_at"]) for p in pair]) if len(c) > 1]
+            for at, first_at in zip(batch.column("at"), batch.column("first_at")):
+                pair = np.stack([at.values.to_numpy(), first_at.values.to_numpy()], axis=1).astype(np.int64)
+                good = chains([(x, y) for x, y in thinned(pair).tolist()])
                 found.append([[x for anchor in c for x in anchor] for c in good])
             yield pa.record_batch(
                 [batch.column("doc"), batch.column("first_doc"), pa.array(found, pa.list_(pa.list_(pa.int64())))],
@@ -224,7 +248,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             )
 
     chained = stored(
-        anchors.mapInArrow(chain, f"doc {id_type}, first_doc {id_type}, chains array<array<bigint>>").where("size(chains) > 0"),
+        anchors.mapInArrow(chain, f"doc {id_type}, first_doc {id_type}, chains array<array<bigint>>"),
         "chains",
     )
 
@@ -250,10 +274,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     for part in parts(a, b, steps, likeness):
                         if any(s <= part[0][0] and part[-1][0] < e for s, e in done):
                             continue
-                        start, end, first, stop, equal = align(a, b, part)
-                        if end - start >= min_words and equal >= likeness * max(end - start, stop - first):
-                            done.append((start, end))
-                            out.append((r["doc"], start, end, r["first_doc"], first, equal))
+                        # The widest ends first; closer ones if they are not alike enough.
+                        for cost in (1, 2, 4):
+                            start, end, first, stop, equal = align(a, b, part, cost)
+                            if end - start < min_words:
+                                break
+                            if equal >= likeness * max(end - start, stop - first):
+                                done.append((start, end))
+                                out.append((r["doc"], start, end, r["first_doc"], first, equal))
+                                break
             types = [batch.schema.field("doc").type, pa.int64(), pa.int64(), batch.schema.field("doc").type, pa.int64(), pa.int64()]
             names = ["doc_id", "start", "end", "first_doc_id", "first_start", "equal_words"]
             columns = list(zip(*out)) or [()] * len(names)

@@ -96,3 +96,18 @@ def test_passage_that_a_document_holds_twice(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert {(r["start"], r["end"]) for r in shared_passages(docs).collect()} == {(0, 60), (160, 220)}
     assert len(remove_shared_passages(docs).where("doc_id = 2").first()["text"].split()) == 109
+
+
+def test_passages_with_changed_words(spark):
+    rng, rows = random.Random(6), []
+    shares = [(n, n * percent // 100) for n in (60, 80, 120) for percent in (5, 10, 15, 20)] * 20
+    for i, (n, changes) in enumerate(shares):
+        passage = words(rng, n)
+        copy = list(passage)
+        for at in rng.sample(range(1, n - 1), changes):
+            copy[at] = words(rng, 1)[0]
+        rows += [(2 * i + k, " ".join(words(rng, 40) + p + words(rng, 40)), 1, "s") for k, p in enumerate((passage, copy))]
+    found = {r["doc_id"] // 2 for r in shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for kind in range(12):
+        held = [i in found for i in range(kind, len(shares), 12)]
+        assert sum(held) >= (20 if kind % 4 < 2 else 18), (shares[kind], sum(held))
