@@ -22,12 +22,16 @@ from calltopics.shipping import ship_package
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|template|noscript|iframe|textarea|svg|math|object|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
-    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]{0,20000}+"|'[^']{0,20000}+'){0,400}+)>
-    |<(?P<end2>/?)(?P<tag2>[a-z][^\s/>]*+)(?P<attributes2>[^>]*+)>
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
     |<[!?/][^>]*+>""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_HINT = re.compile(r"""\b(class|id|role|aria-hidden|style)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))|(\bhidden\b)""", re.IGNORECASE)
+_QUOTE_OR_END = re.compile("[>\"']")
+# The last two alternatives step over the values of other attributes.
+_HINT = re.compile(
+    r"""\b(class|id|role|aria-hidden|style)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))|(\bhidden\b)|"[^"]*+"|'[^']*+'""",
+    re.IGNORECASE,
+)
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
@@ -68,6 +72,33 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+class _TagEnds:
+    """Finds where tags end, in time that grows with the length of the page only.
+
+    A ">" in a quoted value does not end a tag. If that leaves a tag without an
+    end, a quote was not closed, and the tag ends at its first ">". The quotes
+    passed on the way are remembered, as every tag that meets one ends like that.
+    """
+
+    def __init__(self, source: str):
+        self._source, self._last = source, {q: source.rfind(q) for q in "\"'"}
+        self._unclosed: set[int] = set()
+
+    def after(self, start: int) -> int:
+        """The place of the ">" that ends the tag whose attributes begin at ``start``."""
+        at, passed = start, []
+        while found := _QUOTE_OR_END.search(self._source, at):
+            quote = found.start()
+            if found[0] == ">":
+                return quote
+            passed.append(quote)
+            if quote in self._unclosed or quote == self._last[found[0]]:
+                break
+            at = self._source.index(found[0], quote + 1) + 1
+        self._unclosed.update(passed)
+        return self._source.index(">", start)
+
+
 class _Page:
     """The elements of a page in document order, with their text."""
 
@@ -79,23 +110,25 @@ class _Page:
         at, open_end = 0, False
         # Nothing after the last ">" is a whole tag; a tag begun there is dropped.
         marked_up = source.rfind(">") + 1
-        for token in _TOKEN.finditer(source, 0, marked_up):
+        ends = _TagEnds(source[:marked_up])
+        while token := _TOKEN.search(source, at, marked_up):
             if token.start() > at:
                 self._text(source[at : token.start()])
             at = token.end()
-            tag = token["tag"] or token["tag2"]
+            tag = token["tag"]
             if not tag:
                 open_end = at == marked_up and not re.search(r"-->\Z|</[a-z]+\s*>\Z|\A<[!?/][^-]", token[0][:3] + token[0][-20:], re.IGNORECASE)
                 continue
-            tag = tag.lower()
+            tag, end = tag.lower(), ends.after(at)
+            attributes, at = source[at:end], end + 1
             if tag not in _INLINE:
                 self._block += 1
-            if token["end"] or token["end2"]:
+            if token["end"]:
                 self._close(tag)
             elif tag in ("html", "body"):
                 continue
             else:
-                self._start(tag, token["attributes"] or token["attributes2"] or "")
+                self._start(tag, attributes)
         if at < len(source) and not open_end:
             self._text(re.split("<[A-Za-z/!?]", source[at:], maxsplit=1)[0])
 

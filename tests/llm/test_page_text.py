@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from calltopics.llm.page_text import extract_pages, main_text
@@ -41,3 +43,16 @@ def test_every_row_is_returned(spark):
     found = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect()
     assert [tuple(r) for r in found] == [(1, "u", LONG.strip()), (1, None, ""), (None, "v", "")]
     assert extract_pages(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
+def test_quoted_values_of_any_length():
+    value = "<p>no</p> hidden class='ad' " * 5_000
+    assert main_text(page(f'<article><div data-page="{value}"><p>{LONG}</p></div></article>')) == LONG.strip()
+    many = " ".join(f'data-{i}="a>b"' for i in range(1_000))
+    assert main_text(page(f"<article><div {many}><p>{LONG}</p></div></article>")) == LONG.strip()
+
+
+def test_unclosed_quotes_take_linear_time():
+    start = time.process_time()
+    assert main_text('<i ">" ' * 200_000 + '<i ">x').endswith("x")
+    assert time.process_time() - start < 20
