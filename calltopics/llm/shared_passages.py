@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from calltopics.llm.selection import texts_of
 from calltopics.llm.storage import stored
-from calltopics.llm.words import sequence_hashes, word_hashes
+from calltopics.llm.words import mix, sequence_hashes, word_hashes
 from calltopics.shipping import ship_package
 
 # Short and dense seeds, so that a passage with every fifth word changed keeps one.
@@ -33,6 +33,8 @@ _STRETCH = 4
 _ANCHOR_STEP = 16
 _ANCHOR_SCORE = 8
 _GAP_COST = 0.05
+# Seeds so many words apart are also looked up together.
+_PAIR_FROM, _PAIR_TO = 12, 44
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -63,6 +65,20 @@ def thinned(anchors: np.ndarray) -> np.ndarray:
     return anchors[keep]
 
 
+def seed_pairs(found: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each seed with the lowest-hashed one a little after it: a hash, and both places."""
+    best, after = np.full(len(found), np.iinfo(np.uint64).max), np.full(len(found), -1)
+    for step in range(1, len(found)):
+        apart = places[step:] - places[:-step]
+        if apart.min() > _PAIR_TO:
+            break
+        better = (apart >= _PAIR_FROM) & (apart <= _PAIR_TO) & (found[step:] < best[:-step])
+        at = np.flatnonzero(better)
+        best[at], after[at] = found[at + step], places[at + step]
+    held = after >= 0
+    return mix(found[held] * np.uint64(3) + best[held]), places[held], after[held]
+
+
 def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Best chains of anchors that rise in both documents; each anchor is in one.
 
@@ -190,8 +206,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     * NULL, empty and short texts, and rows without an id, give no row.
     * Rows that repeat an id and a text are one document. Other columns are ignored.
 
-    Each place of a seed links a document with the first one that has it, so a passage in
-    thousands of documents costs one comparison for each.
+    Each place of a seed links a document with the first one that has the seed, so
+    a passage in thousands of documents costs one comparison for each. That one
+    may hold only a piece of the passage, so pairs of nearby seeds link a document
+    with the first one that has both.
     """
     ship_package()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id IS NOT NULL")
@@ -227,10 +245,36 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
     )
     entries = classes.select("doc", F.inline(F.arrays_zip("seeds", "places"))).toDF("doc", "seed", "at")
-    in_order = Window.partitionBy("seed").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("seed").orderBy("doc", "at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    shared = stored(
+        entries.withColumns({"first": F.first(F.struct("doc", "at")).over(so_far), "next_doc": F.lead("doc").over(in_order)})
+        .where("first.doc != doc OR next_doc != doc")
+        .drop("next_doc"),
+        "shared-seeds",
+    )
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, pairs = [], []
+            for i, held in enumerate(batch.column("held")):
+                at, seed = (held.values.field(n).to_numpy() for n in ("at", "seed"))
+                pairs.append(seed_pairs(seed.view(np.uint64), at.astype(np.int64)))
+                docs.append(np.full(len(pairs[-1][0]), i))
+            if docs:
+                keys, at, after = (np.concatenate(c) for c in zip(*pairs))
+                columns = [batch.column("doc").take(pa.array(np.concatenate(docs))), pa.array(keys.view(np.int64)), pa.array(at), pa.array(after)]
+                yield pa.record_batch(columns, names=["doc", "seed", "at", "after"])
+
+    held = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("held"))
+    pairs = (
+        held.mapInArrow(pair_up, f"doc {id_type}, seed bigint, at bigint, after bigint")
+        .withColumn("first", F.first(F.struct("doc", "at", "after")).over(so_far))
+        .where("first.doc != doc")
+    )
     anchors = (
-        entries.withColumns({"first_doc": F.first("doc").over(in_order), "first_at": F.first("at").over(in_order)})
-        .where("doc != first_doc")
+        shared.where("first.doc != doc").selectExpr("doc", "first.doc AS first_doc", "CAST(at AS bigint) AS at", "CAST(first.at AS bigint) AS first_at")
+        .union(pairs.selectExpr("doc", "first.doc AS first_doc", "inline(array(named_struct('at', at, 'first_at', first.at), named_struct('at', after, 'first_at', first.after)))"))
         .groupBy("doc", "first_doc")
         .agg(F.collect_list("at").alias("at"), F.collect_list("first_at").alias("first_at"))
     )
@@ -295,6 +339,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             compare, f"doc_id {id_type}, start bigint, end bigint, first_doc_id {id_type}, first_start bigint, equal_words bigint"
         )
     )
+    # Several earlier documents may hold a passage: the widest match is kept, of equal ones that with the first.
+    widest = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id", "first_start")
+    reach = F.max("end").over(widest.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("reach", reach).where("reach IS NULL OR end > reach").drop("reach")
     copies = rows.join(classes.select("digest", "doc"), "digest").where("doc_id != doc")
     whole = copies.select(
         "doc_id", F.lit(0).cast("bigint").alias("start"), F.col("n_words").alias("end"),

@@ -111,3 +111,14 @@ def test_passages_with_changed_words(spark):
     for kind in range(12):
         held = [i in found for i in range(kind, len(shares), 12)]
         assert sum(held) >= (20 if kind % 4 < 2 else 18), (shares[kind], sum(held))
+
+
+def test_passages_of_which_earlier_documents_hold_pieces(spark):
+    rng, rows = random.Random(5), []
+    for i in range(0, 200, 4):
+        passage = words(rng, 55)
+        pieces = [passage[:40], passage[:0]] if i % 8 else [passage[:32], passage[20:]]
+        for k, piece in enumerate([*pieces, passage, passage]):
+            rows.append((i + k, " ".join(words(rng, 40) + piece + words(rng, 40)), 1, "s"))
+    found = shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"], r["first_doc_id"]) for r in found) == [(i + 3, 40, 95, i + 2) for i in range(0, 200, 4)]
