@@ -19,20 +19,31 @@ from calltopics.llm.source_mix import mix_sources
 from calltopics.llm.storage import stored
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``_row`` for each row, in the order of the ids.
+
+    Ids may be missing, repeated or stand for several texts; row numbers do not.
+    """
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return stored(in_order.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that fail no rule of the current quality policy."""
     return quality_ledger(docs).where(passes("v1")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near-duplicate texts, the document with the smallest id."""
-    others = similar_texts(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicate texts, one row: that with the smallest id."""
+    rows = _numbered(docs)
+    others = similar_texts(rows, "_row").where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the long passages that an earlier document has too."""
-    return remove_shared_passages(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = remove_shared_passages(_numbered(docs), "_row").select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

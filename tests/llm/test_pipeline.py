@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 
@@ -21,6 +22,20 @@ def test_stages_keep_the_columns(spark, tmp_path):
             assert docs.count() > 0.6 * before
 
 
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(3)
+    a, b, c, d, e, shared = (["".join(rng.choices("abcdefghij", k=5)) for _ in range(80)] for _ in range(6))
+    near = [*a[:-1], "changed"]
+    rows = [(1, a), (1, a), (2, near), (2, b), (None, c), (None, c), (3, shared + d), (None, shared + e), (4, None), (4, None)]
+    rows = [(i, t and " ".join(t), len(" ".join(t or []))) for i, t in rows]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int").repartition(3)
+    docs = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    left = [" ".join(t) for t in (a, b, c, shared + d, shared + e)]
+    assert sorted(r["text"] or "" for r in docs.collect()) == sorted([*left, "", ""])
+    docs = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert sorted(r["text"] or "" for r in docs.collect()) == sorted([*left[:-1], " ".join(e), "", ""])
+
+
 @pytest.mark.parametrize("job", ["toxicity", "likelihood", "quality", "page_texts", "source_mix"])
 def test_one_row_for_each_row(spark, job):
     folder = os.path.join(data_root(), "sf0.001")
