@@ -1,7 +1,7 @@
 """Groups of near-duplicate vectors, found through a pivot-permutation index.
 
-Every vector is described by its nearest reference points (pivots), in order
-of closeness. Inverted lists hold the vectors by pivot pairs, so two vectors
+Every vector is described by the set of its nearest reference points (pivots).
+Their order of closeness is not used. Inverted lists hold the vectors by pivot pairs, so two vectors
 meet in a list exactly when they share at least two of their nearest pivots.
 Vectors that meet are then compared exactly, once.
 """
