@@ -82,9 +82,9 @@ def parse_extract_replies(replies: DataFrame) -> DataFrame:
 
 
 def usable_mentions(replies: DataFrame) -> DataFrame:
-    """One row per non-NULL topic of every usable distinct reply."""
+    """One row per non-NULL topic of every usable distinct reply; other replies have no topics."""
     parsed = parse_extract_replies(replies)
-    return parsed.where("usable").select(F.explode("topics").alias("topic")).where(F.col("topic").isNotNull())
+    return parsed.select(F.explode_outer("topics").alias("topic")).where(F.col("topic").isNotNull())
 
 
 def call_outcomes(replies: DataFrame, keys=("contact_id",)) -> DataFrame:

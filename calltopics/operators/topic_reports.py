@@ -229,9 +229,11 @@ def candidate_coverage_by_day(extracted: DataFrame, candidates: DataFrame) -> Da
     exact topic string, is a candidate. Mentions are reduced to distinct
     (day, call) pairs before anything meets the call counts.
     """
-    ok = extracted.where("succeeded")
-    calls = ok.groupBy("data_date").agg(F.count_distinct("contact_id").alias("n_calls"))
-    mentions = ok.select("contact_id", "data_date", "language", F.explode("topics").alias("topic"))
+    # Failed calls have no topics. Counting with a condition keeps Spark from
+    # filtering on the parsed replies, which would parse them once more.
+    done = F.when(F.col("succeeded"), F.col("contact_id"))
+    calls = extracted.groupBy("data_date").agg(F.count_distinct(done).alias("n_calls")).where("n_calls > 0")
+    mentions = extracted.select("contact_id", "data_date", "language", F.explode_outer("topics").alias("topic"))
     covered = (
         mentions.join(candidates.select("language", "topic"), ["language", "topic"], "left_semi")
         .groupBy("data_date")

@@ -22,14 +22,19 @@ CANDIDATE_COLUMNS = ["topic_id", "language", "level1", "level2", "level3", "topi
 def explode_topics(extracted: DataFrame) -> DataFrame:
     """One row per element of each call's topic list, NULL elements included.
 
-    Rows without topics, failed extractions among them, give no row.
+    Rows without topics, failed extractions among them, give no row. They are
+    removed after the outer explode: a plain one makes Spark filter on
+    ``topics`` first, and that filter repeats the JSON parsing behind it.
     """
-    return extracted.select(
+    exploded = extracted.select(
         "contact_id",
         "data_date",
         "language",
-        F.posexplode("topics").alias("pos", "topic"),
-    ).select("contact_id", "data_date", "language", F.col("pos").cast("int").alias("pos"), "topic")
+        F.posexplode_outer("topics").alias("pos", "topic"),
+    )
+    return exploded.where("pos IS NOT NULL").select(
+        "contact_id", "data_date", "language", F.col("pos").cast("int").alias("pos"), "topic"
+    )
 
 
 def topic_frequency(mentions: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def topic_counts_stream(
     """Running mentions per topic of usable replies, each logged reply counted once."""
     replies = stream_table(spark, replies_source, EXTRACT_REPLIES_SCHEMA, max_files)
     unique = replies.dropDuplicates(["contact_id", "attempt"])
-    parsed = with_extraction_fields(unique).where("usable")
-    topics = parsed.select(F.explode("topics").alias("topic")).where(F.col("topic").isNotNull())
+    parsed = with_extraction_fields(unique)  # unusable replies have no topics
+    topics = parsed.select(F.explode_outer("topics").alias("topic")).where(F.col("topic").isNotNull())
     counts = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_each_batch(out_path))
     return _run(writer, checkpoint, once)

@@ -37,3 +37,11 @@ def test_stored_stage_is_read_from_storage(spark, sf001):
     stage = extract_topics_all_calls(spark, sf001)
     plan = plan_of(stage)
     assert "FileScan parquet" in plan and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_replies_are_parsed_once(spark, sf001):
+    from calltopics.plans.topics import candidate_coverage_by_day, candidate_topics, topic_frequency
+
+    for job, replies_read in ((topic_frequency, 1), (candidate_topics, 1), (candidate_coverage_by_day, 3)):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") <= 8 * replies_read, job.__name__
