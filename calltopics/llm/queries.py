@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltopics.llm.license_notices import find_notices
 from calltopics.llm.packing import pack_documents
 from calltopics.llm.page_text import extract_pages
 from calltopics.llm.quality_rules import passes, quality_ledger
@@ -20,6 +21,7 @@ from calltopics.llm.similar_texts import similar_texts
 from calltopics.llm.similar_vectors import similar_vectors
 from calltopics.llm.source_mix import mix_shares
 from calltopics.llm.text_likelihood import score_texts
+from calltopics.llm.token_alignment import align_documents
 from calltopics.llm.token_files import read_token_files, write_token_files
 from calltopics.llm.toxic_spans import fit_spans, sample_labelled, tag_toxic
 
@@ -28,8 +30,8 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -102,3 +104,16 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a mix of all sources takes of every document."""
     return mix_shares(table(spark, source_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in every document."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligned = align_documents(table(spark, source_dir, "documents"), *paths, hashed=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that every document names."""
+    found = find_notices(table(spark, source_dir, "documents"))
+    return found.withColumnsRenamed({"n_phrases": "n_base", "phrase_labels": "base_labels"})
