@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from calltopics.plans import calls, replies, streaming_jobs, topics
+from calltopics.plans import calls, replies, streaming_jobs, topics, upkeep
 
-MODULES = (calls, replies, topics, streaming_jobs)
+MODULES = (calls, replies, topics, streaming_jobs, upkeep)
 
 
 def jobs() -> dict:

@@ -65,3 +65,37 @@ def stored_or_build(spark: SparkSession, path: str, build, fmt: str = "parquet")
     if stage_exists(spark, path, fmt):
         return read_stage(spark, path, fmt), True
     return store(build(), path, fmt), False
+
+
+def _version(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/v{number}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Location of the newest whole version of a stage that jobs replace while they read it.
+
+    Versions are numbered folders below ``path``. A version counts from the moment
+    its write committed, so the marker of that commit is also the switch.
+    """
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    numbers = sorted((int(n[1:]) for n in names if n[:1] == "v" and n[1:].isdigit()), reverse=True)
+    return next((_version(path, n) for n in numbers if stage_exists(spark, _version(path, n))), None)
+
+
+def replace_version(df: DataFrame, path: str, forget: bool = False) -> DataFrame:
+    """Stores ``df`` as the next version of the stage at ``path`` and returns the stored copy.
+
+    ``df`` may read the current version. A job that stops before the end leaves
+    that version current. With ``forget``, the version before is then overwritten
+    with an empty table, so that rows left out of ``df`` are gone from storage.
+    """
+    spark = df.sparkSession
+    old = current_version(spark, path)
+    number = int(old.rsplit("/v", 1)[1]) + 1 if old else 1
+    new = store(df, _version(path, number))
+    if forget and old:
+        write_stage(new.limit(0), old)
+    return new

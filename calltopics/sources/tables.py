@@ -1,7 +1,8 @@
 """Readers for the input tables, always with declared column types.
 
-Each reader takes the folder that holds the tables and returns a lazy
-DataFrame; filters and projections applied later reach the Parquet scan.
+Each reader takes the place of the tables and returns a lazy DataFrame; filters
+and projections applied later reach the scan. The place is a folder of Parquet
+files, or ``catalog:<database>`` for tables registered in the session's catalog.
 """
 
 from __future__ import annotations
@@ -45,6 +46,15 @@ TOPIC_VOCABULARY_SCHEMA = T.StructType(
     ]
 )
 
+REQUEST_TEXTS_SCHEMA = T.StructType(
+    [
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("text_md5", T.StringType()),
+    ]
+)
+
+# The tables every run of the taxonomy job reads.
 SCHEMAS = {
     "call_meta": CALL_META_SCHEMA,
     "call_text": CALL_TEXT_SCHEMA,
@@ -55,19 +65,40 @@ SCHEMAS = {
 # The vocabulary is a short closed list; a longer table is refused rather than
 # shipped to every task.
 MAX_VOCABULARY = 10_000
+CATALOG = "catalog:"
 
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Reads one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    schema = schema or SCHEMAS[name]
+    if source_dir.startswith(CATALOG):
+        rows = spark.read.table(f"{source_dir.removeprefix(CATALOG)}.{name}")
+        return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+    return spark.read.schema(schema).parquet(table_path(source_dir, name))
+
+
+def _contents_key(spark: SparkSession, source_dir: str) -> str:
+    """Short digest of all rows of the input tables, whatever their order."""
+    total = 0
+    for name, schema in SCHEMAS.items():
+        row = F.xxhash64(F.lit(name), *[f.name for f in schema]).cast("decimal(38,0)")
+        found = read_table(spark, source_dir, name).agg(F.count("*").alias("n"), F.sum(row).alias("rows")).first()
+        total = (total * 31 + found["n"] + int(found["rows"] or 0)) % (1 << 64)
+    return f"rows-{total:016x}"
 
 
 def files_key(spark: SparkSession, source_dir: str) -> str:
-    """Short digest of the input files' names, sizes and times; their contents are not read."""
+    """Short digest that changes with the input.
+
+    For a folder it covers the files' names, sizes and times, and reads no
+    contents. Catalog tables need not have files, so their rows are summed up.
+    """
+    if source_dir.startswith(CATALOG):
+        return _contents_key(spark, source_dir)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -90,6 +121,11 @@ def read_extract_replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "extract_replies")
 
 
+def read_request_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which transcript, by MD5, each logged request carried."""
+    return read_table(spark, source_dir, "request_texts", REQUEST_TEXTS_SCHEMA)
+
+
 def read_topic_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "topic_vocabulary")
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("call_meta", "call_text", "extract_replies", "topic_vocabulary")
+TABLES = ("call_meta", "call_text", "extract_replies", "topic_vocabulary", "request_texts")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

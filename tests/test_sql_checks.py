@@ -2,10 +2,12 @@
 
 import pytest
 
-from calltopics.plans import calls, calls_sql, replies, replies_sql, streaming_jobs, topics, topics_sql
+from calltopics.plans import calls, calls_sql, replies, replies_sql, streaming_jobs, topics, topics_sql, upkeep, upkeep_sql
 from tests.compare import assert_same
 
 CASES = {
+    "calls_to_reextract": (upkeep.calls_to_reextract, upkeep_sql.CALLS_TO_REEXTRACT_SQL),
+    "purge_unmasked_calls": (upkeep.purge_unmasked_calls, upkeep_sql.PURGE_UNMASKED_CALLS_SQL),
     "scan_call_meta": (calls.scan_call_meta, calls_sql.SCAN_CALL_META_SQL),
     "scan_call_text": (calls.scan_call_text, calls_sql.SCAN_CALL_TEXT_SQL),
     "join_calls": (calls.join_calls, calls_sql.JOIN_CALLS_SQL),
