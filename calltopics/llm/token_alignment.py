@@ -37,14 +37,14 @@ from calltopics.shipping import ship_package
 # Ends that one piece merges.
 _PIECE = 64
 # Documents are aligned together up to about this many bytes of text: a block.
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
 # Both tokenizers start a new token at a single space between two other characters.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 # A pair of ids is kept as one number, b's id in the lower bits.
 _ID_BITS = 20
-# Words remembered before the memory is emptied, a few hundred MB at most.
-_MOST_WORDS = 600_000
+# Words remembered before the memory is emptied, about 100 MB.
+_MOST_WORDS = 250_000
 
 
 def merge_positions(a: np.ndarray, b: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
