@@ -41,7 +41,9 @@ class RetryPolicy:
     ``backoff_base_s * backoff_factor ** (attempt - 1)`` seconds, capped at
     ``backoff_cap_s``, plus up to ``jitter`` of that; a 401 asks the client to
     refresh its credentials; a malformed reply raises the seed by one; any
-    other failure, including a dropped connection, waits ``other_wait_s``.
+    other failure, including a dropped connection, waits ``other_wait_s``. With
+    ``new_seed_after_error`` any other error reply raises the seed too: at
+    temperature 0 an unchanged request would fail in the same way again.
     """
 
     max_attempts: int = 3
@@ -51,12 +53,13 @@ class RetryPolicy:
     backoff_cap_s: float = 540.0
     jitter: float = 0.1
     other_wait_s: float = 3.0
+    new_seed_after_error: bool = False
     on_error: str = "keep"  # "keep": row kept with its error; "raise": fail the job
 
 
 EXTRACT_POLICY = RetryPolicy(max_attempts=3, on_error="keep")
-GROUP_POLICY = RetryPolicy(max_attempts=3, on_error="raise")
-LABEL_POLICY = RetryPolicy(max_attempts=10, on_error="raise")
+GROUP_POLICY = RetryPolicy(max_attempts=3, new_seed_after_error=True, on_error="raise")
+LABEL_POLICY = RetryPolicy(max_attempts=10, new_seed_after_error=True, on_error="raise")
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,13 @@ with its error so the caller can fail the job after storing what it paid for.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltopics.config import TaxonomyConfig
+from calltopics.config import ModelSettings, RetryPolicy, TaxonomyConfig
 from calltopics.functions.replies import (
     GROUP_CONTENT_SCHEMA,
     LABEL_CONTENT_SCHEMA,
@@ -23,7 +24,7 @@ from calltopics.functions.replies import (
     parse_content,
     reply_content,
 )
-from calltopics.functions.topics import format_indexed_topic, ordered_join
+from calltopics.functions.topics import ANY_SPACE, format_indexed_topic, ordered_join, topic_level
 from calltopics.operators.inference import ModelClient, chat_request, run_requests
 from calltopics.operators.ordering import number_rows
 from calltopics.operators.topics import index_topics_by_category
@@ -83,51 +84,83 @@ def _reply_status(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("status_code", F.when(F.col("_content").isNotNull(), F.col("last_status").cast("string")))
 
 
-def group_topics(
-    candidates: DataFrame,
+def _error() -> Column:
+    status = F.coalesce(F.col("last_status").cast("string"), F.lit("none"))
+    return F.when(F.col("status_code").isNull(), F.concat(F.lit("no usable reply, http "), status))
+
+
+def _ask(
+    rows: DataFrame, keys: Sequence[str], system: Column, settings: ModelSettings, policy: RetryPolicy, config: TaxonomyConfig,
+    required_key: str, client_factory: Callable[[], ModelClient], sleep, replies_at: str | None, context_col: str | None,
+) -> DataFrame:
+    """Sends each row's ``topic_list`` behind the ``system`` message."""
+    extra = [context_col] if context_col else []
+    request = chat_request(
+        system, F.col("topic_list"), settings.model, settings.temperature, settings.max_tokens, policy.first_seed
+    )
+    kwargs = {} if sleep is None else {"sleep": sleep}
+    return run_requests(
+        rows.select(*keys, request.alias("request_json"), *extra), keys, client_factory, policy, config.request_parallelism,
+        required_keys=(required_key,), per_partition=config.requests_per_partition, replies_at=replies_at,
+        context_col=context_col, **kwargs,
+    )
+
+
+def group_lists(
+    lists: DataFrame,
+    keys: Sequence[str],
     client_factory: Callable[[], ModelClient],
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
-    order_col: str = "topic",
-    shift: int = 0,
     replies_at: str | None = None,
+    context_col: str | None = None,
 ) -> DataFrame:
-    """Clusters of like candidates, one model request per category chunk.
+    """Clusters of like topics, one model request per numbered ``topic_list``.
 
-    Columns: language, level1, chunk, clusters (id lists as replied),
-    status_code ('200' on success, else NULL), error, n_attempts.
-    ``replies_at``, if given, names the folder that keeps the raw replies.
+    Columns: ``keys``, clusters (id lists as replied), status_code ('200' on
+    success, else NULL), error, n_attempts. ``replies_at``, if given, names the
+    folder that keeps the raw replies; ``context_col`` reaches the client only.
     """
-    settings = config.group_model
-    lists = pack_topic_lists(candidates, config.chunk_size, order_col, shift)
-    requests = lists.select(
-        "language",
-        "level1",
-        "chunk",
-        chat_request(
-            F.lit(config.group_template or GROUP_TEMPLATE), F.col("topic_list"), settings.model, settings.temperature,
-            settings.max_tokens, config.group_policy.first_seed,
-        ).alias("request_json"),
-    )
-    kwargs = {} if sleep is None else {"sleep": sleep}
-    sent = run_requests(
-        requests, ["language", "level1", "chunk"], client_factory, config.group_policy,
-        config.request_parallelism, required_keys=("index_consolidated",),
-        per_partition=config.requests_per_partition, replies_at=replies_at, **kwargs,
+    system = F.lit(config.group_template or GROUP_TEMPLATE)
+    sent = _ask(
+        lists, keys, system, config.group_model, config.group_policy, config, "index_consolidated", client_factory, sleep,
+        replies_at, context_col,
     )
     content = parse_content(reply_content(envelope(F.col("last_body"))), GROUP_CONTENT_SCHEMA)
-    parsed = _reply_status(sent.withColumn("_content", content))
-    return parsed.select(
-        "language",
-        "level1",
-        "chunk",
+    return _reply_status(sent.withColumn("_content", content)).select(
+        *keys,
         F.col("_content.index_consolidated").alias("clusters"),
         "status_code",
-        F.when(F.col("status_code").isNull(), F.concat(F.lit("no usable reply, http "), F.coalesce(F.col("last_status").cast("string"), F.lit("none")))).alias("error"),
+        _error().alias("error"),
         F.size("attempts").alias("n_attempts"),
     )
 
 
+def group_topics(
+    candidates: DataFrame,
+    client_factory: Callable[[], ModelClient],
+    config: TaxonomyConfig = TaxonomyConfig(),
+    sleep=None,
+    order_col: str = "topic",
+    shift: int = 0,
+    replies_at: str | None = None,
+) -> DataFrame:
+    """Clusters of like candidates, one model request per category chunk; see ``group_lists``."""
+    lists = pack_topic_lists(candidates, config.chunk_size, order_col, shift)
+    return group_lists(lists, ["language", "level1", "chunk"], client_factory, config, sleep, replies_at)
+
+
+def numbering_faults(clusters: Column, n_topics: Column) -> list[Column]:
+    """How many topics of a list a grouping reply left out, repeated, and made up."""
+    ids = F.flatten(clusters)
+    known = F.filter(ids, lambda i: i.between(1, n_topics))
+    return [
+        (n_topics - F.size(F.array_distinct(known))).alias("n_omitted"),
+        (F.size(known) - F.size(F.array_distinct(known))).alias("n_repeated"),
+        (F.size(ids) - F.size(known)).alias("n_unknown"),
+    ]
+
+
 def cluster_members(groups: DataFrame) -> DataFrame:
     """One row per member occurrence: language, source_level1, chunk, member_ids, topic_id."""
     clusters = groups.select(
@@ -158,26 +191,19 @@ def label_clusters(
     config: TaxonomyConfig = TaxonomyConfig(),
     sleep=None,
     replies_at: str | None = None,
+    keys: Sequence[str] = ("language", "source_level1", "chunk", "member_ids"),
+    context_col: str | None = None,
 ) -> DataFrame:
     """One topic path and description per cluster, in the cluster's language.
 
-    ``replies_at``, if given, names the folder that keeps the raw replies, so a
-    restart can reuse them instead of asking again.
+    ``keys`` identify a cluster. ``replies_at``, if given, names the folder that
+    keeps the raw replies, so a restart can reuse them instead of asking again.
+    ``context_col`` reaches the client only.
     """
-    settings = config.label_model
     system = F.replace(F.lit(config.label_template or LABEL_TEMPLATE), F.lit(LANGUAGE_TOKEN), F.col("language"))
-    keys = ["language", "source_level1", "chunk", "member_ids"]
-    requests = clusters.select(
-        *keys,
-        chat_request(
-            system, F.col("topic_list"), settings.model, settings.temperature,
-            settings.max_tokens, config.label_policy.first_seed,
-        ).alias("request_json"),
-    )
-    kwargs = {} if sleep is None else {"sleep": sleep}
-    sent = run_requests(
-        requests, keys, client_factory, config.label_policy, config.request_parallelism,
-        required_keys=("topic_consolidated",), per_partition=config.requests_per_partition, replies_at=replies_at, **kwargs,
+    sent = _ask(
+        clusters, keys, system, config.label_model, config.label_policy, config, "topic_consolidated", client_factory, sleep,
+        replies_at, context_col,
     )
     content = parse_content(reply_content(envelope(F.col("last_body"))), LABEL_CONTENT_SCHEMA)
     parsed = _reply_status(sent.withColumn("_content", content)).select(
@@ -185,10 +211,10 @@ def label_clusters(
         "status_code",
         F.col("_content.topic_consolidated").alias("topic"),
         F.coalesce(F.col("_content.topic_description"), F.col("_content.topics_description")).alias("description"),
-        F.when(F.col("status_code").isNull(), F.concat(F.lit("no usable reply, http "), F.coalesce(F.col("last_status").cast("string"), F.lit("none")))).alias("error"),
+        _error().alias("error"),
         F.size("attempts").alias("n_attempts"),
     )
-    return clusters.join(parsed, keys, "left")
+    return clusters.join(parsed, list(keys), "left")
 
 
 def audit_clusters(groups: DataFrame, candidates: DataFrame, chunk_size: int | None = None) -> DataFrame:
@@ -221,8 +247,6 @@ def audit_clusters(groups: DataFrame, candidates: DataFrame, chunk_size: int | N
 
 def _label_order(topic):
     """Sort key that puts labels with the same levels 2 and 3 side by side, whatever their spacing or case."""
-    from calltopics.functions.topics import ANY_SPACE, topic_level
-
     def norm(c):
         return F.regexp_replace(F.lower(c), ANY_SPACE + "+", " ")
 
@@ -231,8 +255,6 @@ def _label_order(topic):
 
 def _as_candidates(clusters: DataFrame) -> DataFrame:
     """Cluster labels as grouping candidates carrying their cluster's count and members."""
-    from calltopics.functions.topics import topic_level
-
     return clusters.select(
         F.lit(0).cast("long").alias("topic_id"),
         "language",
@@ -249,44 +271,36 @@ def _as_candidates(clusters: DataFrame) -> DataFrame:
 def recluster_until_stable(
     candidates: DataFrame,
     group_client: Callable[[], ModelClient],
-    label_client: Callable[[], ModelClient],
+    label_client: Callable[[], ModelClient] | None,
     config: TaxonomyConfig,
     store: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
     """Chunked grouping repeated on cluster labels until no more clusters merge.
 
-    Round 1 groups the candidates in chunks of ``config.chunk_size`` (in
-    topic order) and labels every cluster. Each further round treats every
-    label as a candidate carrying its cluster's count and members, renumbers
-    the labels per category with variants of the same levels side by side,
-    chunks them (every other round shifted by half a chunk, so a pair split
-    by a chunk boundary meets in the next round), groups again, and labels
-    only clusters that merged. The loop stops after a round that merges
-    nothing when every category fits in one chunk, else after two such
-    rounds in a row (one with each chunk offset).
-    ``store(df, name)`` stores each round's model output before it is used.
+    Round 1 groups the candidates in chunks of ``config.chunk_size`` (in topic
+    order) and labels every cluster. Each further round treats every label as a
+    candidate carrying its cluster's count and members, renumbers the labels per
+    category with variants of the same levels side by side, cuts them into chunks,
+    groups again, and labels only clusters that merged. Every other round is cut
+    half a chunk later, so neighbours on both sides of a cut meet in the next
+    round. The loop stops once two such rounds in a row, one with each way to cut,
+    have merged nothing. Without ``label_client`` a cluster goes by its smallest
+    member. ``store(df, name)`` stores each round's model output before it is used.
     Columns: language, level1, topic, n, members (sorted), rounds.
     """
     chunk = config.chunk_size or 200
-    from dataclasses import replace
-
     cfg = replace(config, chunk_size=chunk)
-    seed = candidates.select(
-        "topic_id", "language", "level1", "level2", "level3", "topic", "n", F.array("topic").alias("members"),
-        F.col("topic").alias("_order"),
+    keys = ["language", "source_level1", "chunk", "member_ids"]
+    clusters = candidates.select(
+        "topic_id", "language", "level1", "level2", "level3", "topic", "n", F.array("topic").alias("members")
     )
-    clusters = None
-    rounds = 0
-    quiet_rounds = 0
-    while True:  # every round but the last ones merges clusters, so it ends
+    rounds = quiet_rounds = 0
+    while quiet_rounds < 2:  # every other round merges clusters, so it ends
         rounds += 1
-        first = clusters is None
-        cands = seed if first else _as_candidates(clusters)
-        order_col, shift = ("topic", 0) if first else ("_order", 0 if rounds % 2 == 0 else chunk // 2)
-        groups = store(
-            group_topics(cands.drop("_order") if first else cands, group_client, cfg, order_col=order_col, shift=shift),
-            f"groups_{rounds}",
-        )
+        first = rounds == 1
+        cands = clusters if first else _as_candidates(clusters)
+        order_col, shift = "topic" if first else "_order", chunk // 2 if rounds % 2 == 0 else 0
+        groups = store(group_topics(cands, group_client, cfg, order_col=order_col, shift=shift), f"groups_{rounds}")
         failed = groups.where(F.col("status_code").isNull()).count()
         if failed:
             # Without its clusters a category would vanish from the result.
@@ -295,34 +309,23 @@ def recluster_until_stable(
             "language", F.col("level1").alias("source_level1"), "chunk", "topic_id", "topic", "n", "members"
         )
         resolved = cluster_members(groups).join(numbered, ["language", "source_level1", "chunk", "topic_id"])
-        merged = resolved.groupBy("language", "source_level1", "chunk", "member_ids").agg(
+        merged = resolved.groupBy(*keys).agg(
             ordered_join(F.col("topic_id"), F.col("topic")).alias("topic_list"),
             F.sum("n").cast("long").alias("n"),
             F.array_sort(F.flatten(F.collect_list("members"))).alias("members"),
             F.count(F.lit(1)).alias("n_parts"),
-            F.min("topic").alias("only_topic"),
+            F.min("topic").alias("smallest"),
         )
         merged = store(merged, f"merged_{rounds}")
-        n_merged = merged.where(F.col("n_parts") > 1).count()
-        largest = cands.groupBy("language", "level1").count().agg(F.max("count")).first()[0] or 0
-        to_label = merged if first else merged.where(F.col("n_parts") > 1)
-        labelled = store(
-            label_clusters(to_label.drop("members", "n_parts", "only_topic"), label_client, cfg)
-            .select("language", "source_level1", "chunk", "member_ids", "topic"),
-            f"labels_{rounds}",
-        )
-        named = merged.join(labelled, ["language", "source_level1", "chunk", "member_ids"], "left")
-        clusters = store(
-            named.select(
-                "language",
-                F.col("source_level1").alias("level1"),
-                F.coalesce(F.col("topic"), F.col("only_topic")).alias("topic"),
-                "n",
-                "members",
-            ),
-            f"clusters_{rounds}",
-        )
-        quiet_rounds = quiet_rounds + 1 if n_merged == 0 else 0
-        if quiet_rounds and (largest <= chunk or quiet_rounds >= 2):
-            break
+        several = F.col("n_parts") > 1
+        quiet = merged.where(several).isEmpty()
+        name = F.col("smallest")
+        if label_client is not None:
+            to_label = merged if first else merged.where(several)
+            labels = label_clusters(to_label.select(*keys, "topic_list"), label_client, cfg).select(*keys, "topic")
+            merged, name = merged.join(store(labels, f"labels_{rounds}"), keys, "left"), F.coalesce(F.col("topic"), name)
+        columns = ["language", F.col("source_level1").alias("level1"), name.alias("topic"), "n", "members"]
+        clusters = store(merged.select(*columns), f"clusters_{rounds}")
+        # The first round's order doesn't put like topics side by side.
+        quiet_rounds = quiet_rounds + 1 if quiet and not first else 0
     return clusters.withColumn("rounds", F.lit(rounds))

@@ -117,6 +117,7 @@ def request_with_retries(
         elif status == 200:
             seed += 1
         else:
+            seed += policy.new_seed_after_error and status is not None
             sleep(policy.other_wait_s)
     return log
 
