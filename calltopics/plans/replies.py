@@ -12,18 +12,23 @@ from calltopics.operators import quality, replies
 from calltopics.operators.extraction import build_extract_requests as build_requests
 from calltopics.plans.inputs import DEFAULT, SAMPLED, config_for, extracted, prepared
 from calltopics.session import fresh_dir
-from calltopics.sources.stages import read_stage, write_stage
+from calltopics.sources.stages import note_counts, read_stage, write_stage
 from calltopics.sources.tables import read_extract_replies
 
 log = logging.getLogger(__name__)
 
 
-def store_counted(df: DataFrame, path: str, name: str) -> DataFrame:
-    """Stores a stage, reporting its rows and successful rows from the same write."""
+def store_counted(df: DataFrame, path: str, name: str, counts_at: str | None = None) -> DataFrame:
+    """Stores a stage, reporting its rows and successful rows from the same write.
+
+    ``counts_at``, if given, names the ledger that notes them.
+    """
     obs = Observation(name)
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("succeeded")).alias("succeeded"))
     write_stage(counted, path)
     metrics = obs.get
+    if counts_at:
+        note_counts(df.sparkSession, counts_at, name, metrics["rows"], metrics["succeeded"])
     log.info("%s: %s of %s rows succeeded, stored at %s", name, metrics["succeeded"], metrics["rows"], path)
     return read_stage(df.sparkSession, path)
 

@@ -37,7 +37,7 @@ from calltopics.plans.inputs import DEFAULT, config_for
 from calltopics.plans.replies import store_counted
 from calltopics.session import fresh_dir, run_dir, source_key
 from calltopics.sources import exports
-from calltopics.sources.stages import read_stage, stage_exists, store, store_counted as store_rows, write_stage
+from calltopics.sources.stages import note_counts, read_stage, stage_exists, store, store_counted as store_rows, write_stage
 from calltopics.sources.tables import files_key, read_call_meta, read_call_text, read_extract_replies
 
 log = logging.getLogger(__name__)
@@ -93,6 +93,11 @@ class Stages:
     def report(self) -> str:
         return self._at("report")
 
+    @property
+    def counts(self) -> str:
+        """Ledger of the rows and successful requests of each stage."""
+        return self._at("counts")
+
 
 def default_stages(spark: SparkSession, source_dir: str, config: TaxonomyConfig, job: str) -> Stages:
     """Stage folder below the shared folder, keyed by input folder, settings and input files.
@@ -130,6 +135,7 @@ def generate_topics(
     stage_path: str | None = None,
     extract_client: ClientFactory | None = None,
     replies_at: str | None = None,
+    counts_at: str | None = None,
 ) -> DataFrame:
     """Stages 1 and 2: prepare, profile, sample, extract, store.
 
@@ -137,6 +143,7 @@ def generate_topics(
     restricted to the sampled calls; with one, each sampled call is sent to
     the model once and the attempts are stored next to the stage. Replies are
     kept under ``replies_at`` (default: next to the stage) and used again.
+    ``counts_at`` names the ledger that notes the stage's counts.
     """
     calls = call_ops.prepare_calls(read_call_meta(spark, source_dir), read_call_text(spark, source_dir), config)
     path = stage_path or fresh_dir(spark, "extraction")
@@ -157,20 +164,22 @@ def generate_topics(
     else:
         stage, attempts = extract_topics(sampled, extract_client, config, replies_at=replies_at or f"{path}_replies")
         write_stage(attempts, f"{path}_log")
-    return store_counted(stage, path, "extraction")
+    return store_counted(stage, path, "extraction", counts_at)
 
 
 # Stages 3 to 5 -------------------------------------------------------------
 
 
-def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> tuple[DataFrame, int]:
+def store_checked(
+    df: DataFrame, path: str, name: str, on_error: str, stages: Stages | None = None
+) -> tuple[DataFrame, int]:
     """Stores a model stage derived from stored replies, failing if a request got no usable reply.
 
     Failures are counted before the write (``df`` reads stored replies, so
     this sends nothing). With ``on_error='raise'`` a failing stage is written
     to ``path + '_failed'`` for inspection, never to ``path``, so a restart
-    does not take it for a finished stage. Returns the stored copy and its
-    row count.
+    does not take it for a finished stage. The counts go to the ledger of
+    ``stages``. Returns the stored copy and its row count.
     """
     counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("status_code").isNull()).alias("failed")).first()
     rows, failed = int(counts["rows"]), int(counts["failed"])
@@ -179,6 +188,8 @@ def _store_checked(df: DataFrame, path: str, name: str, on_error: str) -> tuple[
         write_stage(df, f"{path}_failed")
         raise RuntimeError(f"{name}: {failed} requests got no usable reply; stored at {path}_failed")
     write_stage(df, path)
+    if stages:
+        note_counts(df.sparkSession, stages.counts, name, rows, rows - failed)
     return read_stage(df.sparkSession, path), rows
 
 
@@ -198,16 +209,17 @@ def consolidate_stage(
     if stage_exists(spark, stages.groups):
         groups, n_groups = read_stage(spark, stages.groups), "reused"
     else:
-        groups, n_groups = _store_checked(
+        groups, n_groups = store_checked(
             cons.group_topics(candidates, group_client, config, replies_at=stages.replies_of("group")),
             stages.groups,
             "grouping",
             config.group_policy.on_error,
+            stages,
         )
     clusters = cons.rollup_clusters(groups.where(F.col("status_code").isNotNull()), candidates, config.chunk_size)
     labelled = cons.label_clusters(clusters, label_client, config, replies_at=stages.replies_of("label"))
-    stored, n_clusters = _store_checked(
-        labelled.drop("chunk", "error", "n_attempts"), stages.consolidated, "labelling", config.label_policy.on_error
+    stored, n_clusters = store_checked(
+        labelled.drop("chunk", "error", "n_attempts"), stages.consolidated, "labelling", config.label_policy.on_error, stages
     )
     log.info("candidates: %s, categories: %s, clusters: %s", n_candidates, n_groups, n_clusters)
     return stored
@@ -240,6 +252,7 @@ def finalize_stage(consolidated: DataFrame, stages: Stages, config: TaxonomyConf
         stages.finalized,
     )
     metrics = obs.get
+    note_counts(consolidated.sparkSession, stages.counts, "final", metrics["rows"])
     log.info("final topics: %s, threshold %s, cap met: %s", metrics["rows"], metrics["threshold"], metrics["cap_met"])
     final = read_stage(consolidated.sparkSession, stages.finalized)
     publish(final, stages)
@@ -277,7 +290,7 @@ def build_taxonomy(
         log.info("extraction stage reused from %s", stages.extraction)
     else:
         extraction = generate_topics(
-            spark, source_dir, config, stages.extraction, extract_client, stages.replies_of("extraction")
+            spark, source_dir, config, stages.extraction, extract_client, stages.replies_of("extraction"), stages.counts
         )
     if stop_after == "extraction":
         return extraction

@@ -99,12 +99,14 @@ FROM m GROUP BY level1
 # Any white space a strip removes, written out for RE2.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
+def normal_form(col: str) -> str:
+    return f"""array_to_string(list_transform(string_split(lower({col}), '|'),
+                  lambda p: regexp_replace(p, '^{_WS}+|{_WS}+$', '', 'g')), ' | ')"""
+
+
 TOPIC_VARIANTS_SQL = f"""
 WITH f AS ({TOPIC_FREQUENCY_SQL}),
-nf AS (SELECT language, topic, n,
-              array_to_string(list_transform(string_split(lower(topic), '|'),
-                  lambda p: regexp_replace(p, '^{_WS}+|{_WS}+$', '', 'g')), ' | ') AS normal_form
-       FROM f WHERE topic IS NOT NULL)
+nf AS (SELECT language, topic, n, {normal_form('topic')} AS normal_form FROM f WHERE topic IS NOT NULL)
 SELECT language, normal_form, list_sort(list(topic)) AS variants, CAST(sum(n) AS BIGINT) AS n
 FROM nf GROUP BY language, normal_form HAVING count(*) >= 2
 """

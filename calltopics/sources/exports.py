@@ -1,4 +1,8 @@
-"""Publishing the final taxonomy: a JSON Lines tag list and a CSV report."""
+"""Publishing the final taxonomy: a JSON Lines tag list and a CSV report.
+
+Both list the topics in ascending order of topic, then language, by UTF-8 bytes.
+Each file holds a range of that order, so files read by name are sorted as a whole.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +32,8 @@ def export_tags(final: DataFrame, path: str) -> None:
     Non-ASCII text is written as itself. Spark's JSON writer never escapes it.
     """
     (
-        final.select(final["topic"].alias("tag"), "description")
+        final.orderBy("topic", "language")
+        .select(final["topic"].alias("tag"), "description")
         .write.mode("overwrite")
         .option("ignoreNullFields", "false")
         .json(path)
@@ -41,7 +46,7 @@ def read_tags(spark: SparkSession, path: str) -> DataFrame:
 
 def export_report(final: DataFrame, path: str) -> None:
     """The seven report columns as CSV with a header line, quoted where needed."""
-    final.select(*REPORT_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    final.select(*REPORT_COLUMNS).orderBy("topic", "language").write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,8 @@ so a lost executor or a second action never repeats a paid request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -49,9 +50,6 @@ def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def store_counted(df: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, int]:
     """Like ``store``, also returning the row count, taken during the write."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     obs = Observation("rows")
     write_stage(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt)
     return read_stage(df.sparkSession, path, fmt), int(obs.get["rows"])
@@ -99,3 +97,19 @@ def replace_version(df: DataFrame, path: str, forget: bool = False) -> DataFrame
     if forget and old:
         write_stage(new.limit(0), old)
     return new
+
+
+def note_counts(spark: SparkSession, path: str, stage: str, n_rows: int, n_ok: int | None = None) -> None:
+    """Adds one line to the ledger of stage counts at ``path``.
+
+    The counts are those taken while the stage was written. ``n_ok`` is the number
+    of successful model requests, for stages that make any.
+    """
+    line = spark.createDataFrame([(stage, n_rows, n_ok)], "stage string, n_rows bigint, n_ok bigint").coalesce(1)
+    line.withColumn("noted_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The latest counts of every stage in the ledger."""
+    newest = F.max_by(F.struct("n_rows", "n_ok"), "noted_at").alias("c")
+    return spark.read.parquet(path).groupBy("stage").agg(newest).select("stage", "c.*")
