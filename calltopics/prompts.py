@@ -27,6 +27,9 @@ Rules:
 Level-1 names:
 {level1_list}
 
+Example. "CUSTOMER: My bank account has changed, which form do I need? And has last month's premium arrived?" gives
+{{"short_summary": "The customer asks how to change the bank account for premium payments and whether last month's premium was received.", "topics_generated": ["Giro | Bank Account | Change Form", "Premium | Payment | Receipt Confirmation"]}}
+
 Reply with one JSON object and nothing else:
 {{"short_summary": "...", "topics_generated": ["Level-1 | Level-2 | Level-3", ...]}}"""
 
@@ -34,6 +37,13 @@ GROUP_TEMPLATE = """You tidy a list of topics raised by customers of a life insu
 
 Put topics with the same meaning, even if worded differently, into one cluster. Every id must be in exactly one cluster; a topic with no synonym is a cluster of its own. Answer with ids only.
 
+Example. The list
+[3] Policy Loan | Repayment | Early Repayment
+[4] Policy Loan | Repayment | Paying Back Early
+[5] Policy Loan | Interest | Current Rate
+gives
+{"index_consolidated": [[3, 4], [5]]}
+
 Reply with one JSON object and nothing else:
 {"index_consolidated": [[1, 2], [3]]}"""
 
@@ -41,6 +51,12 @@ LABEL_TEMPLATE = """You name a cluster of topics raised by customers of a life i
 
 Give one topic path in {language} that keeps the core idea of all of them, with a clear three-level hierarchy and singular nouns, and a formal description in {language} of at most 30 words that explains the topic, expanding abbreviations.
 
+Example. The topics
+Policy Loan | Repayment | Early Repayment
+Policy Loan | Repayment | Paying Back Early
+give
+{"topic_consolidated": "Policy Loan | Repayment | Early Repayment", "topic_description": "Conditions and steps for repaying a loan taken against a policy before its due date."}
+
 Reply with one JSON object and nothing else:
 {"topic_consolidated": "Level-1 | Level-2 | Level-3", "topic_description": "..."}"""
 

@@ -54,6 +54,17 @@ REQUEST_TEXTS_SCHEMA = T.StructType(
     ]
 )
 
+TOPIC_LISTS_SCHEMA = T.StructType(
+    [
+        T.StructField("list_id", T.LongType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("level1", T.StringType()),
+        T.StructField(
+            "topics", T.ArrayType(T.StructType([T.StructField("topic", T.StringType()), T.StructField("n", T.LongType())]))
+        ),
+    ]
+)
+
 # The tables every run of the taxonomy job reads.
 SCHEMAS = {
     "call_meta": CALL_META_SCHEMA,
@@ -126,6 +137,11 @@ def read_request_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "request_texts", REQUEST_TEXTS_SCHEMA)
 
 
+def read_topic_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Topic lists saved from earlier runs; a topic's number is its place in the list."""
+    return read_table(spark, source_dir, "topic_lists", TOPIC_LISTS_SCHEMA)
+
+
 def read_topic_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "topic_vocabulary")
 
