@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltopics.llm.storage import stored
+from calltopics.llm.storage import discard, stored
 
 
 def _pull_neighbours(edges: DataFrame) -> DataFrame:
@@ -40,9 +40,12 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     with the logarithm of the longest path.
     """
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).where("node > low").distinct()
-    before = None
+    before = last = None
     while True:
         edges = stored(_pull_up(_pull_neighbours(edges)), "components")
+        if last is not None:
+            discard(last)
+        last = edges
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
         if state == before or not state[0]:
             break

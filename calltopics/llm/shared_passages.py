@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from calltopics.llm.selection import texts_of
-from calltopics.llm.storage import stored
+from calltopics.llm.storage import discard, stored
 from calltopics.llm.words import mix, sequence_hashes, word_hashes
 from calltopics.shipping import ship_package
 
@@ -241,6 +241,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where(F.col("n_words") >= min_words),
         "seeds",
     )
+    known = stored(rows.select("doc_id", "n_words", "digest"), "digests")
     classes = rows.groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
     )
@@ -253,6 +254,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .drop("next_doc"),
         "shared-seeds",
     )
+    discard(rows)
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,6 +297,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         anchors.mapInArrow(chain, f"doc {id_type}, first_doc {id_type}, chains array<array<bigint>>"),
         "chains",
     )
+    discard(shared)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -332,18 +335,21 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             columns = list(zip(*out)) or [()] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    found = (
+    found = stored(
         chained.join(words.withColumnRenamed("id", "doc"), "doc")
         .join(words.select(F.col("id").alias("first_doc"), F.col("words").alias("first_words")), "first_doc")
         .mapInArrow(
             compare, f"doc_id {id_type}, start bigint, end bigint, first_doc_id {id_type}, first_start bigint, equal_words bigint"
-        )
+        ),
+        "matches",
     )
+    discard(chained, words)
     # Several earlier documents may hold a passage: the widest match is kept, of equal ones that with the first.
     widest = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id", "first_start")
     reach = F.max("end").over(widest.rowsBetween(Window.unboundedPreceding, -1))
     found = found.withColumn("reach", reach).where("reach IS NULL OR end > reach").drop("reach")
-    copies = rows.join(classes.select("digest", "doc"), "digest").where("doc_id != doc")
+    first = known.groupBy("digest").agg(F.min("doc_id").alias("doc"))
+    copies = known.join(first, "digest").where("doc_id != doc")
     whole = copies.select(
         "doc_id", F.lit(0).cast("bigint").alias("start"), F.col("n_words").alias("end"),
         F.col("doc").alias("first_doc_id"), F.lit(0).cast("bigint").alias("first_start"), F.col("n_words").alias("equal_words"),

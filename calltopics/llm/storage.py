@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from calltopics.session import fresh_dir
 
+# Spark otherwise keeps the shuffle files of a finished write until the driver's
+# memory is tidied up. What was written is read from storage from then on.
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_places: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written below the shared folder and read back.
@@ -13,6 +20,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The copy cuts the lineage, survives lost executors, and lets later steps
     read it as often as they need without repeating the work behind it.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, name), spark.conf.get(_TIDY, "false")
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_TIDY, before)
+    copy = spark.read.schema(df.schema).parquet(path)
+    _places[copy] = path
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Deletes tables that ``stored`` returned, once all that reads them is stored too."""
+    for copy in copies:
+        spark, path = copy.sparkSession, copy.sparkSession._jvm.org.apache.hadoop.fs.Path(_places.pop(copy))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
