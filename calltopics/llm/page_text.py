@@ -21,7 +21,7 @@ from calltopics.shipping import ship_package
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|template|noscript|iframe|textarea|svg|math|object|select|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
+    |<(?P<raw>script|style|template|noscript|iframe|textarea|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
     |<[!?/][^>]*+>""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
@@ -40,36 +40,58 @@ _INLINE = set(
 # A new one of these ends an open one of the same group beside it.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
-_NOT_TEXT = set("nav footer aside form button dialog menu head datalist fieldset".split())
+_NOT_TEXT = set("nav footer aside form button dialog menu head datalist fieldset svg math object select".split())
+# In these, a tag that ends in "/>" has no content.
+_DRAWINGS = {"svg", "math"}
 _ROLES = set("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar toolbar".split())
 _NAMES = set(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner"
     " nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside footer masthead toolbar"
     " cookie cookies consent gdpr notice notices notification popup modal overlay newsletter subscribe subscription signup paywall"
-    " comment comments commentlist disqus respond replies share sharing social related recommended widget".split()
+    " share sharing social related recommended widget".split()
 )
+_COMMENTS = set("comment comments commentlist disqus respond replies".split())
+# Parts of names that say where something is or how it is built, not what it is.
+_PLACES = set("list box bar area block section container wrapper wrap inner left right top bottom main site page link links item items button buttons".split())
 _HEADS = {"header", "site-header", "page-header", "top-header"}
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+# How a node is judged by its tag and attributes. One that is likely boilerplate is
+# kept after all if nearly the whole page is in it, as in a page-wide form.
+_TEXT, _LIKELY, _SURE = range(3)
+_NEARLY_ALL = 0.8
+
+
+def _judge_name(name: str, in_article: bool) -> int:
+    """What a class or id says; in an article all parts of it must agree."""
+    parts = [p for p in re.split("[-_]+", name) if p]
+    known = _NAMES | _COMMENTS
+    whole = all(p in known or p in _PLACES for p in parts) and not known.isdisjoint(parts)
+    if not whole and (in_article or known.isdisjoint(parts[:2])) and (in_article or name not in _HEADS):
+        return _TEXT
+    return _LIKELY if _COMMENTS.isdisjoint(parts) else _SURE
+
+
+def _judge(tag: str, attributes: str, in_article: bool) -> int:
+    if tag in ("form", "fieldset"):
+        return _LIKELY
     if tag in _NOT_TEXT or (tag == "header" and not in_article):
-        return True
+        return _SURE
+    found = _TEXT
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return found
     for name, a, b, c, hidden in _HINT.findall(attributes):
         value = (a or b or c).lower()
         name = name.lower()
         if hidden or (name == "aria-hidden" and value == "true"):
-            return True
+            return _SURE
         if name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
+            return _SURE
         if name == "role" and value in _ROLES:
-            return True
+            found = max(found, _LIKELY if value == "form" else _SURE)
         if name in ("class", "id"):
-            for word in value.split():
-                if word in _NAMES or (word in _HEADS and not in_article) or _NAMES.intersection(re.split("[-_]+", word)[:2]):
-                    return True
-    return False
+            found = max([found, *[_judge_name(word, in_article) for word in value.split()]])
+    return found
 
 
 class _TagEnds:
@@ -103,7 +125,7 @@ class _Page:
     """The elements of a page in document order, with their text."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.skipped = [-1], ["body"], [False]
+        self.parent, self.tag, self._judged = [-1], ["body"], [_TEXT]
         self.texts: list[tuple[int, int, str]] = []  # node, block, text
         self._in_article = [False]
         self._open, self._block, self._names = [0], 0, Counter(["body"])
@@ -131,10 +153,27 @@ class _Page:
                 self._start(tag, attributes)
         if at < len(source) and not open_end:
             self._text(re.split("<[A-Za-z/!?]", source[at:], maxsplit=1)[0])
+        self.skipped = self._skipped()
+        self.texts = [t for t in self.texts if not self.skipped[t[0]]]
+
+    def _skipped(self) -> list[bool]:
+        """Nodes in boilerplate, once it is known how much of the page each one holds."""
+        n = len(self.tag)
+        surely, chars = [False] * n, [0] * n
+        for i in range(1, n):
+            surely[i] = surely[self.parent[i]] or self._judged[i] == _SURE
+        for node, _, text in self.texts:
+            chars[node] += 0 if surely[node] else len(text.strip())
+        for i in range(n - 1, 0, -1):
+            chars[self.parent[i]] += chars[i]
+        skipped = list(surely)
+        for i in range(1, n):
+            small = chars[i] < _NEARLY_ALL * chars[0]
+            skipped[i] = surely[i] or skipped[self.parent[i]] or (self._judged[i] == _LIKELY and small)
+        return skipped
 
     def _text(self, text: str) -> None:
-        if not self.skipped[self._open[-1]]:
-            self.texts.append((self._open[-1], self._block, html.unescape(text)))
+        self.texts.append((self._open[-1], self._block, html.unescape(text)))
 
     def _leave(self, depth: int) -> None:
         self._names.subtract(self.tag[i] for i in self._open[depth:])
@@ -155,7 +194,7 @@ class _Page:
         if tag == "br":
             self._text(" ")
         if tag in _EMPTY:
-            self._add(tag, self.skipped[self._open[-1]])
+            self._add(tag, _TEXT)
             return
         if tag not in _INLINE:
             # A block ends an open paragraph, with whatever was left open in it.
@@ -175,15 +214,17 @@ class _Page:
                     self._leave(depth)
                     break
         up = self._open[-1]
-        skipped = self.skipped[up] or _is_boilerplate(tag, attributes, self._in_article[up])
-        self._open.append(self._add(tag, skipped))
-        self._names[tag] += 1
+        node = self._add(tag, _judge(tag, attributes, self._in_article[up]))
+        in_drawing = tag in _DRAWINGS or any(self._names[d] for d in _DRAWINGS)
+        if not (in_drawing and attributes.endswith("/")):
+            self._open.append(node)
+            self._names[tag] += 1
 
-    def _add(self, tag: str, skipped: bool) -> int:
+    def _add(self, tag: str, judged: int) -> int:
         self.parent.append(self._open[-1])
         self._in_article.append(self._in_article[self._open[-1]] or tag in ("article", "main"))
         self.tag.append(tag)
-        self.skipped.append(skipped)
+        self._judged.append(judged)
         return len(self.tag) - 1
 
 

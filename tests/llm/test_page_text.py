@@ -29,6 +29,22 @@ def test_main_text(body, text):
     assert main_text(page(body)) == text
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<form action='/' id='aspnetForm'>{MENU}<div><h1>H</h1><p>{LONG}</p></div><footer>x</footer></form>",
+        f"<div class='has-sidebar'>{MENU}<article><h1>H</h1><p>{LONG}</p></article><div class='sidebar'>Side</div></div>",
+        f"<div class='sidebar-right'>{MENU}<div><h1>H</h1><p>{LONG}</p></div></div>",
+        f"<article><svg class='i'/><h1>H</h1><p>{LONG}</p></article>",
+        f"<article><h1>H</h1><svg/><p>{LONG}</p><svg><path d='M0'/><text>no</text></svg></article>",
+        f"<article><h1>H</h1><div id='notice-periods' class='related-work'><p>{LONG}</p></div><div class='share-buttons'>Tell</div></article>",
+        f"<article><h1>H</h1><p>{LONG}</p></article><div id='comments'><article class='comment'><p>{LONG * 9}</p></article></div>",
+    ],
+)
+def test_names_and_wrappers_that_do_not_lose_the_article(body):
+    assert main_text(page(body)) == f"H\n{LONG.strip()}"
+
+
 def test_odd_input():
     assert main_text(None) == main_text("") == main_text("<") .replace("<", "") == ""
     assert main_text("plain  text") == "plain text"
