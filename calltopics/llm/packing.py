@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.window import Window
 
 from calltopics.llm.storage import stored
@@ -169,10 +170,10 @@ def pack_documents(
         types = [table.schema.field("doc_id").type, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
+    kinds = {c: to_arrow_type(encoded.schema[c].dataType) for c in ("doc_id", "source")}
     id_type, source_type = (encoded.schema[c].dataType.simpleString() for c in ("doc_id", "source"))
     schema = pa.schema(
-        [("part", pa.int64()), ("doc_id", kinds[id_type]), ("source", kinds[source_type])]
+        [("part", pa.int64()), *kinds.items()]
         + [(c, pa.int64()) for c in ("total", "at", "start", "doc_tokens")]
         + [("ids", pa.binary())]
     )

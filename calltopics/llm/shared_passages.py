@@ -377,17 +377,17 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     those of ``shared_passages``.
     """
     found = shared_passages(docs, id_col, text_col, **options)
-    spans = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "passages")
-    spans, names = spans.withColumnRenamed("doc_id", "_doc"), docs.columns
+    spans = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "passages")
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    rows = docs.select(F.struct(*rest).alias("doc"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    joined = rows.join(spans, F.col("id") == F.col("doc_id"), "left").select("doc", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [
-                t if not s or not t else _without(t.encode("utf-8"), s)
-                for t, s in zip(batch.column(text_col).to_pylist(), batch.column("_spans").to_pylist())
-            ]
-            columns = [pa.array(texts, pa.string()) if n == text_col else batch.column(n) for n in names]
-            gone = pa.array([bool(s) and not t for t, s in zip(texts, batch.column("_spans").to_pylist())])
-            yield pa.record_batch(columns, names=names).filter(pc.invert(gone))
-
-    return docs.join(spans, F.col(id_col) == F.col("_doc"), "left").drop("_doc").mapInArrow(cut, docs.schema)
+            pairs = list(zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()))
+            texts = [t if not s or not t else _without(t.encode("utf-8"), s) for t, s in pairs]
+            gone = pa.array([bool(s) and not t for t, (_, s) in zip(texts, pairs)], pa.bool_())
+            yield pa.record_batch([batch.column("doc"), pa.array(texts, pa.string())], names=["doc", "text"]).filter(pc.invert(gone))
+
+    left = joined.mapInArrow(cut, joined.select("doc", "text").schema)
+    return left.select(*[F.col("text").alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns])

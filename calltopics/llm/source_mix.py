@@ -132,10 +132,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     * The result has the columns of ``docs``, and the same rows on every run.
     """
     _, mix = plan_mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
-    mix = mix.select(F.struct(F.col("source").alias("of"), "repeats", "threshold").alias("_mix"))
-    copies = F.col("_mix.repeats") + F.when(document_hash(id_col, text_col) < F.col("_mix.threshold"), 1).otherwise(0)
-    return (
-        docs.join(mix, F.col(source_col).eqNullSafe(F.col("_mix.of")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-        .select(*docs.columns)
-    )
+    rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("of"), document_hash(id_col, text_col).alias("hash"))
+    joined = rows.join(mix, F.col("of").eqNullSafe(F.col("source")))
+    return joined.select("doc", F.explode(F.array_repeat(F.lit(1), _copies().cast("int")))).select("doc.*")
