@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 
 from calltopics.session import fresh_dir
 
-# Spark otherwise keeps the shuffle files of a finished write until the driver's
-# memory is tidied up. What was written is read from storage from then on.
-_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _places: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -21,12 +18,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     read it as often as they need without repeating the work behind it.
     """
     spark = df.sparkSession
-    path, before = fresh_dir(spark, name), spark.conf.get(_TIDY, "false")
-    spark.conf.set(_TIDY, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(_TIDY, before)
+    path = fresh_dir(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
     copy = spark.read.schema(df.schema).parquet(path)
     _places[copy] = path
     return copy
