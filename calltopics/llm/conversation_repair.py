@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.window import Window
 
+from calltopics.llm.worker import kept_in_worker
 from calltopics.shipping import ship_package
 
 _SPACES = " \t\n\x0b\f\r"
@@ -39,6 +39,7 @@ _COST = {KEEP: 0, REROLE: 3, DELETE: 4, INSERT: 3}
 _CUT_OFF_COST = 3
 # Spans of up to this many turns are remembered, as most conversations are alike.
 _SHORT = 8
+_MOST_SPANS = 50_000
 
 Cell = dict[tuple[int, int], tuple[int, str]]
 
@@ -55,7 +56,6 @@ def _combine(left: Cell, right: Cell) -> Cell:
     return out
 
 
-@cache
 def _insertions() -> Cell:
     """Symbols without any turn: only insertions, or nothing."""
     single: Cell = {(p, p): (0, "") for p in range(4)}
@@ -76,17 +76,19 @@ def _turn(code: str) -> Cell:
     return _combine(_insertions(), _combine(cell, _insertions()))
 
 
-@cache
-def _short_span(codes: str) -> Cell:
-    if len(codes) == 1:
-        return _turn(codes)
-    half = len(codes) // 2
-    return _combine(_short_span(codes[:half]), _short_span(codes[half:]))
+def _short_span(codes: str, known: dict[str, Cell]) -> Cell:
+    if codes not in known:
+        half = len(codes) // 2
+        known[codes] = _combine(_short_span(codes[:half], known), _short_span(codes[half:], known)) if half else _turn(codes)
+    return known[codes]
 
 
 def cheapest_edits(codes: str) -> tuple[int, str]:
     """The least cost of repairing turns, and the edits in order; of several, the smallest by ASCII."""
-    spans = [_short_span(codes[i : i + _SHORT]) for i in range(0, len(codes), _SHORT)] or [_insertions()]
+    known = kept_in_worker(("short_spans",), dict)
+    if len(known) > _MOST_SPANS:
+        known.clear()
+    spans = [_short_span(codes[i : i + _SHORT], known) for i in range(0, len(codes), _SHORT)] or [_insertions()]
     while len(spans) > 1:
         pairs = [_combine(*spans[i : i + 2]) for i in range(0, len(spans) - 1, 2)]
         spans = pairs + spans[2 * len(pairs) :]
