@@ -162,9 +162,9 @@ HEAVY_HITTER_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.St
 def _misra_gries(counters: int):
     """Per-partition Misra-Gries summary of at most ``counters`` topics.
 
-    Exact counts of the partition are reduced by the (counters + 1)-th
-    largest count; each topic's undercount is at most the partition's
-    mentions divided by counters + 1.
+    After each batch all counts are reduced by the (counters + 1)-th largest, so
+    a task holds one batch's topics and the summary. Each topic's undercount is at
+    most the partition's mentions divided by counters + 1.
     """
 
     def summarize(batches):
@@ -172,13 +172,12 @@ def _misra_gries(counters: int):
         for pdf in batches:
             vc = pdf["topic"].value_counts()
             total = vc if total is None else total.add(vc, fill_value=0)
+            if len(total) > counters:
+                total = total.sort_values(ascending=False)
+                total = total.iloc[:counters] - total.iloc[counters]
+                total = total[total > 0]
         if total is None or total.empty:
             return
-        total = total.sort_values(ascending=False)
-        if len(total) > counters:
-            cut = total.iloc[counters]
-            total = total.iloc[:counters] - cut
-            total = total[total > 0]
         yield pd.DataFrame({"topic": total.index.astype(object), "n_est": total.values.astype("int64")})
 
     return summarize

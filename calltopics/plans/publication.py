@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from calltopics.config import TaxonomyConfig
 from calltopics.functions.topics import split_topic_path
 from calltopics.operators import published as pub
-from calltopics.operators.consolidate import label_clusters, recluster_until_stable
+from calltopics.operators import saved_runs as runs
+from calltopics.operators.consolidate import chunked_candidates, label_clusters, recluster_until_stable
 from calltopics.operators.finalize import FINAL_COLUMNS
 from calltopics.operators.ordering import number_rows
 from calltopics.operators.topics import candidate_topics, explode_topics, topic_frequency
@@ -28,6 +29,7 @@ from calltopics.plans.taxonomy import (
     default_stages,
     finalize_stage,
     generate_topics,
+    group_and_label,
     store_checked,
 )
 from calltopics.session import fresh_dir
@@ -140,3 +142,43 @@ def tag_calls_with_taxonomy(
     spellings = pub.topic_spellings(read_stage(spark, stages.consolidated), read_stage(spark, stages.candidates))
     calls = extracted(spark, source_dir, replace(config, **_ANY_DAY)).select("contact_id", "data_date", "language", "topics")
     return store(pub.tag_calls(calls, read_stage(spark, stages.finalized), spellings), f"{stages.root}/tagged_calls")
+
+
+def merge_saved_runs(lists: DataFrame, groups: DataFrame, labelled: DataFrame, merged_at: str) -> DataFrame:
+    """Merges the labelled clusters of all earlier runs into one taxonomy, the new version at ``merged_at``.
+
+    ``lists`` are the topic lists that those runs grouped, ``groups`` the clusters
+    replied for each, and ``labelled`` the clusters with their labels.
+    """
+    root = fresh_dir(lists.sparkSession, "merge-runs")
+    merged = runs.merge_clusters(labelled, runs.cluster_spellings(groups, lists), lambda df, name: store(df, f"{root}/{name}"))
+    return replace_version(merged, merged_at)
+
+
+def consolidate_with_saved_runs(
+    extraction: DataFrame,
+    saved: DataFrame,
+    group_client: ClientFactory,
+    label_client: ClientFactory,
+    config: TaxonomyConfig,
+    stages: Stages | None = None,
+) -> DataFrame:
+    """Stages 3 to 5, where only topics that no earlier run has settled are sent to the model.
+
+    ``extraction`` is the stored extraction stage, ``saved`` the result of
+    ``merge_saved_runs``. Stores and returns the consolidated stage.
+    """
+    spark = extraction.sparkSession
+    stages = stages or Stages(fresh_dir(spark, "saved-runs"))
+    frequency = topic_frequency(explode_topics(extraction))
+    candidates, n = store_counted(candidate_topics(frequency, config.level1, config.min_support), stages.candidates)
+    note_counts(spark, stages.counts, "candidates", n)
+    matched = store(runs.match_saved(candidates, saved), f"{stages.root}/matched")
+    unknown, n_unknown = store_counted(matched.where("saved_topic IS NULL").drop("saved_topic"), f"{stages.root}/unknown")
+    note_counts(spark, stages.counts, "unknown", n_unknown)
+    log.info("%s of %s candidates are known from earlier runs", n - n_unknown, n)
+    labelled = group_and_label(unknown, stages, group_client, label_client, config, f"{stages.root}/labelled", n_unknown)
+    spellings = pub.topic_spellings(labelled, chunked_candidates(unknown, config.chunk_size))
+    topics, n_topics = store_counted(runs.with_saved_topics(matched, saved, labelled, spellings), stages.consolidated)
+    note_counts(spark, stages.counts, "consolidated", n_topics)
+    return topics

@@ -206,6 +206,20 @@ def consolidate_stage(
         candidate_topics(topic_frequency(explode_topics(extraction)), config.level1, config.min_support),
         stages.candidates,
     )
+    return group_and_label(candidates, stages, group_client, label_client, config, stages.consolidated, n_candidates)
+
+
+def group_and_label(
+    candidates: DataFrame,
+    stages: Stages,
+    group_client: ClientFactory,
+    label_client: ClientFactory,
+    config: TaxonomyConfig,
+    labelled_at: str,
+    n_candidates: int,
+) -> DataFrame:
+    """Stages 4 and 5 over stored candidates; stores the labelled clusters at ``labelled_at`` and returns them."""
+    spark = candidates.sparkSession
     if stage_exists(spark, stages.groups):
         groups, n_groups = read_stage(spark, stages.groups), "reused"
     else:
@@ -219,7 +233,7 @@ def consolidate_stage(
     clusters = cons.rollup_clusters(groups.where(F.col("status_code").isNotNull()), candidates, config.chunk_size)
     labelled = cons.label_clusters(clusters, label_client, config, replies_at=stages.replies_of("label"))
     stored, n_clusters = store_checked(
-        labelled.drop("chunk", "error", "n_attempts"), stages.consolidated, "labelling", config.label_policy.on_error, stages
+        labelled.drop("chunk", "error", "n_attempts"), labelled_at, "labelling", config.label_policy.on_error, stages
     )
     log.info("candidates: %s, categories: %s, clusters: %s", n_candidates, n_groups, n_clusters)
     return stored

@@ -11,7 +11,8 @@ from calltopics.operators.calls import filter_calls, join_calls, scan_call_meta,
 from calltopics.operators.finalize import cap_topics as cap
 from calltopics.operators.consolidate import pack_topic_lists as pack
 from calltopics.operators.replies import extract_from_log, usable_mentions
-from calltopics.plans.inputs import candidates, config_for, mentions
+from calltopics.operators.sampling import sample_size_curve as size_curve
+from calltopics.plans.inputs import candidates, config_for, extracted, mentions
 from calltopics.sources.tables import read_call_meta, read_call_text, read_extract_replies
 
 
@@ -128,8 +129,6 @@ def topic_share_by_language_weekly(spark: SparkSession, source_dir: str) -> Data
 
 def candidate_coverage_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each day's extracted calls that mention at least one candidate topic."""
-    from calltopics.plans.inputs import extracted
-
     config = config_for(spark, source_dir)
     return reports.candidate_coverage_by_day(extracted(spark, source_dir, config), candidates(spark, source_dir, config))
 
@@ -137,3 +136,9 @@ def candidate_coverage_by_day(spark: SparkSession, source_dir: str) -> DataFrame
 def topic_depth_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mentions by path depth per language, over the prepared calls' extraction."""
     return reports.topic_depth_profile(mentions(spark, source_dir))
+
+
+def sample_size_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What samples of rising size would find, to choose how many calls to pay the model for."""
+    config = config_for(spark, source_dir)
+    return size_curve(extracted(spark, source_dir, config), config.level1, config.min_support, config.sample_seed)

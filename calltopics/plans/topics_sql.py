@@ -201,3 +201,23 @@ WITH c AS (SELECT language, CAST(least(len(string_split(topic, '|')), 4) AS INT)
            FROM ({MENTIONS_SQL}) m WHERE topic IS NOT NULL GROUP BY 1, 2)
 SELECT language, depth, n_mentions, n_mentions / sum(n_mentions) OVER (PARTITION BY language) AS share FROM c
 """
+
+# Each sample's candidates are counted anew from its own calls.
+SAMPLE_SIZE_CURVE_SQL = f"""
+WITH e AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY md5('1234:' || CAST(contact_id AS VARCHAR)), data_date, contact_id) AS place
+                        FROM ({EXTRACT_TOPICS_ALL_CALLS_SQL}) x),
+total AS (SELECT count(*) AS n_rows FROM e),
+sizes AS (SELECT CAST(m * pow(10, p) AS BIGINT) AS n_calls FROM range(2, 12) r(p), (VALUES (1), (2), (5)) v(m), total
+          WHERE m * pow(10, p) < n_rows UNION SELECT n_rows FROM total),
+m AS (SELECT place, language, unnest(topics) AS topic FROM e),
+c AS (SELECT s.n_calls, language, topic, count(topic) AS n FROM sizes s JOIN m ON m.place <= s.n_calls
+      GROUP BY s.n_calls, language, topic),
+k AS (SELECT * FROM c WHERE n >= 2 AND {level('topic', 1)} IN (SELECT level1 FROM topic_vocabulary)
+                        AND {level('topic', 3)} IS NOT NULL),
+w AS (SELECT k.* FROM k, total WHERE n_calls = n_rows)
+SELECT s.n_calls, count(k.topic) AS n_candidates,
+       CASE WHEN (SELECT count(*) FROM w) > 0
+            THEN CAST(coalesce(sum(w.n), 0) AS DOUBLE) / (SELECT sum(n) FROM w) END AS covered
+FROM sizes s LEFT JOIN k ON k.n_calls = s.n_calls LEFT JOIN w ON w.language = k.language AND w.topic = k.topic
+GROUP BY s.n_calls
+"""

@@ -63,6 +63,7 @@ CASES = {
     "tag_calls_with_candidates": (topics.tag_calls_with_candidates, topics_sql.TAG_CALLS_WITH_CANDIDATES_SQL),
     "taxonomy_tree_counts": (topics.taxonomy_tree_counts, topics_sql.TAXONOMY_TREE_COUNTS_SQL),
     "monthly_level1_rollup": (topics.monthly_level1_rollup, topics_sql.MONTHLY_LEVEL1_ROLLUP_SQL),
+    "sample_size_curve": (topics.sample_size_curve, topics_sql.SAMPLE_SIZE_CURVE_SQL),
     "topic_trend_weekly": (topics.topic_trend_weekly, topics_sql.TOPIC_TREND_WEEKLY_SQL),
 }
 
