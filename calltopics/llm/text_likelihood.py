@@ -8,6 +8,7 @@ ruled out. A plain word-frequency score is computed beside it.
 The counts are never held in one place. Documents form blocks; each block asks
 for the words and byte sequences that it contains. Questions meet by key, are
 answered from the counts of all blocks, and the answers return to their blocks.
+Answers are values only: a block finds its keys again, in the same order.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,21 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Eight-byte ``values``, compressed. All first bytes come first, as sorted keys share them."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(kind).reshape(-1)
+
+
+def _dealt(keys: np.ndarray, grams: bool, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the sorted ``keys`` in bucket order, and where each bucket ends."""
+    # Grams meet by the end of their context, which all orders share.
+    owner = (mix((keys >> np.uint64(8)) & np.uint64(0xFFFF)) if grams else keys >> np.uint64(20)) % np.uint64(buckets)
+    order = np.argsort(owner, kind="stable")
+    return order, np.searchsorted(owner[order], np.arange(buckets + 1, dtype=np.uint64))
 
 
 class _Places:
@@ -168,7 +185,7 @@ def _pair_counts(docs: DataFrame) -> np.ndarray:
 
 
 _QUESTION = "bucket bigint, block bigint, grams boolean, keys binary, counts binary"
-_ANSWER = "block bigint, grams boolean, keys binary, values binary, tokens bigint, vocabulary bigint"
+_ANSWER = "block bigint, grams boolean, bucket bigint, values binary, tokens bigint, vocabulary bigint"
 
 
 def _ask(buckets: int):
@@ -181,18 +198,15 @@ def _ask(buckets: int):
                 if not parts:
                     continue
                 keys, counts = _merged(parts)
-                # Grams meet by the end of their context, which all orders share.
-                owner = (mix((keys >> np.uint64(8)) & np.uint64(0xFFFF)) if grams else keys >> np.uint64(20)) % np.uint64(buckets)
-                order = np.argsort(owner, kind="stable")
-                ends = np.searchsorted(owner[order], np.arange(buckets + 1, dtype=np.uint64))
+                order, ends = _dealt(keys, grams, buckets)
                 rows = [(b, order[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
                 yield pa.record_batch(
                     [
                         pa.array([b for b, _ in rows], pa.int64()),
                         pa.array([block] * len(rows), pa.int64()),
                         pa.array([grams] * len(rows), pa.bool_()),
-                        pa.array([keys[i].tobytes() for _, i in rows], pa.binary()),
-                        pa.array([counts[i].tobytes() for _, i in rows], pa.binary()),
+                        pa.array([packed(keys[i]) for _, i in rows], pa.binary()),
+                        pa.array([packed(counts[i]) for _, i in rows], pa.binary()),
                     ],
                     names=["bucket", "block", "grams", "keys", "counts"],
                 )
@@ -225,21 +239,32 @@ def _answer(pairs: np.ndarray):
             rows = [r for r in table.to_pylist() if r["grams"] == grams]
             if not rows:
                 continue
-            asked = [np.frombuffer(r["keys"], np.uint64) for r in rows]
-            keys, counts = _merged([(k, np.frombuffer(r["counts"], np.int64)) for k, r in zip(asked, rows)])
+            asked = [unpacked(r["keys"], np.uint64) for r in rows]
+            keys, counts = _merged([(k, unpacked(r["counts"], np.int64)) for k, r in zip(asked, rows)])
             values = log_probabilities(keys, counts, pairs) if grams else counts.astype(float)
+            # A block that two tasks read asks twice, and gets one answer to both.
+            blocks: dict[int, np.ndarray] = {}
             for r, k in zip(rows, asked):
-                out.append((r["block"], grams, r["keys"], values[np.searchsorted(keys, k)].tobytes(), None, None))
+                blocks[r["block"]] = np.union1d(blocks[r["block"]], k) if r["block"] in blocks else k
+            for block, k in blocks.items():
+                out.append((block, grams, key[0].as_py(), packed(values[np.searchsorted(keys, k)]), None, None))
             if not grams:
-                out.append((-1, False, b"", b"", int(counts.sum()), int((counts > 0).sum())))
-        types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
-        names = ["block", "grams", "keys", "values", "tokens", "vocabulary"]
+                out.append((-1, False, None, None, int(counts.sum()), int((counts > 0).sum())))
+        types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+        names = ["block", "grams", "bucket", "values", "tokens", "vocabulary"]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     return answer
 
 
-def _score(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _score(buckets: int):
+    def score(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        return _scored(key, docs, answers, buckets)
+
+    return score
+
+
+def _scored(key: tuple, docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """Add up each document of a block from the answers that the block got."""
     names = ["doc_id", "train", "n_tokens", "n_known", "word_score", "score", "tokens", "vocabulary"]
     id_type = docs.schema.field("doc_id").type
@@ -248,17 +273,17 @@ def _score(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
     if key[0].as_py() == -1:
         out = [(None, None, None, None, None, None, r["tokens"], r["vocabulary"]) for r in answers.to_pylist()]
     else:
-        known = {}
-        for grams in (False, True):
-            rows = [r for r in answers.select(["grams", "keys", "values"]).to_pylist() if r["grams"] == grams]
-            keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows])
-            values = np.concatenate([np.frombuffer(r["values"]) for r in rows])
-            keys, first = np.unique(keys, return_index=True)
-            known[grams] = _Places(keys), values[first]
+        known, texts = {}, docs.column("text").to_pylist()
+        for grams, cut in ((False, _words), (True, sequences)):
+            keys = np.unique(np.concatenate([np.unique(np.concatenate([cut(texts[i]) for i in part])) for part in _chunks(texts)]))
+            order, _ = _dealt(keys, grams, buckets)
+            rows = sorted((r for r in answers.to_pylist() if r["grams"] == grams), key=lambda r: r["bucket"])
+            values = np.empty(len(keys))
+            values[order] = np.concatenate([unpacked(r["values"], np.float64) for r in rows])
+            known[grams] = _Places(keys), values
         (word_place, counts), (gram_place, chances) = known[False], known[True]
         logs = np.log10(counts + 1)
-        for doc_id, text, train in zip(*(docs.column(c) for c in ("doc_id", "text", "train"))):
-            text = text.as_py()
+        for doc_id, text, train in zip(docs.column("doc_id"), texts, docs.column("train")):
             words = word_place(_words(text))
             score = float(chances[gram_place(sequences(text))].sum())
             out.append((doc_id.as_py(), train.as_py(), len(words), int((counts[words] > 0).sum()), float(logs[words].sum()), score, None, None))
@@ -298,7 +323,7 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(
-            _score,
+            _score(buckets),
             f"doc_id {id_type}, train boolean, n_tokens bigint, n_known bigint, word_score double, score double,"
             " tokens bigint, vocabulary bigint",
         ),
