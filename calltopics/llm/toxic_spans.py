@@ -110,8 +110,13 @@ def _document_evidence(p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.log(best / (1 - best))
 
 
-def fit_spans(texts: Sequence[str | None], toxic: Sequence[int], rounds: int = 40, decay: float = 1e-5) -> SpanModel:
-    """Learn from labelled texts: first which of their words are toxic, then the field."""
+def fit_spans(texts: Sequence[str | None], toxic: Sequence[int], rounds: int = 40, decay: float = 1e-5, clean_share: float = 1.0) -> SpanModel:
+    """Learn from labelled texts: first which of their words are toxic, then the field.
+
+    All texts teach the words and the final scale. The field learns from all toxic
+    texts and ``clean_share`` times as many clean ones, at least 20, chosen by a
+    hash of the text, so that their order does not matter.
+    """
     # Texts are kept as numbers of words, which take little of the driver's memory.
     place: dict[str, int] = {}
     cut = [np.array([place.setdefault(w, len(place)) for w in (t or "").split()], np.int64) for t in texts]
@@ -125,9 +130,8 @@ def fit_spans(texts: Sequence[str | None], toxic: Sequence[int], rounds: int = 4
     marked = np.zeros(len(place), bool) if one_kind else _marking_words(cut, toxic, features)
     if not marked.any():
         return SpanModel(weights, steps, (-2.0, 0.0))
-    # All toxic texts teach the field, and as many clean ones again.
-    clean = [i for i, label in enumerate(toxic) if not label]
-    chosen = [i for i, label in enumerate(toxic) if label] + clean[: max(20, sum(toxic))]
+    clean = sorted((i for i, label in enumerate(toxic) if not label), key=lambda i: (zlib.crc32((texts[i] or "").encode()), i))
+    chosen = [i for i, label in enumerate(toxic) if label] + clean[: max(20, round(clean_share * sum(toxic)))]
     words = np.concatenate([cut[i] for i in chosen])
     lengths = np.array([len(cut[i]) for i in chosen])
     y = (marked[words] & np.repeat([bool(toxic[i]) for i in chosen], lengths)).astype(float)

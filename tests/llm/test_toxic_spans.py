@@ -56,3 +56,11 @@ def test_held_out_accuracy_and_spans(spark):
 def test_one_label_only():
     model = fit_spans(["a b", None], [0, 0])
     assert np.isfinite(model.weights).all()
+
+
+def test_clean_texts_of_every_source_teach_the_field():
+    """Where the clean texts stand in the input does not change the model much, nor its answers."""
+    rows = made_up_texts(random.Random(4), 400)
+    models = [fit_spans([t for _, t, _ in order], [y for _, _, y in order]) for order in (rows, rows[::-1])]
+    assert models[0].steps == pytest.approx(models[1].steps, abs=1e-6)
+    assert models[0].level == pytest.approx(models[1].level, abs=1e-6)
