@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 # Ids are known by one of so many slots, which bounds what is broadcast.
 _SLOTS = 1 << 22
 
 
-def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+def texts_of(texts: DataFrame, ids: DataFrame, change: Callable[[Batches], Batches] | None = None, schema: str | None = None) -> DataFrame:
     """The rows of ``texts`` (``doc_id``, ``text``) whose id is in ``ids``, and a few others.
 
     A join would shuffle every text to keep a small part of them. Here a table
     of occupied slots, of fixed size, filters the texts where they are read. An
     id that shares a slot with a wanted one passes too, so join the result.
+    ``change``, if given, turns the batches into rows of ``schema`` in the same
+    Python process.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(_SLOTS)).alias("slot")
     wanted = np.zeros(_SLOTS, bool)
     wanted[ids.select(slot).distinct().toArrow().column("slot").to_numpy()] = True
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick(batches: Batches) -> Batches:
         known = np.unpackbits(shared.value).astype(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(known[batch.column("slot").to_numpy()])).select(["doc_id", "text"])
+        wanted = (b.filter(pa.array(known[b.column("slot").to_numpy()])).select(["doc_id", "text"]) for b in batches)
+        return change(wanted) if change else wanted
 
-    return texts.select("doc_id", "text", slot).mapInArrow(pick, texts.select("doc_id", "text").schema)
+    return texts.select("doc_id", "text", slot).mapInArrow(pick, schema or texts.select("doc_id", "text").schema)

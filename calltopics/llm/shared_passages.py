@@ -12,11 +12,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,7 +28,7 @@ from calltopics.shipping import ship_package
 
 # Short and dense seeds, so that a passage with every fifth word changed keeps one.
 _SEED_WORDS = 6
-# Every stretch of this many runs of words holds at least one seed.
+# Every stretch of this many runs of words, a power of two, holds at least one seed.
 _STRETCH = 4
 # Anchors in step with each other are thinned to about one in so many words.
 _ANCHOR_STEP = 16
@@ -35,6 +36,10 @@ _ANCHOR_SCORE = 8
 _GAP_COST = 0.05
 # Seeds so many words apart are also looked up together.
 _PAIR_FROM, _PAIR_TO = 12, 44
+# Seeds meet in so many groups.
+_BUCKET_BITS = 10
+# Most pairs are settled by so many words around their anchors; the others are compared whole.
+_MARGIN, _WHOLE = 48, 1 << 28
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -43,13 +48,22 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(words) < _SEED_WORDS:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     runs = sequence_hashes(words, _SEED_WORDS)
-    stretches = np.lib.stride_tricks.sliding_window_view(runs, min(_STRETCH, len(runs)))
-    places = np.unique(np.arange(len(stretches)) + stretches.argmin(axis=1))
+    lowest = np.arange(len(runs))
+    for step in (1 << k for k in range(_STRETCH.bit_length() - 1)):
+        # Of two neighbouring stretches the lower run; the earlier one if they are equal.
+        if len(lowest) > step:
+            one, other = lowest[:-step], lowest[step:]
+            lowest = np.where(runs[other] < runs[one], other, one)
+        else:
+            lowest = np.array([runs.argmin()])
+    places = lowest[np.append(True, np.diff(lowest) != 0)]
     return runs[places], places
 
 
 def thinned(anchors: np.ndarray) -> np.ndarray:
     """``anchors`` (two columns) without most of those that only continue another."""
+    if len(anchors) == 1:
+        return anchors
     anchors = np.unique(anchors, axis=0)
     offset = anchors[:, 0] - anchors[:, 1]
     anchors = anchors[np.lexsort((anchors[:, 0], offset))]
@@ -115,29 +129,43 @@ def chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def _extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[int, int, int]:
-    """Words of ``a`` and ``b`` that still belong together, and how many are equal.
-
-    A changed word costs as much as ``cost`` equal ones gain.
-    """
-    i = j = equal = score = 0
-    best = (0, 0, 0, 0)
-    while i < len(a) and j < len(b) and score > best[0] - 10:
+def _reach(a: list[int], b: list[int], cost: int) -> tuple[tuple[int, int, int], bool, bool]:
+    """As ``_extend``, and whether more words of ``a`` or of ``b`` could change the result."""
+    n, m = len(a), len(b)
+    a, b = [*a, -1, -1, -1], [*b, -2, -2, -2]
+    i = j = equal = score = top = 0
+    best = (0, 0, 0)
+    while i < n and j < m and score > top - 10:
         if a[i] == b[j]:
             i, j, equal, score = i + 1, j + 1, equal + 1, score + 1
-            if score > best[0]:
-                best = (score, i, j, equal)
+            if score > top:
+                top, best = score, (i, j, equal)
             continue
         score -= cost
         # One changed, added or missing word: go on where the next two agree.
-        for di, dj in ((1, 1), (1, 0), (0, 1)):
-            x, y = a[i + di : i + di + 2], b[j + dj : j + dj + 2]
-            if len(x) == len(y) == 2 and (x == y).all():
-                i, j = i + di, j + dj
-                break
+        if a[i + 1] == b[j + 1] and a[i + 2] == b[j + 2]:
+            i, j = i + 1, j + 1
+        elif a[i + 1] == b[j] and a[i + 2] == b[j + 1]:
+            i += 1
+        elif a[i] == b[j + 1] and a[i + 1] == b[j + 2]:
+            j += 1
         else:
             i, j = i + 1, j + 1
-    return best[1:]
+    return best, i + 3 > n, j + 3 > m
+
+
+def _extend(a: np.ndarray, b: np.ndarray, cost: int) -> tuple[tuple[int, int, int], bool, bool]:
+    """Words of ``a`` and ``b`` that still belong together, and how many are equal.
+
+    A changed word costs as much as ``cost`` equal ones gain. Two flags tell whether
+    the end of ``a`` or of ``b`` was reached.
+    """
+    size = 48
+    while True:
+        found = _reach(a[:size].tolist(), b[:size].tolist(), cost)
+        if size >= max(len(a), len(b)) or not (found[1] or found[2]):
+            return found
+        size *= 4
 
 
 def _equal_between(a: np.ndarray, b: np.ndarray, at: tuple[int, int], to: tuple[int, int]) -> int:
@@ -178,10 +206,10 @@ def parts(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], likeness:
     return [part for part, _ in done]
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], cost: int = 2) -> tuple[int, int, int, int, int]:
-    """From and to in ``a``, from and to in ``b``, and the number of equal words."""
+def _align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], cost: int) -> tuple[tuple[int, int, int, int, int], list[bool]]:
+    """As ``align``, and whether it came to the start of ``a`` and ``b``, and to their end."""
     (x, y), equal = chain[0], 0
-    left = _extend(a[:x][::-1], b[:y][::-1], cost)
+    left, *starts = _extend(a[:x][::-1], b[:y][::-1], cost)
     at, other = x, y
     for nx, ny in chain[1:]:
         if nx - at != ny - other:
@@ -190,8 +218,95 @@ def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], cost: int
     end = chain[-1][0] + _SEED_WORDS
     equal += int((a[at:end] == b[other : other + end - at]).sum())
     stop = other + end - at
-    right = _extend(a[end:], b[stop:], cost)
-    return x - left[0], end + right[0], y - left[1], stop + right[1], equal + left[2] + right[2]
+    right, *ends = _extend(a[end:], b[stop:], cost)
+    return (x - left[0], end + right[0], y - left[1], stop + right[1], equal + left[2] + right[2]), [*starts, *ends]
+
+
+def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], cost: int = 2) -> tuple[int, int, int, int, int]:
+    """From and to in ``a``, from and to in ``b``, and the number of equal words."""
+    return _align(a, b, chain, cost)[0]
+
+
+def matches(
+    a: np.ndarray, b: np.ndarray, steps: list[list[tuple[int, int]]], min_words: int, likeness: float, cut: list[bool]
+) -> list[tuple[int, int, int, int]] | None:
+    """Passages along the chains ``steps``: start and end in ``a``, start in ``b``, equal words.
+
+    ``cut`` tells where words are left out: before ``a`` and ``b``, and after them.
+    None if these words could matter.
+    """
+    found: list[tuple[int, int, int, int]] = []
+    for chain in steps:
+        # A text under a repeated id may be shorter than the one with the seeds.
+        if chain[-1][0] + _SEED_WORDS > len(a) or chain[-1][1] + _SEED_WORDS > len(b):
+            continue
+        for part in parts(a, b, chain, likeness):
+            if any(s <= part[0][0] and part[-1][0] < e for s, e, *_ in found):
+                continue
+            # The widest ends first; closer ones if they are not alike enough.
+            for cost in (1, 2, 4):
+                (start, end, first, stop, equal), reached = _align(a, b, part, cost)
+                if any(c and r for c, r in zip(cut, reached)):
+                    return None
+                if end - start < min_words:
+                    break
+                if equal >= likeness * max(end - start, stop - first):
+                    found.append((start, end, first, equal))
+                    break
+    return found
+
+
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, which bounds what is unpacked at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seeds of many documents, packed by bucket."""
+    for batch in _slices(batches, 4096):
+        lists, places = batch.column("seeds"), batch.column("places")
+        seed = lists.flatten().to_numpy()
+        if not len(seed):
+            continue
+        owner = seed.view(np.uint64) >> np.uint64(64 - _BUCKET_BITS)
+        order = np.argsort(owner.astype(np.uint16), kind="stable")
+        ends = np.searchsorted(owner[order], np.arange((1 << _BUCKET_BITS) + 1, dtype=np.uint64))
+        docs = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy())
+        dealt = pa.record_batch(
+            [batch.column("doc").take(pa.array(docs[order])), pa.array(seed[order]), pa.array(places.flatten().to_numpy()[order])],
+            names=["doc", "seed", "at"],
+        )
+        held = np.flatnonzero(np.diff(ends))
+        entries = [_packed(dealt.slice(ends[k], ends[k + 1] - ends[k])) for k in held]
+        yield pa.record_batch([pa.array(held.astype(np.int32)), pa.array(entries, pa.binary())], names=["bucket", "entries"])
+
+
+def _meet(group: pa.Table) -> pa.Table:
+    """Each place of a seed that several documents hold, with its first place in the first of them."""
+    held = pa.concat_tables([pa.ipc.open_stream(e.as_buffer()).read_all() for e in group.column("entries")]).combine_chunks()
+    seed = held.column("seed").to_numpy()
+    order = np.argsort(seed)
+    same = np.diff(seed[order]) == 0
+    again = np.append(same, False) | np.append(False, same)
+    held = held.take(pa.array(order[again])).sort_by([("seed", "ascending"), ("doc", "ascending"), ("at", "ascending")]).combine_chunks()
+    n, seed = len(held), held.column("seed").to_numpy()
+    new = np.append(True, np.diff(seed) != 0)[:n]
+    begin = pa.array(np.maximum.accumulate(np.where(new, np.arange(n), 0)))
+    doc = held.column("doc")
+    first, following = doc.take(begin), doc.take(pa.array(np.minimum(np.arange(n) + 1, max(0, n - 1))))
+    last = np.append(new[1:], True)[:n]
+    keep = pc.not_equal(first, doc).to_numpy() | (pc.not_equal(following, doc).to_numpy() & ~last)
+    found = held.append_column("first_doc", first).append_column("first_at", held.column("at").take(begin))
+    return found.filter(pa.array(keep))
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, likeness: float = 0.8) -> DataFrame:
@@ -245,13 +360,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = rows.groupBy("digest").agg(
         F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
     )
-    entries = classes.select("doc", F.inline(F.arrays_zip("seeds", "places"))).toDF("doc", "seed", "at")
-    in_order = Window.partitionBy("seed").orderBy("doc", "at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # One row for each seed would take several times the room of the texts, so seeds travel packed.
+    dealt = classes.select("doc", "seeds", "places").mapInArrow(_deal, "bucket int, entries binary")
     shared = stored(
-        entries.withColumns({"first": F.first(F.struct("doc", "at")).over(so_far), "next_doc": F.lead("doc").over(in_order)})
-        .where("first.doc != doc OR next_doc != doc")
-        .drop("next_doc"),
+        dealt.groupBy("bucket").applyInArrow(_meet, f"doc {id_type}, seed bigint, at int, first_doc {id_type}, first_at int"),
         "shared-seeds",
     )
     discard(rows)
@@ -269,13 +381,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.record_batch(columns, names=["doc", "seed", "at", "after"])
 
     held = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "seed"))).alias("held"))
+    so_far = Window.partitionBy("seed").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, 0)
     pairs = (
         held.mapInArrow(pair_up, f"doc {id_type}, seed bigint, at bigint, after bigint")
         .withColumn("first", F.first(F.struct("doc", "at", "after")).over(so_far))
         .where("first.doc != doc")
     )
     anchors = (
-        shared.where("first.doc != doc").selectExpr("doc", "first.doc AS first_doc", "CAST(at AS bigint) AS at", "CAST(first.at AS bigint) AS first_at")
+        shared.where("first_doc != doc").selectExpr("doc", "first_doc", "CAST(at AS bigint) AS at", "CAST(first_at AS bigint) AS first_at")
         .union(pairs.selectExpr("doc", "first.doc AS first_doc", "inline(array(named_struct('at', at, 'first_at', first.at), named_struct('at', after, 'first_at', first.after)))"))
         .groupBy("doc", "first_doc")
         .agg(F.collect_list("at").alias("at"), F.collect_list("first_at").alias("first_at"))
@@ -285,6 +398,9 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             found = []
             for at, first_at in zip(batch.column("at"), batch.column("first_at")):
+                if len(at) == 1:
+                    found.append([[at.values[0].as_py(), first_at.values[0].as_py()]])
+                    continue
                 pair = np.stack([at.values.to_numpy(), first_at.values.to_numpy()], axis=1).astype(np.int64)
                 good = chains([(x, y) for x, y in thinned(pair).tolist()])
                 found.append([[x for anchor in c for x in anchor] for c in good])
@@ -304,46 +420,57 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             words = [word_hashes(t.as_py()).astype(np.uint32).tobytes() for t in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id"), pa.array(words, pa.binary())], names=["id", "words"])
 
-    needed = chained.select(F.explode(F.array("doc", "first_doc")).alias("doc_id"))
-    words = stored(texts_of(texts, needed).mapInArrow(hashed, f"id {id_type}, words binary"), "words")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, 512):
             out = []
             for r in batch.to_pylist():
-                a, b = np.frombuffer(r["words"], np.uint32), np.frombuffer(r["first_words"], np.uint32)
-                done: list[tuple[int, int]] = []
-                for flat in r["chains"]:
-                    steps = list(zip(flat[::2], flat[1::2]))
-                    # A text under a repeated id may be shorter than the one with the seeds.
-                    if steps[-1][0] + _SEED_WORDS > len(a) or steps[-1][1] + _SEED_WORDS > len(b):
-                        continue
-                    for part in parts(a, b, steps, likeness):
-                        if any(s <= part[0][0] and part[-1][0] < e for s, e in done):
-                            continue
-                        # The widest ends first; closer ones if they are not alike enough.
-                        for cost in (1, 2, 4):
-                            start, end, first, stop, equal = align(a, b, part, cost)
-                            if end - start < min_words:
-                                break
-                            if equal >= likeness * max(end - start, stop - first):
-                                done.append((start, end))
-                                out.append((r["doc"], start, end, r["first_doc"], first, equal))
-                                break
+                (x, n), (y, m) = r["span"], r["first_span"]
+                steps = [[(i - x, j - y) for i, j in zip(flat[::2], flat[1::2])] for flat in r["chains"]]
+                for mine, other in product(r["words"], r["first_words"]):
+                    a, b = np.frombuffer(mine, np.uint32), np.frombuffer(other, np.uint32)
+                    found = matches(a, b, steps, min_words, likeness, [x > 0, y > 0, len(a) == n, len(b) == m])
+                    if found is None:
+                        out.append((r["doc"], None, None, r["first_doc"], None, None))
+                    else:
+                        out += [(r["doc"], x + start, x + end, r["first_doc"], y + first, equal) for start, end, first, equal in found]
             types = [batch.schema.field("doc").type, pa.int64(), pa.int64(), batch.schema.field("doc").type, pa.int64(), pa.int64()]
             names = ["doc_id", "start", "end", "first_doc_id", "first_start", "equal_words"]
             columns = list(zip(*out)) or [()] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    found = stored(
-        chained.join(words.withColumnRenamed("id", "doc"), "doc")
-        .join(words.select(F.col("id").alias("first_doc"), F.col("words").alias("first_words")), "first_doc")
-        .mapInArrow(
-            compare, f"doc_id {id_type}, start bigint, end bigint, first_doc_id {id_type}, first_start bigint, equal_words bigint"
-        ),
-        "matches",
-    )
-    discard(chained, words)
+    def compared(pairs: DataFrame, margin: int) -> DataFrame:
+        """Matches of ``pairs``, judged by the words up to ``margin`` around their chains.
+
+        A pair for which that is too little gets a row without a place.
+        """
+        places = F.flatten("chains")
+
+        def span(side: int) -> Column:
+            own = F.filter(places, lambda _, i: i % 2 == side)
+            start = F.greatest(F.array_min(own) - margin, F.lit(0))
+            return F.array(start, F.array_max(own) + _SEED_WORDS + margin - start)
+
+        spans = pairs.select("doc", "first_doc", "chains", span(0).alias("span"), span(1).alias("first_span"))
+        sides = F.array(
+            F.struct(F.col("doc").alias("id"), F.col("span").alias("of"), F.lit(True).alias("mine")),
+            F.struct(F.col("first_doc").alias("id"), F.col("first_span").alias("of"), F.lit(False).alias("mine")),
+        )
+        wanted = spans.select("doc", "first_doc", F.inline(sides))
+        words = texts_of(texts, wanted.select(F.col("id").alias("doc_id")), hashed, f"id {id_type}, words binary")
+        piece = F.expr("substring(words, CAST(4 * of[0] + 1 AS int), CAST(4 * of[1] AS int))")
+        pieces = wanted.join(words, "id").select("doc", "first_doc", "mine", piece.alias("piece"))
+        both = pieces.groupBy("doc", "first_doc").agg(
+            F.collect_set(F.when(F.col("mine"), F.col("piece"))).alias("words"),
+            F.collect_set(F.when(~F.col("mine"), F.col("piece"))).alias("first_words"),
+        )
+        schema = f"doc_id {id_type}, start bigint, end bigint, first_doc_id {id_type}, first_start bigint, equal_words bigint"
+        return stored(spans.join(both, ["doc", "first_doc"]).mapInArrow(compare, schema), "matches")
+
+    near = compared(chained, _MARGIN)
+    unsettled = near.where("start IS NULL").select(F.col("doc_id").alias("doc"), F.col("first_doc_id").alias("first_doc")).distinct()
+    far = compared(chained.join(unsettled, ["doc", "first_doc"]), _WHOLE)
+    found = near.join(unsettled, (F.col("doc_id") == F.col("doc")) & (F.col("first_doc_id") == F.col("first_doc")), "left_anti").union(far)
+    discard(chained)
     # Several earlier documents may hold a passage: the widest match is kept, of equal ones that with the first.
     widest = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_doc_id", "first_start")
     reach = F.max("end").over(widest.rowsBetween(Window.unboundedPreceding, -1))

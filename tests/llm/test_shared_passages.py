@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from calltopics.llm.shared_passages import align, chains, remove_shared_passages, shared_passages
+from calltopics.llm.shared_passages import align, chains, matches, remove_shared_passages, shared_passages
 
 SCHEMA = "doc_id bigint, text string, start int, source string"
 
@@ -36,6 +36,21 @@ def test_alignment_over_changed_words():
     assert (start, end, first, stop, equal) == (20, 180, 7, 164, 156)
 
 
+def test_words_near_the_anchors_settle_a_match_or_leave_it_open():
+    rng, settled = np.random.default_rng(3), 0
+    for i in range(200):
+        a, b = rng.integers(0, 9000, 600), rng.integers(0, 9000, 600)
+        n = int(rng.integers(10, 160))
+        b[200 : 200 + n] = a[300 : 300 + n]
+        whole = matches(a, b, [[(302, 202)]], 50, 0.8, [False] * 4)
+        near = matches(a[254:356], b[154:256], [[(48, 48)]], 50, 0.8, [True] * 4)
+        assert [m[1] - m[0] >= n for m in whole] == [True] * (n >= 50)
+        if near is not None:
+            settled += 1
+            assert [(start + 254, end + 254, first + 154, equal) for start, end, first, equal in near] == whole
+    assert settled > 20
+
+
 def words(rng, n):
     return ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
 
