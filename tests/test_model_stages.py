@@ -98,7 +98,7 @@ def test_failed_label_is_kept_with_error(spark):
 
 
 def test_failed_grouping_fails_the_stage(spark, tmp_path):
-    from calltopics.plans.taxonomy import _store_checked
+    from calltopics.plans.taxonomy import store_checked
 
     from calltopics.sources.stages import stage_exists
 
@@ -106,11 +106,11 @@ def test_failed_grouping_fails_the_stage(spark, tmp_path):
     config = TaxonomyConfig(request_parallelism=1)
     groups = group_topics(cands, failing, config, sleep=lambda s: None, replies_at=str(tmp_path / "replies"))
     with pytest.raises(RuntimeError):
-        _store_checked(groups, str(tmp_path / "groups"), "grouping", "raise")
+        store_checked(groups, str(tmp_path / "groups"), "grouping", "raise")
     # A failing stage is kept for inspection beside the stage, never as the stage itself.
     assert not stage_exists(spark, str(tmp_path / "groups"))
     assert spark.read.parquet(str(tmp_path / "groups_failed")).where(F.col("status_code").isNull()).count() == 1
-    kept, rows = _store_checked(groups, str(tmp_path / "kept"), "grouping", "keep")
+    kept, rows = store_checked(groups, str(tmp_path / "kept"), "grouping", "keep")
     assert rows == 1 and kept.count() == 1
 
 
