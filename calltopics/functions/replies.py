@@ -8,6 +8,8 @@ rejected as a whole, not read up to the break.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ LABEL_CONTENT_SCHEMA = (
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BAD}
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` for a ``select``, computed once per row however many later columns and filters read it.
+
+    The optimizer copies a plain column into each filter that reads it. It
+    doesn't do so with the rows of a list, here of one item.
+    """
+    return F.explode(F.array(value))
+
+
 def strip_code_fences(body: Column) -> Column:
     """Deletes every '```json' marker, then every '```' marker."""
     return F.replace(F.replace(body, F.lit("```json"), F.lit("")), F.lit("```"), F.lit(""))
@@ -45,8 +61,12 @@ def parse_json(text: Column, schema: str) -> Column:
 
     A field whose value has another type than ``schema`` says is NULL.
     """
-    is_object = is_json(text) & text.rlike(r"\A[ \t\r\n]*\{")
-    return F.from_json(text, schema, _OPTIONS).withField(BAD, F.when(~is_object, text))
+
+    def checked(t: Column) -> Column:
+        is_object = is_json(t) & t.rlike(r"\A[ \t\r\n]*\{")
+        return bound(F.from_json(t, schema, _OPTIONS), lambda p: p.withField(BAD, F.when(~is_object, t)))
+
+    return bound(text, checked)
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -56,18 +76,20 @@ def is_json_object(parsed: Column) -> Column:
 
 def envelope(body: Column) -> Column:
     """The parsed reply envelope of a raw body, with the first choice's ``content`` if that is text."""
-    text = strip_code_fences(body)
-    content = F.try_variant_get(F.try_parse_json(text), "$.choices[0].message.content", "variant")
-    is_text = F.schema_of_variant(content) == "STRING"
-    return parse_json(text, ENVELOPE_SCHEMA).withField("content", F.when(is_text, F.try_variant_get(content, "$", "string")))
+
+    def parsed(text: Column) -> Column:
+        found = F.try_variant_get(F.try_parse_json(text), "$.choices[0].message.content", "variant")
+        content = bound(found, lambda c: F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string")))
+        return bound(parse_json(text, ENVELOPE_SCHEMA), lambda env: env.withField("content", content))
+
+    return bound(strip_code_fences(body), parsed)
 
 
 def reply_content(env: Column) -> Column:
     """Message content of the first choice; NULL when the envelope is broken."""
-    return F.when(is_json_object(env), env["content"])
+    return bound(env, lambda e: F.when(is_json_object(e), e["content"]))
 
 
 def parse_content(content: Column, schema: str) -> Column:
     """Parsed content, or NULL when it is not a JSON object."""
-    parsed = parse_json(content, schema)
-    return F.when(is_json_object(parsed), parsed)
+    return bound(parse_json(content, schema), lambda p: F.when(is_json_object(p), p))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from calltopics.functions.dates import seconds_between, utc_date
 from calltopics.functions.replies import (
     EXTRACT_CONTENT_SCHEMA,
+    computed_once,
     envelope,
     is_json,
     is_json_object,
-    parse_json,
+    parse_content,
     reply_content,
     strip_code_fences,
 )
@@ -45,23 +46,16 @@ def distinct_attempts(replies: DataFrame) -> DataFrame:
 def with_extraction_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds usable, short_summary and topics read from the raw reply in ``body``.
 
-    Each JSON text is parsed once per row, in a projection of its own, so the
-    parsed struct is reused rather than parsed again for every field read.
+    Each JSON text is parsed once per row, whatever later reads the fields.
     Helper columns ``_env`` (the parsed envelope) and ``_c`` are kept for
     callers that need them; ``drop_parse_columns`` removes them.
     """
-    parsed = (
-        df.withColumn("_env", envelope(F.col(body)))
-        .withColumn("_ct", reply_content(F.col("_env")))
-        .withColumn("_craw", parse_json(F.col("_ct"), EXTRACT_CONTENT_SCHEMA))
-    )
-    content = F.when(is_json_object(F.col("_craw")), F.col("_craw"))
+    enveloped = df.select("*", computed_once(envelope(F.col(body))).alias("_env"))
+    parsed = enveloped.select("*", computed_once(parse_content(reply_content(F.col("_env")), EXTRACT_CONTENT_SCHEMA)).alias("_c"))
     return (
-        parsed.withColumn("_c", content)
-        .withColumn("usable", F.col("_c").isNotNull())
+        parsed.withColumn("usable", F.col("_c").isNotNull())
         .withColumn("short_summary", F.col("_c.short_summary"))
         .withColumn("topics", F.col("_c.topics_generated"))
-        .drop("_ct", "_craw")
     )
 
 

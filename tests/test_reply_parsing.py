@@ -6,6 +6,7 @@ import pytest
 
 from calltopics.functions.text import has_phone
 from calltopics.operators.inference import reply_is_usable
+from calltopics.operators.quality import audit_replies
 from calltopics.operators.replies import parse_extract_replies, reply_attempt_summary
 
 # Made-up replies, some of them broken on purpose.
@@ -56,6 +57,16 @@ def test_malformed_means_not_json_at_all(replies):
     assert malformed == {"text behind the body", "cut off", "html", "empty"}
 
 
+def parses(df) -> int:
+    """How often the plan reads JSON text into fields."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+
+def test_audit_parses_each_reply_once(replies):
+    # The body and the content inside it.
+    assert parses(audit_replies(replies, ["A"])) == 2
+
+
 def test_very_long_digit_runs(spark):
     texts = spark.createDataFrame([("1" * 20_000,), ("1234 567",), ("+12 3 4 5678",)], "t string")
     assert [r[0] for r in texts.select(has_phone(texts.t)).collect()] == [True, False, True]
