@@ -3,11 +3,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from calltopics.functions.text import has_phone
 from calltopics.operators.inference import reply_is_usable
-from calltopics.operators.quality import audit_replies
-from calltopics.operators.replies import parse_extract_replies, reply_attempt_summary
+from calltopics.operators.quality import audit_replies, summary_keyword_search
+from calltopics.operators.replies import call_outcomes, parse_extract_replies, reply_attempt_summary
 
 # Made-up replies, some of them broken on purpose.
 CONTENT = '{"short_summary": "s", "topics_generated": ["A | B | C"]}'
@@ -67,6 +68,11 @@ def test_audit_parses_each_reply_once(replies):
     assert parses(audit_replies(replies, ["A"])) == 2
 
 
+def test_summary_search_parses_each_reply_once(replies):
+    outcomes = call_outcomes(replies).withColumn("data_date", F.lit(20250101))
+    assert parses(summary_keyword_search(outcomes)) == 2
+
+
 def test_very_long_digit_runs(spark):
     texts = spark.createDataFrame([("1" * 20_000,), ("1234 567",), ("+12 3 4 5678",)], "t string")
     assert [r[0] for r in texts.select(has_phone(texts.t)).collect()] == [True, False, True]
