@@ -20,6 +20,7 @@ from calltopics.config import ModelSettings, RetryPolicy, TaxonomyConfig
 from calltopics.functions.replies import (
     GROUP_CONTENT_SCHEMA,
     LABEL_CONTENT_SCHEMA,
+    computed_once,
     envelope,
     parse_content,
     reply_content,
@@ -127,7 +128,7 @@ def group_lists(
         replies_at, context_col,
     )
     content = parse_content(reply_content(envelope(F.col("last_body"))), GROUP_CONTENT_SCHEMA)
-    return _reply_status(sent.withColumn("_content", content)).select(
+    return _reply_status(sent.select("*", computed_once(content).alias("_content"))).select(
         *keys,
         F.col("_content.index_consolidated").alias("clusters"),
         "status_code",
@@ -206,7 +207,7 @@ def label_clusters(
         replies_at, context_col,
     )
     content = parse_content(reply_content(envelope(F.col("last_body"))), LABEL_CONTENT_SCHEMA)
-    parsed = _reply_status(sent.withColumn("_content", content)).select(
+    parsed = _reply_status(sent.select("*", computed_once(content).alias("_content"))).select(
         *keys,
         "status_code",
         F.col("_content.topic_consolidated").alias("topic"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from calltopics.functions.text import has_phone
+from calltopics.operators.consolidate import group_lists, label_clusters
 from calltopics.operators.inference import reply_is_usable
 from calltopics.operators.quality import audit_replies, summary_keyword_search
 from calltopics.operators.replies import call_outcomes, parse_extract_replies, reply_attempt_summary
@@ -58,6 +59,10 @@ def test_malformed_means_not_json_at_all(replies):
     assert malformed == {"text behind the body", "cut off", "html", "empty"}
 
 
+class NeverAsked:
+    """A client for plans that are not run."""
+
+
 def parses(df) -> int:
     """How often the plan reads JSON text into fields."""
     return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
@@ -73,6 +78,13 @@ def test_summary_search_parses_each_reply_once(replies):
     assert parses(summary_keyword_search(outcomes)) == 2
 
 
+def test_grouping_and_labelling_replies_are_parsed_once(spark):
+    lists = spark.createDataFrame([(1, "English", "[1] A | B | C")], "list_id bigint, language string, topic_list string")
+    # The log of attempts, the body and the content inside it.
+    assert parses(group_lists(lists, ["list_id"], NeverAsked).where("status_code IS NOT NULL")) == 3
+    assert parses(label_clusters(lists, NeverAsked, keys=["list_id"]).where("topic IS NOT NULL")) == 3
+
+
 def test_very_long_digit_runs(spark):
     texts = spark.createDataFrame([("1" * 20_000,), ("1234 567",), ("+12 3 4 5678",)], "t string")
     assert [r[0] for r in texts.select(has_phone(texts.t)).collect()] == [True, False, True]
