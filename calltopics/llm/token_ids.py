@@ -23,8 +23,8 @@ _WORDWISE_SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-þ]+)([!-&(-/:;=?@^_`{}~]*)")
 # White space to str.split, but not to the tokenizer.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
-# Words remembered before the memory is emptied, a few hundred MB at most.
-_MOST_WORDS = 1_500_000
+# Words remembered before the memory is emptied, some 200 MB at most.
+_MOST_WORDS = 800_000
 
 
 def _splits_into_words(rules: dict) -> bool:
@@ -40,30 +40,32 @@ class _Words(dict):
     """Ids by word, as little-endian bytes; a missing word is encoded."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model, self._parts = tokenizer, tokenizer.model, {}
+        self._tokenizer, self._model, self._signs = tokenizer, tokenizer.model, {}
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _part(self, text: str) -> bytes:
-        found = self._parts.get(text)
-        if found is None:
-            symbols = text if text.isascii() else self._bytes.pre_tokenize_str(text)[0][0]
-            found = np.array([t.id for t in self._model.tokenize(symbols)], "<u4").tobytes()
-            self._parts[text] = found
-        return found
+        symbols = text if text.isascii() else self._bytes.pre_tokenize_str(text)[0][0]
+        return np.array([t.id for t in self._model.tokenize(symbols)], "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         plain = _PLAIN.fullmatch(word)
         if plain:
-            ids = self._part(plain[1].lower()) + (self._part(plain[2]) if plain[2] else b"")
+            letters, signs = plain[1].lower(), plain[2]
+            # Lower-case letters are a word of their own, remembered once for all its forms.
+            ids = self._part(letters) if letters == word else self[letters]
+            if signs:
+                if signs not in self._signs:
+                    self._signs[signs] = self._part(signs)
+                ids += self._signs[signs]
         else:
             ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
     def trim(self) -> None:
-        if len(self) > _MOST_WORDS:
+        if len(self) + len(self._signs) > _MOST_WORDS:
             self.clear()
-            self._parts.clear()
+            self._signs.clear()
 
 
 class TextEncoder:
