@@ -357,16 +357,21 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "seeds",
     )
     known = stored(rows.select("doc_id", "n_words", "digest"), "digests")
-    classes = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
+    classes = stored(
+        rows.groupBy("digest")
+        .agg(F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places"))
+        .select("doc", "seeds", "places"),
+        "classes",
     )
+    # All seeds are on disk in one form at a time.
+    discard(rows)
     # One row for each seed would take several times the room of the texts, so seeds travel packed.
-    dealt = classes.select("doc", "seeds", "places").mapInArrow(_deal, "bucket int, entries binary")
+    dealt = classes.mapInArrow(_deal, "bucket int, entries binary")
     shared = stored(
         dealt.groupBy("bucket").applyInArrow(_meet, f"doc {id_type}, seed bigint, at int, first_doc {id_type}, first_at int"),
         "shared-seeds",
     )
-    discard(rows)
+    discard(classes)
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
