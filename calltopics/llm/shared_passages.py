@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from calltopics.llm.selection import texts_of
+from calltopics.llm.selection import occupied, slot_of, texts_of
 from calltopics.llm.storage import discard, stored
 from calltopics.llm.words import mix, sequence_hashes, word_hashes
 from calltopics.shipping import ship_package
@@ -357,21 +357,27 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "seeds",
     )
     known = stored(rows.select("doc_id", "n_words", "digest"), "digests")
-    classes = stored(
-        rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places"))
-        .select("doc", "seeds", "places"),
-        "classes",
-    )
-    # All seeds are on disk in one form at a time.
-    discard(rows)
     # One row for each seed would take several times the room of the texts, so seeds travel packed.
-    dealt = classes.mapInArrow(_deal, "bucket int, entries binary")
+    # Those of a text that occurs once are packed where they lie; only the others are grouped by text first.
+    repeated = occupied(known.groupBy("digest").count().where("count > 1"), "digest")
+    described = rows.select(F.col("doc_id").alias("doc"), "digest", "seeds", "places", slot_of("digest"))
+
+    def deal_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal(b.filter(pc.invert(repeated(b))) for b in batches)
+
+    def pick_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (b.filter(repeated(b)) for b in batches)
+
+    classes = described.mapInArrow(pick_repeated, described.schema).groupBy("digest").agg(
+        F.min("doc").alias("doc"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
+    )
+    packed = "bucket int, entries binary"
+    dealt = described.mapInArrow(deal_single, packed).union(classes.select("doc", "seeds", "places").mapInArrow(_deal, packed))
     shared = stored(
         dealt.groupBy("bucket").applyInArrow(_meet, f"doc {id_type}, seed bigint, at int, first_doc {id_type}, first_at int"),
         "shared-seeds",
     )
-    discard(classes)
+    discard(rows)
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

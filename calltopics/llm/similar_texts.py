@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from calltopics.llm.components import connected_components
 from calltopics.llm.selection import texts_of
-from calltopics.llm.storage import stored
+from calltopics.llm.storage import discard, stored
 from calltopics.llm.words import shingle_set
 from calltopics.shipping import ship_package
 
@@ -149,7 +149,9 @@ def _verified(close: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     full = close.join(side("b"), "b").join(side("a"), "a")
-    return full.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    links = stored(full.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {id_type}, b {id_type}"), "links")
+    discard(close, found)
+    return links
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -204,9 +206,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .join(sketches.toDF("b", "n_b", "sketch_b"), "b")
         .where(_may_agree(percent, F.col("n_a"), F.col("sketch_a"), F.col("n_b"), F.col("sketch_b")))
     )
-    links = stored(_verified(heads.select("a", "b"), texts, words, percent), "links")
+    near = _verified(heads.select("a", "b"), texts, words, percent)
 
-    groups = stored(connected_components(links, "a", "b"), "groups")
+    groups = stored(connected_components(near, "a", "b"), "groups")
     rest = shared.drop("head").join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
     rest = rest.withColumn("component", F.coalesce("component", "first_id"))
     # The largest group of a shingle is never joined with itself.
@@ -219,8 +221,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     # The sketches travel with the shingles, so that pairs too far apart never leave the join.
     own = sketches.toDF("first_id", "n", "sketch")
-    rest = stored(rest.join(main, "shingle").join(own, ["first_id", "n"]), "mixed-shingles")
-    x, y = rest.where("component != main").alias("x"), rest.alias("y")
+    mixed = stored(rest.join(main, "shingle").join(own, ["first_id", "n"]), "mixed-shingles")
+    discard(copies, shared, groups)
+    x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
     across = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .where("x.component != y.component AND (y.component = y.main OR x.first_id < y.first_id)")
@@ -228,11 +231,16 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where(_may_agree(percent, F.col("x.n"), F.col("x.sketch"), F.col("y.n"), F.col("y.sketch")))
         .select(F.least("x.first_id", "y.first_id").alias("a"), F.greatest("x.first_id", "y.first_id").alias("b"))
     )
-    links = links.union(_verified(across, texts, words, percent))
+    far = _verified(across, texts, words, percent)
+    discard(mixed)
 
-    found = connected_components(links, "a", "b").withColumnRenamed("node", "first_id")
+    found = connected_components(near.union(far), "a", "b").withColumnRenamed("node", "first_id")
     labelled = classes.select("digest", "first_id").join(found, "first_id", "left")
     labelled = labelled.select("digest", F.coalesce("component", "first_id").alias("component_id"))
-    return rows.select("doc_id", "n_shingles", "digest").join(labelled, "digest", "left").select(
+    result = rows.select("doc_id", "n_shingles", "digest").join(labelled, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+    # Only this narrow table stays on disk; the shingles take as much room as the texts.
+    result = stored(result, "text-groups")
+    discard(rows, classes, near, far)
+    return result

@@ -16,7 +16,7 @@ from calltopics.llm.queries import table, tokenizer_path
 from calltopics.llm.shared_passages import remove_shared_passages
 from calltopics.llm.similar_texts import similar_texts
 from calltopics.llm.source_mix import mix_sources
-from calltopics.llm.storage import stored
+from calltopics.llm.storage import discard, stored
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -86,8 +86,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over ``documents`` in ``source_dir``."""
-    docs = table(spark, source_dir, "documents")
+    """All stages over ``documents`` in ``source_dir``; a result is deleted once the next one is stored."""
+    docs, before = table(spark, source_dir, "documents"), []
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, source_dir), name)
+        discard(*before)
+        before = [docs]
     return docs
