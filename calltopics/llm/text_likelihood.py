@@ -27,36 +27,45 @@ from calltopics.shipping import ship_package
 
 _ORDER = 5
 _BLOCK_BITS = 12
-_CHUNK = 2 << 20
+_CHUNK = 1 << 20
 _END_WORD = np.uint64(1)
 _FOLD = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _LENGTH_MASKS = [np.uint64((1 << 8 * (k + 1)) - 1) for k in range(_ORDER + 1)]
 _LOG10 = np.log(10)
 
 
-def sequences(text: bytes | None) -> np.ndarray:
-    """Each byte of the text's words, and an end byte, behind its five-byte context.
+def cleaned(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The words of each text, lower-cased (A-Z) and joined by one space.
 
-    Words are lower-cased (A-Z) and joined by one space, so the model and the
-    word score predict the same thing.
+    The model and the word score both read this, so they predict the same thing.
     """
-    data = np.frombuffer(bytes(_ORDER) + b" ".join((text or b"").translate(_FOLD).split()) + b"\0", np.uint8).astype(np.uint64)
-    n = len(data) - _ORDER
-    out = data[:n].copy()
-    for j in range(1, _ORDER + 1):
-        out = (out << np.uint64(8)) | data[j : j + n]
-    return out
+    return [b" ".join((text.as_py() or b"").translate(_FOLD).split()) for text in texts]
 
 
-def _words(text: bytes | None) -> np.ndarray:
-    return np.append(word_hashes(text), _END_WORD)
+def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of one or more cleaned texts, and an end byte, behind its five-byte context.
 
+    The second array has the number of sequences of each text.
+    """
+    sizes, blank = np.array([len(text) + 1 for text in texts]), bytes(_ORDER)
+    data = blank + (b"\0" + blank).join(texts) + b"\0" + bytes(7 - _ORDER)
+    # The eight bytes from each place on are one number, of which the first six count.
+    out = np.ndarray(len(data) - 7, ">u8", data, strides=1).astype(np.uint64) >> np.uint64(8 * (7 - _ORDER))
+    ends = np.cumsum(sizes + _ORDER)[:-1]
+    return np.delete(out, (ends[:, None] - np.arange(1, _ORDER + 1)).reshape(-1)), sizes
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of cleaned texts, with an end after each text, and their number in each text."""
+    sizes = np.array([text.count(b" ") + 1 if text else 0 for text in texts])
+    return np.insert(word_hashes(b" ".join(texts)), np.cumsum(sizes), _END_WORD), sizes + 1
 
-def _chunks(texts: list[bytes | None]) -> Iterator[range]:
-    """Consecutive texts of about two megabytes together."""
+
+def _chunks(texts: list[bytes]) -> Iterator[range]:
+    """Consecutive texts of about a megabyte together."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        size += len(text or b"")
+        size += len(text)
         if size >= _CHUNK:
             yield range(start, i + 1)
             start, size = i + 1, 0
@@ -64,17 +73,21 @@ def _chunks(texts: list[bytes | None]) -> Iterator[range]:
         yield range(start, len(texts))
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The sorted distinct ``keys``. With counts asked for, numpy sorts, which is far faster than its hash table."""
+    return np.unique(keys, return_counts=True)[0]
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([k for k, _ in parts])
     found, place = np.unique(keys, return_inverse=True)
     return found, np.bincount(place, np.concatenate([c for _, c in parts]), len(found)).astype(np.int64)
 
 
-def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, with how often those of training texts occur."""
-    trained, counts = np.unique(keys[weights], return_counts=True)
-    other = np.unique(keys[~weights])
-    return _merged([(trained, counts), (other, np.zeros(len(other), np.int64))])
+def _counted(keys: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys of training texts with how often they occur, and those of other texts with zeros."""
+    other = _distinct(keys[~weights])
+    return [np.unique(keys[weights], return_counts=True), (other, np.zeros(len(other), np.int64))]
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,8 +109,8 @@ def _dealt(keys: np.ndarray, grams: bool, buckets: int) -> tuple[np.ndarray, np.
     """Places of the sorted ``keys`` in bucket order, and where each bucket ends."""
     # Grams meet by the end of their context, which all orders share.
     owner = (mix((keys >> np.uint64(8)) & np.uint64(0xFFFF)) if grams else keys >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(owner, kind="stable")
-    return order, np.searchsorted(owner[order], np.arange(buckets + 1, dtype=np.uint64))
+    owner = owner.astype(np.min_scalar_type(buckets))  # short numbers are sorted by their digits
+    return np.argsort(owner, kind="stable"), np.append(0, np.cumsum(np.bincount(owner, minlength=buckets)))
 
 
 class _Places:
@@ -172,8 +185,10 @@ def _pair_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                total += np.bincount((sequences(text.as_py()) & _LENGTH_MASKS[1]).astype(np.int64), minlength=1 << 16)
+            texts = cleaned(batch.column(0))
+            for part in _chunks(texts):
+                grams, _ = sequences(texts[part.start : part.stop])
+                total += np.bincount(grams.astype(np.uint16), minlength=1 << 16)
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["pair", "times"])
 
@@ -214,18 +229,17 @@ def _ask(buckets: int):
 
         for batch in batches:
             blocks = batch.column("block").to_numpy()
-            texts, train = batch.column("text").to_pylist(), batch.column("train").to_numpy(zero_copy_only=False)
+            texts, train = cleaned(batch.column("text")), batch.column("train").to_numpy(zero_copy_only=False)
             for start in np.flatnonzero(np.diff(blocks, prepend=-1)):
                 if blocks[start] != block:
                     yield from questions()
                     block = int(blocks[start])
                 own = range(start, start + int((blocks[start:] == block).argmin() or len(blocks) - start))
                 for part in _chunks(texts[own.start : own.stop]):
-                    rows = [own.start + i for i in part]
+                    rows = slice(own.start + part.start, own.start + part.stop)
                     for grams, cut in ((True, sequences), (False, _words)):
-                        keys = [cut(texts[i]) for i in rows]
-                        weights = np.repeat(train[rows], [len(k) for k in keys])
-                        found[grams].append(_counted(np.concatenate(keys), weights))
+                        keys, sizes = cut(texts[rows])
+                        found[grams] += _counted(keys, np.repeat(train[rows], sizes))
         yield from questions()
 
     return ask
@@ -273,20 +287,25 @@ def _scored(key: tuple, docs: pa.Table, answers: pa.Table, buckets: int) -> pa.T
     if key[0].as_py() == -1:
         out = [(None, None, None, None, None, None, r["tokens"], r["vocabulary"]) for r in answers.to_pylist()]
     else:
-        known, texts = {}, docs.column("text").to_pylist()
+        known, texts = {}, cleaned(docs.column("text"))
+        parts = [texts[part.start : part.stop] for part in _chunks(texts)]
         for grams, cut in ((False, _words), (True, sequences)):
-            keys = np.unique(np.concatenate([np.unique(np.concatenate([cut(texts[i]) for i in part])) for part in _chunks(texts)]))
+            keys = _distinct(np.concatenate([_distinct(cut(part)[0]) for part in parts]))
             order, _ = _dealt(keys, grams, buckets)
             rows = sorted((r for r in answers.to_pylist() if r["grams"] == grams), key=lambda r: r["bucket"])
             values = np.empty(len(keys))
             values[order] = np.concatenate([unpacked(r["values"], np.float64) for r in rows])
             known[grams] = _Places(keys), values
         (word_place, counts), (gram_place, chances) = known[False], known[True]
-        logs = np.log10(counts + 1)
-        for doc_id, text, train in zip(docs.column("doc_id"), texts, docs.column("train")):
-            words = word_place(_words(text))
-            score = float(chances[gram_place(sequences(text))].sum())
-            out.append((doc_id.as_py(), train.as_py(), len(words), int((counts[words] > 0).sum()), float(logs[words].sum()), score, None, None))
+        logs, rows = np.log10(counts + 1), zip(docs.column("doc_id").to_pylist(), docs.column("train").to_pylist())
+        for part in parts:
+            (words, n_words), (grams, n_grams) = _words(part), sequences(part)
+            words, chance = word_place(words), chances[gram_place(grams)]
+            word_ends, gram_ends = np.cumsum(n_words), np.cumsum(n_grams)
+            for word_end, n, gram_end, size in zip(word_ends.tolist(), n_words.tolist(), gram_ends.tolist(), n_grams.tolist()):
+                own = words[word_end - n : word_end]
+                n_known, score = np.count_nonzero(counts[own]), float(chance[gram_end - size : gram_end].sum())
+                out.append((*next(rows), n, n_known, float(logs[own].sum()), score, None, None))
     return pa.table([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from calltopics.llm.text_likelihood import score_texts
+from calltopics.llm.text_likelihood import score_texts, sequences
 
 SCHEMA = "doc_id bigint, text string, train boolean, score int"
 
@@ -42,6 +42,14 @@ def trie_score(train, text, order=5):
     return total
 
 
+def test_many_texts_are_cut_at_once():
+    texts = [b"ab", b"", b"\0 abcdef", b""]
+    keys, sizes = sequences(texts)
+    assert sizes.tolist() == [3, 1, 9, 1]
+    padded = [bytes(5) + t + b"\0" for t in texts]
+    assert keys.tolist() == [int.from_bytes(p[i : i + 6]) for p in padded for i in range(len(p) - 5)]
+
+
 def test_matches_a_plain_trie(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choice("abAé \n") for _ in range(rng.randrange(80))) for _ in range(60)] + [None, "", "zzz qqq", "a"]
