@@ -36,7 +36,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         task, so_far = TaskContext.get().partitionId(), {}
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) + end for text in batch.column("text")]
+            ids = [x + end for x in encoder.encode_all(batch.column("text"))]
             places = []
             for source, x in zip(batch.column("source").to_pylist(), ids):
                 places.append(so_far.get(source, 0))

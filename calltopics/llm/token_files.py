@@ -114,8 +114,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
 
         def documents() -> Iterator[tuple[object, bytes]]:
             for batch in _chain(first, batches):
-                for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                    yield doc_id.as_py(), encoder.encode(text.as_py()) + end
+                for doc_id, ids in zip(batch.column("doc_id"), encoder.encode_all(batch.column("text"))):
+                    yield doc_id.as_py(), ids + end
 
         task = TaskContext.get()
         store, root = fs.FileSystem.from_uri(folder)

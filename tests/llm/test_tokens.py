@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from calltopics.llm import token_ids
 from calltopics.llm.packing import fill_sequences, pack_documents
 from calltopics.llm.token_files import FrameReader, read_token_files, write_frames, write_token_files
 from calltopics.llm.token_ids import TextEncoder
@@ -44,6 +45,25 @@ def test_encoder_equals_the_tokenizer(name):
         assert encoder.encode(text) == ids_of(tokenizer, text, 0)[:-4]
 
 
+@pytest.mark.parametrize("chunk", [50, 4 << 20])
+def test_texts_encoded_together_equal_each_alone(path, monkeypatch, chunk):
+    monkeypatch.setattr(token_ids, "_CHUNK", chunk)
+    tokenizer, texts = Tokenizer.from_file(path), [text for _, text, *_ in made_up_docs()]
+    together = TextEncoder(path).encode_all(pa.array(["left out", *texts], pa.string())[1:])
+    assert list(together) == [ids_of(tokenizer, text, 0)[:-4] for text in texts]
+    assert list(TextEncoder(path).encode_all(pa.array([], pa.string()))) == []
+
+
+def test_frequent_words_stay_remembered(path, monkeypatch):
+    monkeypatch.setattr(token_ids, "_MOST_WORDS", 20)
+    encoder, encoded = TextEncoder(path), []
+    part = encoder._words._part
+    monkeypatch.setattr(encoder._words, "_part", lambda text: encoded.append(text) or part(text))
+    for n in range(1, 60):
+        encoder.encode("often " + n * "a")
+    assert encoded.count("often") == 1 and len(encoder._words) <= 20
+
+
 def test_frames_are_read_one_by_one():
     documents = [(7, b"\x01\0\0\0" * 50), (None, b"\x02\0\0\0"), (9, b"")]
     out = io.BytesIO()
