@@ -27,6 +27,7 @@ from calltopics.shipping import ship_package
 _PART_TOKENS = 1 << 20
 _PART_SEQUENCES = 1 << 20
 _ROWS = 4_000
+_ENCODED_ROWS = 2_000
 
 
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -35,7 +36,8 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         task, so_far = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        # Small parts, as the ids take as much memory as the texts.
+        for batch in (whole.slice(at, _ENCODED_ROWS) for whole in batches for at in range(0, whole.num_rows, _ENCODED_ROWS)):
             ids = [x + end for x in encoder.encode_all(batch.column("text"))]
             places = []
             for source, x in zip(batch.column("source").to_pylist(), ids):

@@ -31,8 +31,8 @@ _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-þ]+)([!-&(-/:;=?@^_`{}~]*)")
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Bytes of text whose words are looked up together.
 _CHUNK = 4 << 20
-# Words remembered, and those of one chunk more; some 200 MB.
-_MOST_WORDS = 800_000
+# Words remembered, and those of one chunk more; some 150 MB.
+_MOST_WORDS = 600_000
 _TOKEN_ID = attrgetter("id")
 
 
@@ -78,7 +78,7 @@ class _Words(dict):
         return struct.pack(f"<{len(tokens)}I", *map(_TOKEN_ID, tokens))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word)
+        ids = self._older.pop(word, None)
         if ids is None:
             plain = _PLAIN.fullmatch(word)
             if plain:
